@@ -1,0 +1,118 @@
+"""One regression tree on the rows of one task.
+
+Nodes are numbered like a heap: the root is 1, and node i has children 2i and 2i + 1. A node that is
+not split sends every row left, so all rows end in one of 2 ** depth bottom slots, called leaves.
+"""
+
+from __future__ import annotations
+
+import numpy as np
+
+BINS = 32
+SPLIT = np.dtype([("feature", np.int32), ("threshold", np.float32)])
+
+
+def stump(depth: int) -> np.ndarray:
+    """The splits of a tree that splits nowhere."""
+    return np.full(1 << depth, np.array((0, np.inf), SPLIT))
+
+
+def route(splits: np.ndarray, inputs: np.ndarray) -> np.ndarray:
+    """The leaf of each row of a row-major matrix."""
+    features, thresholds = splits["feature"].astype(np.intp), splits["threshold"].copy()
+    flat, row_starts = inputs.ravel(), np.arange(len(inputs)) * inputs.shape[1]
+    nodes = np.ones(len(inputs), np.intp)
+    for _ in range(len(splits).bit_length() - 1):
+        goes_right = flat.take(row_starts + features.take(nodes)) > thresholds.take(nodes)
+        nodes += nodes + goes_right
+    return nodes - len(splits)
+
+
+def leaf_totals(leaves: np.ndarray, values: np.ndarray, weights: np.ndarray, size: int) -> np.ndarray:
+    """Two rows: each leaf's sum of weights and its weighted sum of values. They add up across tasks."""
+    return np.array([np.bincount(leaves, weights, size), np.bincount(leaves, weights * values, size)], float)
+
+
+def leaf_means(totals: np.ndarray) -> np.ndarray:
+    """The mean in each leaf of one or more trees; 0 in an empty leaf."""
+    return totals[..., 1, :] / np.maximum(totals[..., 0, :], 1)
+
+
+def error_reductions(splits: np.ndarray, totals: np.ndarray, width: int) -> np.ndarray:
+    """The squared error that the splits of a stack of trees remove, summed per feature."""
+    reductions = np.zeros(width)
+    while (parents := totals.shape[-1] // 2) > 0:
+        left, right = totals[..., 0::2], totals[..., 1::2]
+        totals = left + right
+        gains = left[:, 0] * right[:, 0] / np.maximum(totals[:, 0], 1) * np.square(leaf_means(left) - leaf_means(right))
+        reductions += np.bincount(splits["feature"][:, parents : 2 * parents].ravel(), gains.ravel(), width)
+    return reductions
+
+
+class SplitFinder:
+    """Grows squared-error trees on a matrix, trying every feature at the edges of its quantile bins."""
+
+    def __init__(self, inputs: np.ndarray):
+        rows, width = inputs.shape
+        ordered = np.sort(inputs.T) if rows else np.zeros((width, 1), np.float32)
+        self._edges = ordered[:, np.arange(1, BINS + 1) * max(rows - 1, 0) // BINS]
+        bins = np.column_stack([np.searchsorted(edges, values) for edges, values in zip(self._edges, inputs.T)])
+        self._cells = (bins * width + np.arange(width)).astype(np.min_scalar_type(width * BINS))
+
+    def grow(self, values: np.ndarray, weights: np.ndarray, depth: int, min_leaf_rows: int) -> np.ndarray:
+        """The splits that best predict `values`. `weights` says how often each row was drawn."""
+        splits, rows = stump(depth), np.flatnonzero(weights)
+        if not len(rows) or values[rows].min() == values[rows].max():
+            return splits
+        width, cells = len(self._edges), self._cells[rows]
+        tallies = _tallies(values[rows], weights[rows])
+        nodes, places = np.ones(1, np.intp), np.zeros(len(rows), np.intp)
+        histograms = _histograms(cells, places, tallies, 1)
+        for level in range(depth):
+            best, useful = _best_cells(histograms, min_leaf_rows)
+            best_bins, features = np.divmod(best, width)
+            splits["feature"][nodes[useful]] = features[useful]
+            splits["threshold"][nodes[useful]] = self._edges[features, best_bins][useful]
+            if level == depth - 1 or not useful.any():
+                break
+            if not useful.all():
+                cells, places, tallies = (part[useful[places]] for part in (cells, places, tallies))
+            goes_right = cells[np.arange(len(cells)), features[places]] > best[places]
+            parents = (np.cumsum(useful) - 1)[places]
+            # Only the smaller child is counted; its sibling is what remains of the parent.
+            right_is_smaller = np.bincount(parents, goes_right * 2.0 - 1) < 0
+            in_smaller = goes_right == right_is_smaller[parents]
+            smaller = _histograms(cells[in_smaller], parents[in_smaller], tallies[in_smaller], len(right_is_smaller))
+            histograms = np.concatenate([smaller, histograms[useful] - smaller])
+            nodes = np.concatenate([2 * nodes[useful] + right_is_smaller, 2 * nodes[useful] + ~right_is_smaller])
+            places = parents + len(smaller) * ~in_smaller
+        return splits
+
+
+def _tallies(values: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """A row's weight plus its value shrunk to a tiny fraction, so that one sum carries count and total.
+
+    The fractions of any set of rows add up to less than a half, so rounding separates the two again.
+    """
+    centred = weights * (values - np.average(values, weights=weights))
+    return weights + centred / (2 * np.abs(centred).sum())
+
+
+def _histograms(cells: np.ndarray, places: np.ndarray, tallies: np.ndarray, nodes: int) -> np.ndarray:
+    """Tallies by node, bin and feature, accumulated up the bins."""
+    width = cells.shape[1]
+    slots = cells + (places * (BINS * width))[:, None]
+    counted = np.bincount(slots.ravel(), np.repeat(tallies, width), nodes * BINS * width)
+    return counted.reshape(nodes, BINS, width).cumsum(axis=1)
+
+
+def _best_cells(histograms: np.ndarray, min_leaf_rows: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each node, the cell after which a split removes most squared error, and whether any does."""
+    tallies = histograms.reshape(len(histograms), -1)
+    rounded = np.rint(tallies)
+    left, sums = rounded.astype(np.float32), (tallies - rounded).astype(np.float32)
+    right = left[:, -1:] - left
+    gains = np.square(sums - left * (sums[:, -1:] / left[:, -1:])) / np.maximum(left * right, 1)
+    gains *= np.minimum(left, right) >= min_leaf_rows
+    best = gains.argmax(axis=1)
+    return best, gains[np.arange(len(best)), best] > 1e-26
