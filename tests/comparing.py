@@ -1,7 +1,8 @@
-"""Comparing results with expected tables, and running DuckDB statements."""
+"""Independent ways to work out expected results, and comparing tables with them."""
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Sequence
 from pathlib import Path
 
@@ -22,7 +23,34 @@ def run_sql(statement: str, folder: str) -> pa.Table:
         for name in TABLES:
             if Path(folder, f"{name}.parquet").exists():
                 connection.execute(f"CREATE VIEW {name} AS FROM '{folder}/{name}.parquet'")
-        return connection.execute(statement).to_arrow_table()
+        return connection.sql(statement).to_arrow_table()
+
+
+def read_panel(folder: str) -> pd.DataFrame:
+    """The folder's panel in pandas, by row id, with NaN for everything missing."""
+    panel = pd.read_parquet(f"{folder}/market_panel.parquet").replace([np.inf, -np.inf], np.nan)
+    return panel.sort_values("row_id").reset_index(drop=True)
+
+
+def hash_fractions(row_ids: pd.Series, seed: int) -> pd.Series:
+    return row_ids.map(lambda row_id: int(hashlib.md5(f"{seed}:{row_id}".encode()).hexdigest()[:8], 16) / 2**32)
+
+
+def fit_ridge(train: pd.DataFrame, inputs: Sequence[str], alpha: float, weights: pd.Series | None = None):
+    """Ridge regression of the target by least squares on augmented rows: coefficients, intercept, predictor."""
+    fills = train[list(inputs)].mean().fillna(0)
+    x, y = train[list(inputs)].fillna(fills).to_numpy(), train.responder_6.to_numpy()
+    w = np.ones(len(y)) if weights is None else weights.to_numpy()
+    centre, level = np.average(x, 0, w), np.average(y, 0, w)
+    design = np.vstack([(x - centre) * np.sqrt(w)[:, None], np.sqrt(alpha) * np.eye(len(inputs))])
+    norms = np.linalg.norm(design, axis=0)
+    slopes = np.linalg.lstsq(design / norms, np.append((y - level) * np.sqrt(w), np.zeros(len(inputs))))[0] / norms
+    intercept = level - centre @ slopes
+    return slopes, intercept, lambda rows: rows[list(inputs)].fillna(fills) @ slopes + intercept
+
+
+def mse(predictions: pd.Series, truth: pd.Series) -> float:
+    return float(np.nanmean(np.square(np.asarray(predictions) - np.asarray(truth))))
 
 
 def _as_arrow(table: DataFrame | pd.DataFrame | pa.Table) -> pa.Table:
@@ -31,7 +59,9 @@ def _as_arrow(table: DataFrame | pd.DataFrame | pa.Table) -> pa.Table:
     return table.toArrow() if isinstance(table, DataFrame) else table
 
 
-def assert_same_rows(actual, expected, key: Sequence[str] | None = None, rtol: float = 1e-8, atol: float = 1e-9) -> None:
+def assert_same_rows(
+    actual, expected, key: Sequence[str] | None = None, rtol: float = 1e-8, atol: float = 1e-9
+) -> None:
     """Equal columns and rows in any order. Nulls must match exactly, and NaN never stands in for one."""
     actual, expected = _as_arrow(actual), _as_arrow(expected)
     assert sorted(actual.column_names) == sorted(expected.column_names)

@@ -43,11 +43,31 @@ def array_of(columns: Iterable[str]) -> str:
     return f"array({quote_all(columns)})"
 
 
+def doubles(columns: Iterable[str]) -> str:
+    """Numeric columns of any types gathered in an array of doubles."""
+    return f"CAST(array({', '.join(f'double({quote(name)})' for name in columns)}) AS ARRAY<DOUBLE>)"
+
+
 def finite(value: str) -> str:
     """`value`, or null where it is NaN or infinite. Spark orders NaN above infinity."""
     return f"IF(abs({value}) < {number(math.inf)}, {value}, NULL)"
 
 
+def present(column: str) -> str:
+    """A column's value, or null where it is missing: null, NaN or infinite."""
+    return finite(quote(column))
+
+
+def has_value(column: str) -> str:
+    """Condition: the column is not missing. Written as a range, so that it reaches a Parquet scan."""
+    return f"({quote(column)} > {number(-math.inf)} AND {quote(column)} < {number(math.inf)})"
+
+
+def filled(column: str, fill: float | None) -> str:
+    """A column's value, or `fill` where it is missing."""
+    return f"IF(abs({quote(column)}) < {number(math.inf)}, {quote(column)}, {number(fill)})"
+
+
 def varies(value: str) -> str:
     """Aggregate: whether a group has two different values. Unlike a variance, this is exact."""
     return f"min({value}) < max({value})"
@@ -78,5 +98,7 @@ def hash_fraction(column: str, seed: int) -> str:
 def count_at_most(sorted_array: str, length: int, key: str) -> str:
     """How many entries of an ascending array of known length are at most `key`, by bisection."""
     steps = ", ".join(str(1 << power) for power in reversed(range(max(length.bit_length(), 1))))
-    advance = f"IF(get({sorted_array}, _seen + _step - 1) <= {key}, _seen + _step, _seen)"
-    return f"aggregate(array({steps}), 0, (_seen, _step) -> {advance})"
+    advance = f"IF(get({sorted_array}, _seen + _step - 1) <= _key, _seen + _step, _seen)"
+    # The outer fold only binds the key, so that it is built once and not at every step.
+    search = f"(_start, _key) -> aggregate(array({steps}), _start, (_seen, _step) -> {advance})"
+    return f"coalesce(aggregate(array({key}), 0, {search}), 0)"

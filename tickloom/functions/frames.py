@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 import pyarrow as pa
@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tickloom.functions.expressions import constant_array, finite, quote, quote_all
+from tickloom.functions.expressions import constant_array, doubles, finite, quote, quote_all
 
 
 def with_columns(df: DataFrame, expressions: Mapping[str, str]) -> DataFrame:
@@ -30,20 +30,27 @@ def aggregate(df: DataFrame, by: Sequence[str], **expressions: str) -> DataFrame
     return df.groupBy(*map(quote, by)).agg(*columns)
 
 
-def null_non_finite(df: DataFrame) -> DataFrame:
-    """Make null the only missing marker, and double the only floating type, as operators expect."""
-    floating = [name for name, kind in df.dtypes if kind in ("float", "double")]
+def null_non_finite(df: DataFrame, columns: Collection[str] | None = None) -> DataFrame:
+    """Turn floating columns, all or the given ones, into doubles with null as the only missing marker."""
+    wanted = df.columns if columns is None else columns
+    floating = [name for name, kind in df.dtypes if kind in ("float", "double") and name in wanted]
     return with_columns(df, {name: finite(f"CAST({quote(name)} AS DOUBLE)") for name in floating})
 
 
-def stack(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+def stack_as_stored(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """One row per cell: the `keep` columns, the column's position as `slot`, and its `value`.
 
-    Grouping this by slot gives one small generated loop whatever the table's width. Adding zero
-    turns -0.0 into 0.0.
+    Grouping this by slot gives one small generated loop whatever the table's width.
     """
-    cells = f"posexplode(CAST(array({quote_all(columns)}) AS ARRAY<DOUBLE>)) AS (slot, value)"
-    return keep_columns(df.selectExpr(*map(quote, keep), cells), [*keep, "slot"], value="value + 0D")
+    packed = keep_columns(df, keep, _cells=doubles(columns))
+    # For a plain posexplode Catalyst adds a filter on the array's size, which would build it twice.
+    generator = "posexplode_outer" if columns else "posexplode"
+    return packed.selectExpr(*map(quote, keep), f"{generator}(_cells) AS (slot, value)")
+
+
+def stack(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+    """Like `stack_as_stored`, with null for every missing value and 0.0 for -0.0."""
+    return keep_columns(stack_as_stored(df, columns, keep), [*keep, "slot"], value=f"{finite('value')} + 0D")
 
 
 def slot_name(columns: Sequence[str]) -> str:

@@ -9,10 +9,12 @@ from typing import Any
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tickloom.functions.expressions import doubles
 
 MERGE_FAN_IN = 16
-CORES_PER_MERGER = 8
 
 Partials = Iterable[tuple[Hashable, Any]]
 
@@ -42,6 +44,21 @@ def to_lists(matrix: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.arange(rows + 1, dtype=np.int32) * width, matrix.ravel())
 
 
+def fill_matrix(values: np.ndarray, fills: np.ndarray | float) -> np.ndarray:
+    """A matrix with each column's missing values replaced by its fill."""
+    return np.where(np.isfinite(values), values, fills)
+
+
+def map_rows(function: Callable[[np.ndarray], pa.Array], columns: Sequence[str], result_type: str) -> Column:
+    """A column computed batch by batch from the matrix of some numeric columns, with NaN for null."""
+    width = len(columns)
+
+    def apply(rows: pa.Array) -> pa.Array:
+        return function(from_lists(rows, width))
+
+    return F.arrow_udf(apply, result_type)(F.expr(doubles(columns)))
+
+
 def reduce_partials(
     df: DataFrame,
     summarize: Callable[[Iterator[pa.RecordBatch]], Partials],
@@ -70,11 +87,12 @@ def reduce_partials(
         return (pickle.loads(item.as_buffer()) for batch in batches for item in batch.column(0))
 
     def merge_into(partials: DataFrame, partitions: int) -> DataFrame:
-        return partials.repartition(partitions).mapInArrow(lambda batches: encode(decode(batches)), "partial binary")
+        routed = partials.selectExpr("partial", "spark_partition_id() AS task").repartition(partitions, "task")
+        return routed.mapInArrow(lambda batches: encode(decode(batches)), "partial binary")
 
     partials = df.mapInArrow(lambda batches: encode(summarize(batches)), "partial binary")
     if tasks is None:
-        tasks = math.ceil(df.sparkSession.sparkContext.defaultParallelism / CORES_PER_MERGER)
+        tasks = math.ceil(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")) / MERGE_FAN_IN)
         partials = merge_into(partials, tasks)
     while tasks > MERGE_FAN_IN:
         tasks = math.ceil(tasks / MERGE_FAN_IN)

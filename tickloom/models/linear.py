@@ -14,11 +14,10 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tickloom.functions.expressions import array_of, number, quote, total
+from tickloom.functions.expressions import filled, number, quote, total
 from tickloom.functions.frames import keep_columns, require_columns, slot_name, with_columns
-from tickloom.functions.matrices import from_lists, to_vector
+from tickloom.functions.matrices import fill_matrix, map_rows
 from tickloom.operators.forecasts import MODEL
 from tickloom.operators.metrics import PREDICTION
 from tickloom.operators.moments import Moments, Scatter
@@ -68,7 +67,7 @@ class LinearModel:
         """SQL for the prediction. A term that is none of `columns` always takes its fill."""
         constant = sum(term.coefficient * term.fill for term in self.terms if term.name not in columns)
         products = [
-            f"{number(term.coefficient)} * coalesce({quote(term.name)}, {number(term.fill)})"
+            f"{number(term.coefficient)} * {filled(term.name, term.fill)}"
             for term in self.terms
             if term.name in columns and term.coefficient
         ]
@@ -128,16 +127,14 @@ def score_with_chosen(
     unfitted = [Term("", np.nan, np.nan)] * (len(inputs) + 1)
     terms = np.array([[term[1:] for term in (model.terms if model else unfitted)] for model in models])
 
-    def score(rows: pa.Array, chosen: pa.Array) -> pa.Array:
-        values, predictions = from_lists(rows, len(inputs)), np.empty(len(rows))
+    def score(values: np.ndarray) -> pa.Array:
+        predictions = np.full(len(values), np.nan)
         for index, (coefficients, fills) in enumerate(terms.transpose(0, 2, 1)):
-            own = to_vector(chosen) == index
-            filled = np.where(np.isnan(values[own]), fills[:-1], values[own])
-            predictions[own] = filled @ coefficients[:-1] + coefficients[-1]
+            own = values[:, -1] == index
+            predictions[own] = fill_matrix(values[own, :-1], fills[:-1]) @ coefficients[:-1] + coefficients[-1]
         return pa.array(predictions, from_pandas=True)
 
-    values = F.expr(f"CAST({array_of(inputs)} AS ARRAY<DOUBLE>)")
-    return df.withColumn(PREDICTION, F.arrow_udf(score, "double")(values, F.expr(quote(choice))))
+    return df.withColumn(PREDICTION, map_rows(score, [*inputs, choice], "double"))
 
 
 @dataclass(frozen=True)
@@ -160,7 +157,8 @@ class LinearLearner(ABC):
         scatter = moments.filled(fills)
         slopes = self.coefficients(scatter)
         intercept = float(scatter.means[-1] - slopes @ scatter.means[:-1])
-        return LinearModel([*map(Term, inputs, (slopes + 0.0).tolist(), fills.tolist()), Term(INTERCEPT, intercept, 1.0)])
+        terms = map(Term, inputs, (slopes + 0.0).tolist(), fills.tolist())
+        return LinearModel([*terms, Term(INTERCEPT, intercept, 1.0)])
 
 
 class Ridge(LinearLearner):

@@ -9,7 +9,7 @@ from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 
-from tickloom.functions.expressions import number, quote
+from tickloom.functions.expressions import filled
 from tickloom.functions.frames import keep_columns
 from tickloom.operators.metrics import PREDICTION
 
@@ -18,10 +18,11 @@ _VECTOR, _OUTPUT = "_vector", "_output"
 
 def vector_stages(fills: Mapping[str, float], output: str) -> PipelineModel:
     """ML stages that gather the named columns, gaps filled, in one vector column."""
-    filled = {f"_input_{slot}": f"coalesce({quote(name)}, {number(fills[name])})" for slot, name in enumerate(fills)}
-    fill = SQLTransformer(statement=f"SELECT *, {', '.join(f'{sql} AS {name}' for name, sql in filled.items())} FROM __THIS__")
-    tidy = SQLTransformer(statement=f"SELECT * EXCEPT ({', '.join(filled)}) FROM __THIS__")
-    return PipelineModel([fill, VectorAssembler(inputCols=list(filled), outputCol=output), tidy])
+    inputs = [f"_input_{slot}" for slot in range(len(fills))]
+    values = ", ".join(f"{filled(*item)} AS {name}" for name, item in zip(inputs, fills.items()))
+    fill = SQLTransformer(statement=f"SELECT *, {values} FROM __THIS__")
+    tidy = SQLTransformer(statement=f"SELECT * EXCEPT ({', '.join(inputs)}) FROM __THIS__")
+    return PipelineModel([fill, VectorAssembler(inputCols=inputs, outputCol=output), tidy])
 
 
 @dataclass(frozen=True)

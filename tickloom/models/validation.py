@@ -8,7 +8,7 @@ from itertools import accumulate
 
 from pyspark.sql import DataFrame
 
-from tickloom.functions.expressions import quote
+from tickloom.functions.expressions import has_value, quote
 from tickloom.functions.frames import local_table
 from tickloom.models.linear import LinearLearner, Ridge, score_with_chosen
 from tickloom.models.training import TrainingSet
@@ -36,7 +36,7 @@ def walk_forward(
 
     Only rows with a target and a positive weight take part. Gaps always take the unweighted train mean.
     """
-    rows = df.where(f"{quote(spec.target)} IS NOT NULL AND {quote(spec.weight)} > 0")
+    rows = df.where(f"{has_value(spec.target)} AND {has_value(spec.weight)} AND {quote(spec.weight)} > 0")
     per_period = partial(grouped_moments, rows, [*inputs, spec.target], quote(spec.period))
     plain, weighted = concurrently(df.sparkSession, per_period, partial(per_period, quote(spec.weight)))
     results = []
@@ -60,19 +60,20 @@ def compare_input_sets(
     """The weighted zero-mean R2 on a split table's test rows of a model for each named set of inputs."""
     inputs = list(dict.fromkeys(name for names in input_sets.values() for name in names))
     columns = [*inputs, spec.target]
-    train, test = sides(df.where(f"{quote(spec.target)} IS NOT NULL"))
+    train, test = sides(df.where(has_value(spec.target)))
     fitted, scored = concurrently(
         df.sparkSession,
         lambda: table_moments(train, columns),
-        lambda: table_moments(test.where(f"{quote(spec.weight)} IS NOT NULL"), columns, quote(spec.weight)),
+        lambda: table_moments(test.where(has_value(spec.weight)), columns, quote(spec.weight)),
     )
 
     def score(names: Sequence[str]) -> float | None:
         slots = [columns.index(name) for name in [*names, spec.target]]
-        return learner.solve(fitted.select(slots), names).errors(scored.select(slots)).zero_mean_r2
+        model = learner.solve(fitted.select(slots), names)
+        return model.errors(scored.select(slots)).zero_mean_r2 if fitted.rows else None
 
     return local_table(
         df.sparkSession,
-        [(label, len(names), scored.rows, score(names) if fitted.rows else None) for label, names in input_sets.items()],
+        [(label, len(names), scored.rows, score(names)) for label, names in input_sets.items()],
         "feature_set string, n_inputs int, n_scored bigint, zero_mean_r2 double",
     )

@@ -1,5 +1,5 @@
 """DataFrame operators for panels.
 
-Operators treat null as the only missing marker; `tickloom.sources.tables.read_table` and
-`tickloom.functions.frames.null_non_finite` bring a table into that form.
+Every operator treats null, NaN and infinite values alike as missing, and marks what is missing in the
+columns it computes with null.
 """

@@ -17,8 +17,8 @@ def _is_placed(spec: PanelSpec) -> str:
 
 
 def accepted(arrivals: DataFrame, spec: PanelSpec = PANEL) -> DataFrame:
-    """The messages that have all identifiers, with NaN and infinities made null."""
-    return null_non_finite(arrivals.where(_is_placed(spec)))
+    """The messages that have all identifiers."""
+    return arrivals.where(_is_placed(spec))
 
 
 def rejected(arrivals: DataFrame, spec: PanelSpec = PANEL) -> DataFrame:
@@ -29,8 +29,8 @@ def rejected(arrivals: DataFrame, spec: PanelSpec = PANEL) -> DataFrame:
 
 
 def current_rows(arrivals: DataFrame, spec: PanelSpec = PANEL) -> DataFrame:
-    """The latest accepted message of each row."""
-    return last_rows(accepted(arrivals, spec), [spec.row_id], ARRIVAL_VERSION)
+    """The latest accepted message of each row, with NaN and infinities made null."""
+    return null_non_finite(last_rows(accepted(arrivals, spec), [spec.row_id], ARRIVAL_VERSION))
 
 
 def before_any_arrival(panel: DataFrame) -> DataFrame:

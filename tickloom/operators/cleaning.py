@@ -6,11 +6,12 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from tickloom.functions.expressions import number, quote, varies
-from tickloom.functions.frames import aggregate, null_non_finite, with_columns
+from tickloom.functions.expressions import filled, has_value, number, present, quote, varies
+from tickloom.functions.frames import aggregate, with_columns
 from tickloom.operators.joins import attach
 from tickloom.operators.profiling import INTEGER_TYPES, column_statistics
 from tickloom.operators.quantiles import exact_quantiles
+from tickloom.spec import PANEL
 
 FLOAT_TOLERANCE = 5e-4
 
@@ -41,7 +42,7 @@ def narrowest_types(df: DataFrame, tolerance: float = FLOAT_TOLERANCE) -> dict[s
     """
     types = {name: kind for name, kind in df.dtypes if kind in (*INTEGER_TYPES, "double")}
     found = column_statistics(
-        null_non_finite(df),
+        df,
         list(types),
         low="min(value)",
         high="max(value)",
@@ -69,8 +70,8 @@ def column_means(df: DataFrame, columns: Sequence[str], default: float | None =
 
 
 def fill_gaps(df: DataFrame, fills: Mapping[str, float | None]) -> DataFrame:
-    """Replace the nulls of each named column by its fill value."""
-    return with_columns(df, {name: f"coalesce({quote(name)}, {number(fill)})" for name, fill in fills.items()})
+    """Replace the missing values of each named column by its fill value."""
+    return with_columns(df, {name: filled(name, fill) for name, fill in fills.items()})
 
 
 def impute_mean(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -79,16 +80,16 @@ def impute_mean(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def clip_outliers(df: DataFrame, columns: Sequence[str], lower: float = 0.01, upper: float = 0.99) -> DataFrame:
-    """Limit each column to two of its exact quantiles. Null stays null."""
+    """Limit each column to two of its exact quantiles. Missing values become null."""
 
-    def clipped(value: str, low: str, high: str) -> str:
-        return f"IF({value} < {low}, {low}, IF({value} > {high}, {high}, {value}))"
+    def clipped(name: str, low: float, high: float) -> str:
+        return f"IF({has_value(name)}, least(greatest({quote(name)}, {number(low)}), {number(high)}), NULL)"
 
     limits = exact_quantiles(df, columns, [lower, upper])
-    return with_columns(df, {name: clipped(quote(name), *map(number, pair)) for name, pair in limits.items()})
+    return with_columns(df, {name: clipped(name, *limits.get(name, (0.0, 0.0))) for name in columns})
 
 
-def demean(df: DataFrame, column: str, by: str, mean_output: str, output: str) -> DataFrame:
+def demean(df: DataFrame, column: str, by: str, mean_output: str, output: str, row_id: str = PANEL.row_id) -> DataFrame:
     """Add the mean of `column` in the row's group, and the row's difference from it."""
-    means = aggregate(df, [by], **{mean_output: f"avg({quote(column)})"})
-    return with_columns(attach(df, means, [by]), {output: f"{quote(column)} - {quote(mean_output)}"})
+    means = aggregate(df, [by], **{mean_output: f"avg({present(column)})"})
+    return with_columns(attach(df, means, [by], row_id), {output: f"{present(column)} - {quote(mean_output)}"})

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 import numpy as np
 from pyspark.sql import DataFrame
 
-from tickloom.functions.expressions import array_of, constant_array, quote, varies
+from tickloom.functions.expressions import constant_array, doubles, finite, present, varies
 from tickloom.functions.frames import aggregate, keep_columns, local_table, slot_name, stack, with_columns
 from tickloom.operators.moments import table_moments
 
@@ -17,6 +17,7 @@ MIN_RELIABLE_SHARE = 1e-5
 
 def pearson(x: str, y: str) -> str:
     """Aggregate: the correlation of two values, null unless both vary on the rows that have both."""
+    x, y = finite(x), finite(y)
     both_vary = f"{varies(f'IF({y} IS NULL, NULL, {x})')} AND {varies(f'IF({x} IS NULL, NULL, {y})')}"
     return _ratio(both_vary, f"regr_sxy({y}, {x})", f"regr_sxx({y}, {x})", f"regr_syy({y}, {x})")
 
@@ -52,7 +53,7 @@ def _correlate_pairs(df: DataFrame, names: Sequence[str], pairs: list[list[int]]
     if not pairs:
         return {}
     listed = constant_array([{"a": a, "b": b} for a, b in pairs], "struct<a: int, b: int>")
-    cells = df.selectExpr(f"{array_of(names)} AS cells", f"inline({listed})")
+    cells = df.selectExpr(f"{doubles(names)} AS cells", f"inline({listed})")
     found = aggregate(cells, ["a", "b"], correlation=pearson("cells[a]", "cells[b]")).collect()
     return {(row.a, row.b): row.correlation for row in found}
 
@@ -62,7 +63,7 @@ def correlation_drift(df: DataFrame, features: Sequence[str], target: str, perio
 
     The whole-table correlation is pooled from the periods' sums, so the rows are read once.
     """
-    cells = stack(keep_columns(df, [period, *features], _target=quote(target)), features, [period, "_target"])
+    cells = stack(keep_columns(df, [period, *features], _target=present(target)), features, [period, "_target"])
     paired = cells.selectExpr("*", "IF(_target IS NULL, NULL, value) AS x", "IF(value IS NULL, NULL, _target) AS y")
     periods = aggregate(
         paired,

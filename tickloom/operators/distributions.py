@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.expressions import constant_array, number, quote, sample_std
+from tickloom.functions.expressions import constant_array, has_value, number, present, quote, sample_std
 from tickloom.functions.frames import aggregate, keep_columns, local_table, slot_name, stack, with_columns
 from tickloom.operators.profiling import QUARTILES, column_statistics
 from tickloom.operators.quantiles import exact_quantiles, quantile_edges, with_bin, with_intervals
@@ -60,7 +60,7 @@ def histograms(df: DataFrame, columns: Sequence[str], bins: int = 50) -> DataFra
 
 def joint_histogram(df: DataFrame, axes: dict[str, str], bins: int = 50) -> DataFrame:
     """Count the rows that have all columns on an equal-width grid. `axes` maps outputs to columns."""
-    complete = df.where(" AND ".join(f"{quote(name)} IS NOT NULL" for name in axes.values()))
+    complete = df.where(" AND ".join(map(has_value, axes.values())))
     ranges = _ranges(complete, list(axes.values()))
 
     def cell(name: str) -> str:
@@ -111,7 +111,7 @@ def kernel_density(df: DataFrame, columns: Sequence[str], points: int = 200) ->
 def box_summary(df: DataFrame, column: str, reach: float = 1.5) -> DataFrame:
     """Quartiles, whiskers at the last values within `reach` interquartile ranges, and outlier counts."""
     q1, median, q3 = map(number, exact_quantiles(df, [column], QUARTILES).get(column, [None] * 3))
-    value, margin = quote(column), f"{number(reach)} * ({q3} - {q1})"
+    value, margin = present(column), f"{number(reach)} * ({q3} - {q1})"
     lower, upper = f"({q1} - {margin})", f"({q3} + {margin})"
     return aggregate(
         df,
@@ -142,7 +142,7 @@ def weight_profile(df: DataFrame, spec: PanelSpec = PANEL, bins: int = 100) -> D
     binned = with_bin(df, spec.target, quantile_edges(df, spec.target, bins), "_bin")
     groups = f"stack(2, 'date', CAST({quote(spec.date)} AS INT), 'target_bin', coalesce(_bin, -1))"
     return aggregate(
-        binned.selectExpr(f"{quote(spec.weight)} AS value", f"{groups} AS (grouped_by, group_id)"),
+        binned.selectExpr(f"{present(spec.weight)} AS value", f"{groups} AS (grouped_by, group_id)"),
         ["grouped_by", "group_id"],
         n_rows="count(1)",
         n_weights="count(value)",

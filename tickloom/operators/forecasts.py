@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from tickloom.functions.frames import aggregate, keep_columns, last_rows
+from tickloom.functions.frames import aggregate, keep_columns, last_rows, null_non_finite
 from tickloom.operators.metrics import PREDICTION
 from tickloom.spec import PANEL, PanelSpec
 
@@ -24,5 +24,5 @@ def with_outcomes(forecasts: DataFrame, panel: DataFrame, spec: PanelSpec = PANE
 
 def blend(log: DataFrame, spec: PanelSpec = PANEL) -> DataFrame:
     """Per row, the plain mean of the models' latest predictions, and how many there are."""
-    latest = latest_forecasts(log, spec)
+    latest = null_non_finite(latest_forecasts(log, spec))
     return aggregate(latest, [spec.row_id], n_models=f"count({PREDICTION})", blended=f"avg({PREDICTION})")

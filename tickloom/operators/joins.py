@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.expressions import quote, quote_all
-from tickloom.functions.frames import aggregate, collect_bounded
+from tickloom.functions.expressions import quote
+from tickloom.functions.frames import aggregate, collect_bounded, keep_columns
 
 MAX_BROADCAST_CELLS = 2_000_000
-HOT_KEY_SHARE = 0.001
+MAX_HOT_KEYS = 100_000
+MIN_LANE_ROWS = 50_000
+
+LANE = "_lane"
 
 
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -21,20 +25,39 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "
     return left.join(right.withColumnsRenamed(aliases), F.expr(condition), how).drop(*aliases.values())
 
 
-def attach(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+def salt(
+    rows: DataFrame, partners: DataFrame, keys: Sequence[str], row_id: str, source: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """Add `LANE` to both sides of a join: a hot key's rows are dealt into lanes, its partners copied to each.
+
+    A key is hot when it has over 1 / `MAX_HOT_KEYS` of the rows, which bounds the list that is
+    broadcast. Keys are counted in `source`, if a cheaper table than `rows` has the same ones.
+    """
+    source = rows if source is None else source
+    lane_rows = max(math.ceil(source.count() / MAX_HOT_KEYS), MIN_LANE_ROWS)
+    lanes = aggregate(source, keys, _lanes=f"ceil(count(1) / {lane_rows})").where("_lanes > 1")
+    hot = F.broadcast(rows.sparkSession.createDataFrame(lanes.toArrow(), lanes.schema))
+    dealt = f"pmod(xxhash64({quote(row_id)}), coalesce(_lanes, 1))"
+    copied = "explode(sequence(0L, coalesce(_lanes, 1) - 1))"
+    return (
+        keep_columns(join_on(rows, hot, keys), rows.columns, **{LANE: dealt}),
+        keep_columns(join_on(partners, hot, keys), partners.columns, **{LANE: copied}),
+    )
+
+
+def attach(
+    rows: DataFrame,
+    per_key: DataFrame,
+    keys: Sequence[str],
+    row_id: str,
+    how: str = "left",
+    source: DataFrame | None = None,
+) -> DataFrame:
     """Give every row the columns of its key's single row in `per_key`, however skewed the keys are.
 
-    A `per_key` table that proves small is broadcast. Otherwise only the rows of the hot keys are
-    joined by broadcast, of which there can be at most 1 / `HOT_KEY_SHARE`, and the rest by shuffle.
+    A `per_key` table that proves small is broadcast, and a larger one is joined with `salt`.
     """
-    spark = rows.sparkSession
     small = collect_bounded(per_key, MAX_BROADCAST_CELLS // len(per_key.columns))
     if small is not None:
-        return join_on(rows, F.broadcast(spark.createDataFrame(small, per_key.schema)), keys, how)
-
-    fingerprint = f"xxhash64({quote_all(keys)})"
-    sizes = aggregate(rows.selectExpr(f"{fingerprint} AS fingerprint"), ["fingerprint"], n_rows="count(1)")
-    hot = sizes.where(f"n_rows > {int(rows.count() * HOT_KEY_SHARE)}").collect()
-    is_hot = f"{fingerprint} IN ({', '.join(f'{row.fingerprint}L' for row in hot)})" if hot else "false"
-    crowded = join_on(rows.where(is_hot), F.broadcast(per_key.where(is_hot)), keys, how)
-    return crowded.unionByName(join_on(rows.where(f"NOT ({is_hot})"), per_key, keys, how))
+        return join_on(rows, F.broadcast(rows.sparkSession.createDataFrame(small, per_key.schema)), keys, how)
+    return join_on(*salt(rows, per_key, keys, row_id, source), [*keys, LANE], how).drop(LANE)

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from tickloom.functions.expressions import quote, quote_all, varies
+from tickloom.functions.expressions import has_value, present, quote, quote_all, varies
 from tickloom.functions.frames import aggregate, keep_columns
 from tickloom.operators.quantiles import with_bin
 from tickloom.spec import PANEL, PanelSpec
@@ -22,8 +22,8 @@ _SPREAD = "count(1) * (covar_pop(w * y, y) - try_divide(sum(w * y), sum(w)) * co
 
 def _terms(df: DataFrame, by: Sequence[str], spec: PanelSpec) -> DataFrame:
     """Target y, prediction p and weight w. The weight is null unless the row can be scored."""
-    weight = f"IF({quote(spec.target)} IS NULL OR {PREDICTION} IS NULL, NULL, {quote(spec.weight)})"
-    return keep_columns(df, by, y=quote(spec.target), p=PREDICTION, w=weight)
+    weight = f"IF({has_value(spec.target)} AND {has_value(PREDICTION)}, double({present(spec.weight)}), NULL)"
+    return keep_columns(df, by, y=f"double({quote(spec.target)})", p=PREDICTION, w=weight)
 
 
 def _within(by: Sequence[str]) -> str:
@@ -65,7 +65,9 @@ def daily_scores(df: DataFrame, by: Sequence[str] = (), spec: PanelSpec = PANEL)
     )
 
 
-def error_by_weight(df: DataFrame, edges: Sequence[float], by: Sequence[str] = (), spec: PanelSpec = PANEL) -> DataFrame:
+def error_by_weight(
+    df: DataFrame, edges: Sequence[float], by: Sequence[str] = (), spec: PanelSpec = PANEL
+) -> DataFrame:
     """Each weight band's share of the squared error, and the zero-mean R2 that is lost in it."""
     banded, all_bands = with_bin(df, spec.weight, edges, "weight_band"), f"OVER ({_within(by)})"
     return keep_columns(

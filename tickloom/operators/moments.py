@@ -43,10 +43,10 @@ class Moments(NamedTuple):
 
     @classmethod
     def of(cls, values: np.ndarray, weights: np.ndarray) -> Moments:
-        present = ~np.isnan(values)
+        present = np.isfinite(values)
         known = np.where(present, values, 0.0)
         centre = known.sum(axis=0) / np.maximum(present.sum(axis=0), 1)
-        nearest = np.where(present, np.abs(values - centre), np.inf).argmin(axis=0)
+        nearest = np.where(present, np.abs(known - centre), np.inf).argmin(axis=0)
         origin = known[nearest, np.arange(values.shape[1])]
         shifted = (known - origin) * present
         vectors = np.column_stack([shifted, present, np.ones(len(values))]) * np.sqrt(weights)[:, None]

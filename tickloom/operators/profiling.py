@@ -6,8 +6,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from tickloom.functions.expressions import array_of, number, quote, sample_std, varies
-from tickloom.functions.frames import aggregate, keep_columns, local_table, slot_name, stack
+from tickloom.functions.expressions import array_of, number, present, quote, sample_std, varies
+from tickloom.functions.frames import aggregate, keep_columns, local_table, slot_name, stack, stack_as_stored
 from tickloom.operators.quantiles import exact_quantiles
 from tickloom.session import concurrently
 
@@ -32,14 +32,14 @@ def column_statistics(df: DataFrame, columns: Sequence[str], **aggregates: str)
     return {columns[row.pop("slot")]: row for row in summary.toArrow().to_pylist()}
 
 
-def missing_counts(raw: DataFrame) -> DataFrame:
-    """Count nulls, NaNs and infinities in every column of a numeric table as it was stored."""
+def missing_counts(df: DataFrame) -> DataFrame:
+    """Count nulls, NaNs and infinities in every column of a numeric table."""
     counts = {
         "n_null": "count_if(value IS NULL)",
         "n_nan": "count_if(isnan(value))",
         "n_infinite": f"count_if(abs(value) = {number(float('inf'))})",
     }
-    summary = per_column(stack(raw, raw.columns), raw.columns, list(counts), n_rows="count(1)", **counts)
+    summary = per_column(stack_as_stored(df, df.columns), df.columns, list(counts), n_rows="count(1)", **counts)
     missing = " + ".join(counts)
     return keep_columns(
         summary, ["column_name", *counts], n_missing=missing, missing_share=f"try_divide({missing}, n_rows)"
@@ -107,7 +107,7 @@ def moments(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def approximate_profile(
-    df: DataFrame, columns: Sequence[str], percents: Sequence[int] = (1, 25, 50, 75, 95, 99), accuracy: int = 4000
+    df: DataFrame, columns: Sequence[str], percents: Sequence[int] = (1, 25, 50, 75, 95, 99), accuracy: int = 2000
 ) -> DataFrame:
     """Distinct counts and percentiles from mergeable sketches, in one scan.
 
@@ -129,7 +129,7 @@ def approximate_profile(
 
 def mean_by(df: DataFrame, by: str, column: str, output: str) -> DataFrame:
     """Row count, count of present values and their mean, per group."""
-    value = quote(column)
+    value = present(column)
     return aggregate(df, [by], n_rows="count(1)", n_present=f"count({value})", **{output: f"avg({value})"})
 
 

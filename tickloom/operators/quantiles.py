@@ -21,7 +21,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.expressions import quote
+from tickloom.functions.expressions import constant_array, has_value, present, quote
 from tickloom.functions.frames import aggregate, keep_columns, local_table, stack, with_columns
 from tickloom.operators.blocks import with_positions
 
@@ -51,10 +51,20 @@ class SortedValues(NamedTuple):
 
 
 def order_statistics(
-    df: DataFrame, columns: Sequence[str], positions: Callable[[int], Iterable[int]]
+    df: DataFrame,
+    columns: Sequence[str],
+    positions: Callable[[int], Iterable[int]],
+    fills: Mapping[str, float] | None = None,
 ) -> dict[str, SortedValues]:
-    """Find each column's values at `positions(n)`, n being its count. Empty columns are left out."""
-    values = stack(df, columns).where("value IS NOT NULL").selectExpr("*", f"{_BAND} AS band")
+    """Find each column's values at `positions(n)`, n being its count. Empty columns are left out.
+
+    Missing values are skipped, or counted as the column's entry in `fills`.
+    """
+    cells = stack(df, columns)
+    if fills:
+        stand_ins = constant_array([fills[name] for name in columns], "double")
+        cells = with_columns(cells, {"value": f"coalesce(value, {stand_ins}[slot])"})
+    values = cells.where("value IS NOT NULL").selectExpr("*", f"{_BAND} AS band")
     found: dict[str, SortedValues] = {}
     open_cells: dict[_Cell, list[int]] = defaultdict(list)
 
@@ -107,8 +117,10 @@ def as_fraction(share: float | Fraction) -> Fraction:
     return Fraction(share).limit_denominator(1_000_000)
 
 
-def exact_quantiles(df: DataFrame, columns: Sequence[str], shares: Sequence[float]) -> dict[str, list[float]]:
-    """Quantiles interpolated linearly at sorted position q * (n - 1). Empty columns are left out."""
+def exact_quantiles(
+    df: DataFrame, columns: Sequence[str], shares: Sequence[float], fills: Mapping[str, float] | None = None
+) -> dict[str, list[float]]:
+    """Quantiles interpolated linearly at sorted position q * (n - 1), from the `order_statistics`."""
     if not all(0 <= share <= 1 for share in shares):
         raise ValueError("quantiles lie between 0 and 1")
 
@@ -122,17 +134,17 @@ def exact_quantiles(df: DataFrame, columns: Sequence[str], shares: Sequence[floa
         below, above = Fraction(at[math.floor(place)]), Fraction(at[math.ceil(place)])
         return float(below + (above - below) * (place % 1))
 
-    found = order_statistics(df, columns, neighbours)
+    found = order_statistics(df, columns, neighbours, fills)
     return {name: [interpolate(at, place) for place in places(size)] for name, (size, at) in found.items()}
 
 
 def grouped_quantile(df: DataFrame, by: Sequence[str], column: str, share: float, row_id: str) -> DataFrame:
     """The exact `quantile` of each group that has values, for any number and size of groups."""
-    present = keep_columns(df, [*by, row_id], value=quote(column)).where("value IS NOT NULL")
+    values = keep_columns(df.where(has_value(column)), [*by, row_id], value=quote(column))
     ratio = as_fraction(share)
     scaled = f"(series_rows - 1) * {ratio.numerator}"
     ranked = with_columns(
-        with_positions(present, by, ["value", row_id]),
+        with_positions(values, by, ["value", row_id]),
         {"step": f"position - ({scaled} DIV {ratio.denominator})", "rest": f"{scaled} % {ratio.denominator}"},
     )
     between = f"min(value) + (max(value) - min(value)) * (max(rest) / {ratio.denominator})"
@@ -147,7 +159,7 @@ def quantile_edges(df: DataFrame, column: str, bins: int) -> list[float]:
 
 def with_intervals(df: DataFrame, boundaries: Mapping[str, Sequence[float]], outputs: Sequence[str]) -> DataFrame:
     """Add, for each column, how many of its strictly ascending boundaries are at most the value."""
-    inputs = {f"_value_{slot}": f"{quote(name)} + 0D" for slot, name in enumerate(boundaries)}
+    inputs = {f"_value_{slot}": f"{present(name)} + 0D" for slot, name in enumerate(boundaries)}
     # Bucketizer insists on an inner split, so the lowest double opens the first real interval.
     splits = [
         [-math.inf, *sorted({-sys.float_info.max, *(edge + 0.0 for edge in edges), math.inf})]

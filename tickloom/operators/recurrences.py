@@ -76,11 +76,12 @@ def _block_map(feature: ExponentialFeature, column: np.ndarray) -> np.ndarray:
 
 
 def _fade(feature: ExponentialFeature, state: np.ndarray, gaps: np.ndarray, stretch: int = 4096) -> np.ndarray:
-    """What is left of a state after values of zero; within a long block it underflows to nothing."""
+    """The difference that a state makes after these gaps; within a long block it underflows to nothing."""
     for start in range(0, len(gaps), stretch):
         if state.any():
             part = gaps[start : start + stretch]
-            state = _final_state(feature, state, np.zeros(len(part)), part)
+            values = np.zeros(len(part))
+            state = _final_state(feature, state, values, part) - _final_state(feature, 0 * state, values, part)
     return state
 
 

@@ -13,8 +13,8 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 
-from tickloom.functions.expressions import quote, quote_all
-from tickloom.functions.frames import aggregate, keep_columns, last_rows, with_columns
+from tickloom.functions.expressions import has_value, quote, quote_all
+from tickloom.functions.frames import aggregate, keep_columns, last_rows, null_non_finite, with_columns
 from tickloom.operators.blocks import BLOCK, Blocks, plan_blocks
 from tickloom.operators.exponential import Ema, ExponentialFeature, Macd
 from tickloom.operators.indicators import BollingerBands, Drawdown, Lags, RollingStats, Rsi, SeriesWindow, WindowFeature
@@ -74,7 +74,9 @@ def add_series_features(
     """
     windowed = [feature for feature in features if isinstance(feature, WindowFeature)]
     channels = channels_of([feature for feature in features if isinstance(feature, ExponentialFeature)])
-    source = df if source is None else source
+    inputs = {name for feature in features for name in feature.columns}
+    df = null_non_finite(df, inputs)
+    source = df if source is None else null_non_finite(source, inputs)
     blocks = plan_blocks(source, series, order, min_rows=max((feature.lookback for feature in windowed), default=0))
     continued = blocks.assign(source).where(blocks.has_successor()) if blocks.n_cuts else None
     # Earlier rows sort before the first cut of their series, and act as the block before its first.
@@ -101,20 +103,29 @@ def add_series_features(
 
 
 def forward_fill(
-    df: DataFrame, columns: Sequence[str], series: Sequence[str] = PANEL.series, order: Sequence[str] = PANEL.order
+    df: DataFrame,
+    columns: Sequence[str],
+    series: Sequence[str] = PANEL.series,
+    order: Sequence[str] = PANEL.order,
+    *,
+    source: DataFrame | None = None,
 ) -> DataFrame:
-    """Fill each gap with the latest earlier value of its column and series. Leading gaps stay."""
+    """Fill each gap with the latest earlier value of its column and series. Leading gaps stay.
+
+    The other arguments are those of `add_series_features`.
+    """
     if not columns:
         return df
-    blocks = plan_blocks(df, series, order)
-    own = blocks.assign(df)
+    source = df if source is None else source
+    blocks = plan_blocks(source, series, order)
     borrowed = {}
     if blocks.n_cuts:
-        earlier = own.where(blocks.has_successor()).selectExpr("*", f"struct({quote_all(order)}) AS _when")
-        latest = {name: f"max_by({quote(name)}, IF({quote(name)} IS NULL, NULL, _when))" for name in columns}
+        continued = blocks.assign(source).where(blocks.has_successor())
+        earlier = continued.selectExpr("*", f"struct({quote_all(order)}) AS _when")
+        latest = {name: f"max_by({quote(name)}, _when) FILTER (WHERE {has_value(name)})" for name in columns}
         so_far = {name: f"last({quote(name)}, true) {blocks.over_series(running=True)}" for name in columns}
         borrowed[_SUMMARY_ROW] = _hand_on(with_columns(aggregate(earlier, blocks.keys, **latest), so_far))
-    rows, window = _arrange(own, borrowed, blocks)
+    rows, window = _arrange(blocks.assign(null_non_finite(df, columns)), borrowed, blocks)
     filled = with_columns(rows, {name: f"last({quote(name)}, true) {window.back(None)}" for name in columns})
     return keep_columns(filled.where(f"{_ROLE} = {_OWN_ROW}"), df.columns)
 

@@ -110,9 +110,8 @@ def _last_test_keys(keys: DataFrame, test_share: float) -> dict[int, dict]:
     earlier = counts.groupby("stratum")["n"].cumsum() - counts["n"]
     counts["places"] = counts["stratum"].map(quotas) - earlier
     final = counts[(counts["places"] > 0) & (counts["places"] <= counts["n"])]
-    slices = local_table(
-        keys.sparkSession, final[["stratum", "slice", "places"]].values.tolist(), "stratum int, slice int, places bigint"
-    )
+    wanted = final[["stratum", "slice", "places"]].values.tolist()
+    slices = local_table(keys.sparkSession, wanted, "stratum int, slice int, places bigint")
     contenders = keys.join(F.broadcast(slices), ["stratum", "slice"])
     ranked = with_positions(contenders, ["stratum"], ["_hash", "_id"], total_rows=int(final["n"].sum()))
     last = ranked.where("position = places - 1").select("stratum", "_hash", "_id")

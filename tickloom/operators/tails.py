@@ -6,12 +6,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from tickloom.functions.expressions import constant_array, number, quote, sample_std, varies
+from tickloom.functions.expressions import constant_array, has_value, number, present, quote, sample_std, varies
 from tickloom.functions.frames import aggregate, keep_columns, stack, with_columns
 from tickloom.operators.blocks import with_positions
 from tickloom.operators.joins import attach
 from tickloom.operators.profiling import per_column
 from tickloom.operators.quantiles import exact_quantiles, grouped_quantile
+from tickloom.sources.scratch import materialize
 from tickloom.spec import PANEL, PanelSpec
 
 # Hill's estimator, as aggregates over rows that have a `value` and their group's `threshold`.
@@ -36,14 +37,14 @@ def hill_tail_index(df: DataFrame, columns: Sequence[str], share: float = 0.95)
 def tail_rows(df: DataFrame, column: str, share: float = 0.95) -> DataFrame:
     """The rows whose value lies strictly above a quantile, which is added as `threshold`."""
     threshold = number(exact_quantiles(df, [column], [share]).get(column, [None])[0])
-    return with_columns(df.where(f"{quote(column)} > {threshold}"), {"threshold": threshold})
+    return with_columns(df.where(f"{has_value(column)} AND {quote(column)} > {threshold}"), {"threshold": threshold})
 
 
 def survival_curve(df: DataFrame, column: str, row_id: str = PANEL.row_id) -> DataFrame:
     """Each present value's place in ascending order, and the share of values from there upward."""
-    present = keep_columns(df, [row_id, column]).where(f"{quote(column)} IS NOT NULL")
+    values = keep_columns(df, [row_id, column]).where(has_value(column))
     return keep_columns(
-        with_positions(present, [], [column, row_id]),
+        with_positions(values, [], [column, row_id]),
         [row_id, column],
         sort_index="position",
         survival="(series_rows - position) / series_rows",
@@ -52,10 +53,10 @@ def survival_curve(df: DataFrame, column: str, row_id: str = PANEL.row_id) -> Da
 
 def tail_profile(df: DataFrame, spec: PanelSpec = PANEL, share: float = 0.95) -> DataFrame:
     """Mean, volatility, kurtosis and Hill tail index of the target, per entity."""
-    values = keep_columns(df, [spec.entity, spec.row_id], value=quote(spec.target))
-    thresholds = grouped_quantile(values, spec.series, "value", share, spec.row_id)
+    values = keep_columns(df, [spec.entity, spec.row_id], value=present(spec.target))
+    thresholds = materialize(grouped_quantile(values, spec.series, "value", share, spec.row_id), "thresholds")
     return aggregate(
-        attach(values, thresholds.withColumnRenamed("quantile", "threshold"), spec.series),
+        attach(values, thresholds.withColumnRenamed("quantile", "threshold"), spec.series, spec.row_id),
         spec.series,
         n_present="count(value)",
         mean_target="avg(value)",

@@ -12,11 +12,11 @@ from tickloom.spec import PANEL, PanelSpec
 
 
 def combine_partitions(
-    spark: SparkSession, raw_folder: str, output: str, schema: str = OBSERVATION, spec: PanelSpec = PANEL
+    spark: SparkSession, source: str, output: str, schema: str = OBSERVATION, spec: PanelSpec = PANEL
 ) -> DataFrame:
     """Overwrite `output` with all rows of the `partition_id=N` folders, NaN and infinities as null.
 
-    Every folder is checked before anything is written. A run that stops leaves no `_SUCCESS` marker,
-    and the later stages refuse such a table.
+    Every folder is checked before anything is written. A run that stops leaves the table flagged as
+    unfinished and without `_SUCCESS`, and the later stages refuse it.
     """
-    return write_parquet(null_non_finite(read_partition_folders(spark, raw_folder, schema, spec.period)), output)
+    return write_parquet(null_non_finite(read_partition_folders(spark, source, schema, spec.period)), output)

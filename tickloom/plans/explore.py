@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.functions.expressions import quote
-from tickloom.functions.frames import aggregate, keep_columns, local_table, null_non_finite, require_columns
+from tickloom.functions.frames import aggregate, local_table
 from tickloom.operators import distributions, profiling, tails
 from tickloom.operators.correlation import pearson
 from tickloom.session import concurrently
@@ -26,8 +26,7 @@ _SUMMARY = (
 def explore(spark: SparkSession, source: str, output: str, spec: PanelSpec = PANEL) -> DataFrame:
     """Write the table behind each exploratory plot under `output`, and return a one-row summary."""
     target, weight = spec.target, spec.weight
-    raw = require_columns(read_parquet(spark, source), [*spec.identifiers, target, weight], source)
-    panel = null_non_finite(keep_columns(raw, [spec.row_id, spec.date, target, weight]))
+    panel = read_parquet(spark, source, required=[*spec.identifiers, target, weight])
 
     def store(name: str, build: Callable[[], DataFrame]) -> DataFrame:
         return write_parquet(build(), f"{output}/{name}")
@@ -39,17 +38,17 @@ def explore(spark: SparkSession, source: str, output: str, spec: PanelSpec = PAN
         "weight_box_summary": lambda: distributions.box_summary(panel, weight),
         "joint_counts": lambda: distributions.joint_histogram(panel, {"weight_bin": weight, "target_bin": target}),
         "target_mean_by_date": lambda: profiling.mean_by(panel, spec.date, target, "mean_target"),
-        "first_rows": lambda: profiling.preview(raw, spec.order),
+        "first_rows": lambda: profiling.preview(panel, spec.order),
     }
     missing, tail, weights, shape, overall, *_ = concurrently(
         spark,
-        lambda: store("missing_counts", lambda: profiling.missing_counts(raw)).collect(),
+        lambda: store("missing_counts", lambda: profiling.missing_counts(panel)).collect(),
         lambda: tails.hill_tail_index(panel, [target]).first(),
         lambda: profiling.describe(panel, [weight]).drop("column_name").first(),
         lambda: profiling.moments(panel, [target]).drop("column_name", "n_present").first(),
         aggregate(panel, [], n_rows="count(1)", correlation=pearson(quote(weight), quote(target))).first,
         *(partial(store, name, build) for name, build in tables.items()),
     )
-    missing_cells = sum(row.n_missing for row in missing if row.column_name in spec.values(raw.columns))
+    missing_cells = sum(row.n_missing for row in missing if row.column_name in spec.values(panel.columns))
     summary = (overall.n_rows, missing_cells, *shape, tail.tail_index, *weights, overall.correlation)
     return write_parquet(local_table(spark, [summary], _SUMMARY), f"{output}/summary")

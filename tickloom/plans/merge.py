@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickloom.functions.frames import cached, keep_columns, with_columns
+from tickloom.functions.frames import cached, keep_columns, null_non_finite, with_columns
 from tickloom.operators.arrivals import ARRIVAL_ID, ARRIVAL_VERSION, before_any_arrival, current_rows, rejected
 from tickloom.session import concurrently
 from tickloom.sources.keyed import KeyedTable
 from tickloom.sources.schemas import PANEL_ARRIVALS
-from tickloom.sources.tables import read_parquet, read_table
+from tickloom.sources.tables import read_parquet
 from tickloom.spec import PANEL, PanelSpec
 
 MERGED_TABLE, QUARANTINE_TABLE = "merged_panel", "quarantine"
@@ -40,7 +40,8 @@ def merge_arrivals(
 
     def upsert_accepted() -> None:
         if not table.exists:
-            table.create(before_any_arrival(keep_columns(read_table(spark, source, columns), columns, origin="'kept'")))
+            panel = null_non_finite(read_parquet(spark, source, required=columns))
+            table.create(before_any_arrival(keep_columns(panel, columns, origin="'kept'")), panel.count())
         with cached(current_rows(keep_columns(feed, [*columns, *ARRIVAL_VERSION]), spec)) as updates:
             known = keep_columns(table.read(table.buckets_of(updates)), [spec.row_id, "origin"])
             origin = "IF(origin IN ('kept', 'updated'), 'updated', 'inserted')"

@@ -12,7 +12,7 @@ from tickloom.operators.scaling import fit_standard_scaler
 from tickloom.operators.selection import candidate_features
 from tickloom.operators.splits import IS_TRAIN, SPLIT, random_split, rejoin, sides
 from tickloom.session import concurrently
-from tickloom.sources.tables import read_table, write_parquet
+from tickloom.sources.tables import read_parquet, write_parquet
 from tickloom.spec import PANEL, PanelSpec
 
 TEST_SHARE = 0.1
@@ -20,7 +20,7 @@ TEST_SHARE = 0.1
 
 def read_split_table(spark: SparkSession, source: str, spec: PanelSpec = PANEL) -> tuple[DataFrame, list[str]]:
     """A table with its `split`, drawn here unless an earlier stage stored one, and its candidate inputs."""
-    table = read_table(spark, source, [spec.row_id, spec.target, spec.weight])
+    table = read_parquet(spark, source, required=[spec.row_id, spec.target, spec.weight], spread_by=spec.row_id)
     candidates = candidate_features([name for name in table.columns if name != SPLIT], spec)
     return table if SPLIT in table.columns else random_split(table, TEST_SHARE, row_id=spec.row_id), candidates
 
@@ -46,7 +46,5 @@ def prepare_training_set(spark: SparkSession, source: str, output: str, spec: Pa
     table, candidates = read_split_table(spark, source, spec)
     scaler = fit_standard_scaler(table.where(IS_TRAIN), candidates, fill_only=[spec.target, spec.weight])
     prepared = scaler.transform(keep_columns(table, [spec.row_id, SPLIT, *scaler.columns]))
-    stored, _ = concurrently(
-        spark, partial(write_parquet, prepared, f"{output}/training_set"), partial(scaler.save, spark, f"{output}/scaler")
-    )
-    return stored
+    scaler.save(spark, f"{output}/scaler")
+    return write_parquet(prepared, f"{output}/training_set")

@@ -12,7 +12,7 @@ from tickloom.operators.series import STATE, add_series_features, output_names,
 from tickloom.sources.keyed import KeyedTable
 from tickloom.sources.schemas import PANEL_ARRIVALS
 from tickloom.sources.scratch import temporary_table
-from tickloom.sources.tables import read_parquet, read_table
+from tickloom.sources.tables import read_parquet
 from tickloom.spec import PANEL, PanelSpec
 
 
@@ -39,7 +39,7 @@ class FeatureTable:
 
     def create(self, panel: DataFrame) -> None:
         """Store the features of the panel that the feed continues."""
-        self._table.create(self._compute(before_any_arrival(panel)))
+        self._table.create(self._compute(before_any_arrival(panel)), panel.count())
 
     def apply(self, arrivals: DataFrame) -> None:
         """Take in messages of the feed. Those already applied, or superseded, change nothing."""
@@ -49,7 +49,7 @@ class FeatureTable:
             table.create(self._compute(updates))
             return
         with temporary_table(self._changes(updates), "changes") as changes:
-            stored = attach(table.read(), self._earliest_changes(changes), spec.series, "inner")
+            stored = attach(table.read(), self._earliest_changes(changes), spec.series, spec.row_id, "inner")
             is_revised = f"struct({quote_all(spec.order)}) >= _earliest"
             unchanged = keep_columns(stored.where(is_revised), self._inputs).join(changes, spec.row_id, "left_anti")
             with (
@@ -89,6 +89,6 @@ def refresh_features(
     """Apply the arrivals to the feature table under `output`, first building it from `source` if need be."""
     table = FeatureTable(spark, output, spec)
     if not table.exists:
-        table.create(read_table(spark, source, [*spec.identifiers, spec.target]))
+        table.create(read_parquet(spark, source, required=[*spec.identifiers, spec.target]))
     table.apply(read_parquet(spark, arrivals, schema))
     return table.read()

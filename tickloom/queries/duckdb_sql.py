@@ -126,7 +126,7 @@ def series_columns(
     suffixes: Sequence[str], columns: Sequence[str] = RESPONDERS, source: str = PANEL, series: str = "symbol_id"
 ) -> str:
     """Each row's identifiers and its features `<column>_<suffix>`."""
-    picks = [f"max({suffix}) FILTER (WHERE name = '{name}') AS {name}_{suffix}" for name in columns for suffix in suffixes]
+    picks = [each(f"max({{0}}) FILTER (WHERE name = '{name}') AS {name}_{{0}}", suffixes) for name in columns]
     return f"SELECT {IDS}, {', '.join(picks)} FROM {series_cells(source, columns, series)} GROUP BY ALL"
 
 
@@ -173,8 +173,9 @@ def screening(candidate_cells: str) -> str:
     return f"""
         WITH target AS (SELECT row_id, coalesce(responder_6, avg(responder_6) OVER (), 0) AS y
                         FROM {PANEL} WHERE {hashed(42)} >= 0.1),
-             filled AS (SELECT name, y, coalesce(x, avg(x) OVER (PARTITION BY name), 0) AS x
-                        FROM {candidate_cells} JOIN target USING (row_id)),
+             train AS MATERIALIZED (SELECT name, x, y FROM {candidate_cells} JOIN target USING (row_id)),
+             filled AS (SELECT name, y, coalesce(x, mean, 0) AS x
+                        FROM train JOIN (SELECT name, avg(x) AS mean FROM train GROUP BY name) USING (name)),
              scores AS (SELECT name, count(*) AS n, {correlation("x", "y")} AS r FROM filled GROUP BY name)
         SELECT name AS feature, r AS correlation, (n - 2) * r * r / nullif(1 - r * r, 0) AS f_score,
                coalesce(abs(r) > 0.1, false) AS by_correlation,

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickloom.functions.frames import null_non_finite
 from tickloom.operators import correlation, distributions, profiling, tails
 from tickloom.plans.explore import explore
 from tickloom.queries import duckdb_sql as sql
-from tickloom.queries.market import IDENTIFIERS, TARGET, panel, panel_path, raw_panel
+from tickloom.queries.market import IDENTIFIERS, TARGET, panel, panel_path, spread_panel
 from tickloom.sources.schemas import FEATURES, RESPONDERS, VALUES
 from tickloom.sources.scratch import scratch_path
 from tickloom.spec import PANEL
@@ -18,7 +19,7 @@ _PLOTTED = (TARGET, "weight")
 
 def missing_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Nulls, NaNs and infinities in every panel column."""
-    return profiling.missing_counts(raw_panel(spark, sf_dir))
+    return profiling.missing_counts(panel(spark, sf_dir))
 
 
 MISSING_COUNTS_SQL = f"""
@@ -30,7 +31,7 @@ MISSING_COUNTS_SQL = f"""
 
 def distinct_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The exact number of different values in every panel column."""
-    return profiling.distinct_counts(panel(spark, sf_dir))
+    return profiling.distinct_counts(spread_panel(spark, sf_dir))
 
 
 DISTINCT_COUNTS_SQL = f"WITH panel AS {sql.PANEL} " + sql.each(
@@ -52,12 +53,12 @@ DESCRIBE_COLUMNS_SQL = f"""
 
 def approx_column_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Approximate distinct counts and percentiles of every value column, from a single scan."""
-    return profiling.approximate_profile(panel(spark, sf_dir), VALUES)
+    return profiling.approximate_profile(spread_panel(spark, sf_dir), VALUES)
 
 
 def preview(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The five earliest observations."""
-    return profiling.preview(panel(spark, sf_dir), PANEL.order)
+    return null_non_finite(profiling.preview(panel(spark, sf_dir), PANEL.order))
 
 
 PREVIEW_SQL = f"SELECT * FROM {sql.PANEL} ORDER BY date_id, time_id, row_id LIMIT 5"
@@ -66,7 +67,7 @@ PREVIEW_SQL = f"SELECT * FROM {sql.PANEL} ORDER BY date_id, time_id, row_id LIMI
 def select_by_prefix(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every row's responders, found by their name prefix. Only those columns are read."""
     rows = panel(spark, sf_dir)
-    return rows.select("row_id", *PANEL.responders(rows.columns))
+    return null_non_finite(rows.select("row_id", *PANEL.responders(rows.columns)))
 
 
 SELECT_BY_PREFIX_SQL = f"SELECT row_id, COLUMNS('^responder_') FROM {sql.PANEL}"
@@ -95,7 +96,7 @@ RESPONDER_MOMENTS_SQL = f"""
 
 def correlation_matrix(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The correlation of every pair of value columns, over the rows that have both."""
-    return correlation.correlation_matrix(panel(spark, sf_dir), VALUES)
+    return correlation.correlation_matrix(spread_panel(spark, sf_dir), VALUES)
 
 
 CORRELATION_MATRIX_SQL = f"""
@@ -107,7 +108,7 @@ CORRELATION_MATRIX_SQL = f"""
 
 def correlation_drift(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How each feature's gaps, level and correlation with the target change from period to period."""
-    return correlation.correlation_drift(panel(spark, sf_dir), FEATURES, TARGET, PANEL.period)
+    return correlation.correlation_drift(spread_panel(spark, sf_dir), FEATURES, TARGET, PANEL.period)
 
 
 CORRELATION_DRIFT_SQL = f"""
@@ -168,7 +169,7 @@ WEIGHT_BOX_SUMMARY_SQL = f"""
 
 def weight_target_histogram(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Row counts on a 50 by 50 grid of weight against target, in place of a scatter plot."""
-    return distributions.joint_histogram(panel(spark, sf_dir, *_PLOTTED), {"weight_bin": "weight", "target_bin": TARGET})
+    return distributions.joint_histogram(panel(spark, sf_dir), {"weight_bin": "weight", "target_bin": TARGET})
 
 
 _GRID_CELL = (
@@ -235,7 +236,7 @@ SYMBOL_TAIL_PROFILE_SQL = f"""
 
 def target_tail_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The observations whose target lies above its 95th percentile."""
-    return tails.tail_rows(panel(spark, sf_dir, *IDENTIFIERS, TARGET, "weight"), TARGET)
+    return null_non_finite(tails.tail_rows(panel(spark, sf_dir, *IDENTIFIERS, TARGET, "weight"), TARGET))
 
 
 TARGET_TAIL_ROWS_SQL = f"""

@@ -21,7 +21,7 @@ from tickloom.plans.prepare import TEST_SHARE
 from tickloom.queries import duckdb_sql as sql
 from tickloom.queries.market import IDENTIFIERS, OTHER_RESPONDERS, TARGET, panel, panel_path, table_path
 from tickloom.sources.schemas import FEATURES, PRICE_BARS, RESPONDERS
-from tickloom.sources.scratch import scratch_path
+from tickloom.sources.scratch import materialize, scratch_path
 from tickloom.sources.tables import read_parquet
 
 STANDARD_SUFFIXES = [name.removeprefix(f"{TARGET}_") for name in output_names(standard_features([TARGET]))]
@@ -41,7 +41,8 @@ def lag_features(spark: SparkSession, sf_dir: str) -> DataFrame:
     """
     groups = {"feature": FEATURES, "responder": RESPONDERS}
     lags = Lags(list(groups))
-    packed = keep_columns(panel(spark, sf_dir), IDENTIFIERS, **{name: array_of(groups[name]) for name in groups})
+    arrays = {name: array_of(columns) for name, columns in groups.items()}
+    packed = keep_columns(null_non_finite(panel(spark, sf_dir)), IDENTIFIERS, **arrays)
     padded = {
         f"{name}_lag_{lag}": f"coalesce({name}_lag_{lag}, array_repeat(CAST(NULL AS DOUBLE), {len(columns)}))"
         for name, columns in groups.items()
@@ -146,7 +147,7 @@ BOLLINGER_BREAKOUTS_SQL = f"""
 
 def average_true_range(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each symbol's price volatility as the 14-bar average true range. Copies of a bar count once."""
-    bars = null_non_finite(read_parquet(spark, table_path(sf_dir, "price_bars"), PRICE_BARS)).distinct()
+    bars = materialize(read_parquet(spark, table_path(sf_dir, "price_bars"), PRICE_BARS).distinct(), "bars")
     feature = AverageTrueRange("px_high", "px_low", "px_close")
     return add_series_features(bars, [feature], order=("date_id", "time_id", "bar_id")).drop(*feature.columns)
 
@@ -211,9 +212,8 @@ def interaction_features(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 _PAIRS = list(combinations(RESPONDERS, 2))
 INTERACTION_FEATURES_SQL = f"""
-    SELECT row_id,
-           list_transform([{sql.each("{0[0]} * {0[1]}", _PAIRS)}], lambda x: if(isfinite(x), x, NULL)) AS products,
-           list_transform([{sql.each("{0[0]} / ({0[1]} + 1e-5)", _PAIRS)}], lambda x: if(isfinite(x), x, NULL)) AS ratios
+    SELECT row_id, [if(isfinite(x), x, NULL) FOR x IN [{sql.each("{0[0]} * {0[1]}", _PAIRS)}]] AS products,
+           [if(isfinite(x), x, NULL) FOR x IN [{sql.each("{0[0]} / ({0[1]} + 1e-5)", _PAIRS)}]] AS ratios
     FROM {sql.PANEL}"""
 
 

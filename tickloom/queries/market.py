@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.functions.expressions import array_of
-from tickloom.functions.frames import keep_columns, null_non_finite
+from tickloom.functions.frames import keep_columns
 from tickloom.models.linear import LinearModel, linear_models
 from tickloom.sources import schemas
 from tickloom.sources.schemas import FEATURES, RESPONDERS
@@ -28,19 +28,19 @@ def panel_path(sf_dir: str) -> str:
     return table_path(sf_dir, "market_panel")
 
 
-def raw_panel(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The panel as stored, NaN and infinities included."""
-    return read_parquet(spark, panel_path(sf_dir), schemas.MARKET_PANEL)
+def panel(spark: SparkSession, sf_dir: str, *columns: str) -> DataFrame:
+    """The panel as stored, or some of its columns."""
+    rows = read_parquet(spark, panel_path(sf_dir), schemas.MARKET_PANEL)
+    return keep_columns(rows, columns) if columns else rows
 
 
-def panel(spark: SparkSession, sf_dir: str, *columns: str) -> DataFrame:
-    """The panel, or some of its columns, with null as the only missing marker."""
-    raw = raw_panel(spark, sf_dir)
-    return null_non_finite(keep_columns(raw, columns) if columns else raw)
+def spread_panel(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The panel for queries that work hard on every row, on all cores even if it is one small file."""
+    return read_parquet(spark, panel_path(sf_dir), schemas.MARKET_PANEL, spread_by=PANEL.row_id)
 
 
 def forecasts(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return null_non_finite(read_parquet(spark, table_path(sf_dir, "model_forecasts"), schemas.MODEL_FORECASTS))
+    return read_parquet(spark, table_path(sf_dir, "model_forecasts"), schemas.MODEL_FORECASTS)
 
 
 def saved_linear_models(spark: SparkSession, sf_dir: str) -> dict[str, LinearModel]:

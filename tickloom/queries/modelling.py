@@ -7,6 +7,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickloom.functions.expressions import has_value
 from tickloom.functions.frames import keep_columns, local_table
 from tickloom.models import validation
 from tickloom.models.ensembles import BOOSTED_DEEP, BOOSTED_SHALLOW, RandomForest
@@ -18,7 +19,7 @@ from tickloom.operators.splits import label_test_rows, later_dates, random_split
 from tickloom.plans import reduce, train
 from tickloom.plans.compare import compare_feature_sets
 from tickloom.plans.end_to_end import run_all
-from tickloom.queries.market import CANDIDATES, TARGET, panel, panel_path
+from tickloom.queries.market import CANDIDATES, TARGET, panel, panel_path, spread_panel
 from tickloom.session import concurrently
 from tickloom.sources.schemas import FEATURES, RESPONDERS
 from tickloom.sources.scratch import scratch_path
@@ -26,7 +27,7 @@ from tickloom.sources.scratch import scratch_path
 
 def _train_and_test(spark: SparkSession, sf_dir: str) -> tuple[TrainingSet, DataFrame]:
     """The raw features of the rows that have a target, with a fifth of the rows held out."""
-    rows = panel(spark, sf_dir, "row_id", *FEATURES, TARGET).where(f"{TARGET} IS NOT NULL")
+    rows = keep_columns(spread_panel(spark, sf_dir), ["row_id", *FEATURES, TARGET]).where(has_value(TARGET))
     train_rows, test_rows = sides(random_split(rows, 0.2))
     return TrainingSet(train_rows, FEATURES), test_rows
 
@@ -110,7 +111,7 @@ def feature_subset_ensemble(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def bayesian_parameter_search(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The trials of a Bayesian search over boosting settings. The best is refitted on all rows and saved."""
-    with TrainingSet(panel(spark, sf_dir), FEATURES) as training:
+    with TrainingSet(spread_panel(spark, sf_dir), FEATURES) as training:
         trials = bayesian_search(training)
         best = max(trials, key=lambda trial: trial.validation_r2)
         _save(spark, {"boosted_tuned": training.fit([best.learner])[0]})
@@ -135,13 +136,13 @@ def bayesian_parameter_search(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def out_of_fold_predictions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every row's prediction by a ridge model that never saw it."""
-    predicted = validation.out_of_fold_predictions(panel(spark, sf_dir, "row_id", *FEATURES, TARGET), FEATURES)
+    predicted = validation.out_of_fold_predictions(spread_panel(spark, sf_dir), FEATURES)
     return predicted.select("row_id", "fold", "prediction")
 
 
 def walk_forward_validation(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Ridge scores on each period after training on all earlier ones, with and without sample weights."""
-    return validation.walk_forward(panel(spark, sf_dir), FEATURES)
+    return validation.walk_forward(spread_panel(spark, sf_dir), FEATURES)
 
 
 def responder_ablation(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -153,7 +154,8 @@ def responder_ablation(spark: SparkSession, sf_dir: str) -> DataFrame:
         "raw_responders": CANDIDATES,
         "all": [*CANDIDATES, *output_names(lags)],
     }
-    return validation.compare_input_sets(label_test_rows(add_series_features(rows, lags), later_dates(rows)), input_sets)
+    labelled = label_test_rows(add_series_features(rows, lags), later_dates(rows))
+    return validation.compare_input_sets(labelled, input_sets)
 
 
 def feature_set_comparison(spark: SparkSession, sf_dir: str) -> DataFrame:

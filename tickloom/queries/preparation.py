@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.functions.expressions import array_of, hash_fraction
-from tickloom.functions.frames import keep_columns, local_table, with_columns
+from tickloom.functions.frames import keep_columns, local_table, null_non_finite, with_columns
 from tickloom.operators import cleaning, imputation, series, splits
 from tickloom.operators.scaling import fit_robust_scaler
 from tickloom.plans import prepare
 from tickloom.plans.preprocess import preprocess
 from tickloom.queries import duckdb_sql as sql
-from tickloom.queries.market import CANDIDATES, IDENTIFIERS, PACKED_VALUES, TARGET, panel, panel_path, raw_panel
+from tickloom.queries.market import CANDIDATES, IDENTIFIERS, PACKED_VALUES, TARGET, panel, panel_path, spread_panel
 from tickloom.sources.schemas import FEATURES, RESPONDERS, VALUES
 from tickloom.sources.scratch import scratch_path
 from tickloom.sources.tables import write_parquet
@@ -23,7 +23,7 @@ _CARRIED = ("weight", *FEATURES)
 
 def random_split(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A repeatable 20% holdout side and one of five folds for every row."""
-    hashed = keep_columns(raw_panel(spark, sf_dir), ["row_id"], h=hash_fraction("row_id", splits.SPLIT_SEED))
+    hashed = keep_columns(panel(spark, sf_dir), ["row_id"], h=hash_fraction("row_id", splits.SPLIT_SEED))
     return splits.with_folds(splits.random_split(hashed, 0.2))
 
 
@@ -65,7 +65,7 @@ STRATIFIED_SPLIT_SQL = f"""
 def select_split_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Recover each side's observations from nothing but the ids of the stratified test rows."""
     test_ids = stratified_split(spark, sf_dir).where(splits.IS_TEST)
-    return splits.split_by_ids(panel(spark, sf_dir, *IDENTIFIERS, TARGET, "weight"), test_ids)
+    return splits.split_by_ids(null_non_finite(panel(spark, sf_dir, *IDENTIFIERS, TARGET, "weight")), test_ids)
 
 
 SELECT_SPLIT_ROWS_SQL = f"""
@@ -74,9 +74,10 @@ SELECT_SPLIT_ROWS_SQL = f"""
 
 def drop_constant_columns(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Store the panel without its empty and constant columns, and give the verdict on each column."""
-    raw = raw_panel(spark, sf_dir)
-    verdicts = cleaning.column_verdicts(panel(spark, sf_dir), raw.columns)
-    kept = write_parquet(raw.drop(*cleaning.dead_columns(verdicts)), scratch_path(spark, "pruned")).columns
+    source = panel(spark, sf_dir)
+    verdicts = cleaning.column_verdicts(source, source.columns)
+    pruned = spread_panel(spark, sf_dir).drop(*cleaning.dead_columns(verdicts))
+    kept = write_parquet(pruned, scratch_path(spark, "pruned")).columns
     rows = [(name, verdict, name in kept) for name, verdict in verdicts.items()]
     return local_table(spark, rows, "column_name string, verdict string, kept boolean")
 
@@ -89,9 +90,10 @@ DROP_CONSTANT_COLUMNS_SQL = f"""
 
 def downcast_types(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Store the panel in the narrowest types that hold its values, and list them."""
-    raw = raw_panel(spark, sf_dir)
-    stored = write_parquet(cleaning.cast_columns(raw, cleaning.narrowest_types(raw)), scratch_path(spark, "narrowed"))
-    rows = [(name, before, after) for (name, before), (_, after) in zip(raw.dtypes, stored.dtypes)]
+    source = panel(spark, sf_dir)
+    narrowed = cleaning.cast_columns(spread_panel(spark, sf_dir), cleaning.narrowest_types(source))
+    stored = write_parquet(narrowed, scratch_path(spark, "narrowed"))
+    rows = [(name, before, after) for (name, before), (_, after) in zip(source.dtypes, stored.dtypes)]
     return local_table(spark, rows, "column_name string, source_type string, stored_type string")
 
 
@@ -194,7 +196,7 @@ def preprocess_train_test(spark: SparkSession, sf_dir: str) -> DataFrame:
     stored = preprocess(spark, panel_path(sf_dir), scratch_path(spark, "preprocessed"))
     restored = {
         name: f"CAST({'NULL' if name in stored.dropped else name} AS {kind})"
-        for name, kind in raw_panel(spark, sf_dir).dtypes
+        for name, kind in panel(spark, sf_dir).dtypes
     }
     rows = with_columns(splits.rejoin(stored.train, stored.test), restored)
     return keep_columns(rows, [*IDENTIFIERS, splits.SPLIT], **PACKED_VALUES)

@@ -9,7 +9,7 @@ from tickloom.operators import metrics
 from tickloom.operators.forecasts import MODEL, blend, latest_forecasts, with_outcomes
 from tickloom.operators.quantiles import quantile_edges
 from tickloom.queries import duckdb_sql as sql
-from tickloom.queries.market import TARGET, forecasts, panel, saved_linear_models
+from tickloom.queries.market import TARGET, forecasts, panel, saved_linear_models, spread_panel
 from tickloom.sources.schemas import FEATURES
 from tickloom.sources.scratch import scratch_path
 from tickloom.sources.tables import write_csv
@@ -23,7 +23,7 @@ def _outcomes(spark: SparkSession, sf_dir: str) -> DataFrame:
 def score_saved_models(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every saved linear model's prediction for every row, as written to CSV."""
     models = saved_linear_models(spark, sf_dir)
-    scored = with_predictions(panel(spark, sf_dir, "row_id", *FEATURES), models, FEATURES, ["row_id"])
+    scored = with_predictions(spread_panel(spark, sf_dir), models, FEATURES, ["row_id"])
     predictions = per_model(scored, list(models)).select(MODEL, "row_id", "prediction")
     write_csv(predictions, scratch_path(spark, "predictions"))
     return predictions

@@ -11,9 +11,11 @@ from pyspark.sql import SparkSession
 
 MAX_CONCURRENT_JOBS = 8
 
+_METHOD_LIMIT = "spark.sql.codegen.hugeMethodLimit"
+
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
-    """Return a session suited to wide numeric tables; `settings` override the defaults."""
+    """Return a quiet session in UTC; `settings` override the defaults."""
     defaults = {
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
@@ -23,6 +25,16 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def suit_wide_rows(spark: SparkSession) -> None:
+    """Keep generated code compilable, unless the session already has its own limit.
+
+    Fusing the operators over some seventy columns yields methods above 8000 bytes, which the JVM only
+    ever interprets, at a third of the speed. With this limit Spark generates smaller methods instead.
+    """
+    if spark.conf.get(_METHOD_LIMIT, None) is None:
+        spark.conf.set(_METHOD_LIMIT, "8000")
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions from separate threads and return their results in order."""
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:

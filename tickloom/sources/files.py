@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -22,9 +24,11 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.isFile(location)
 
 
-def size_in_bytes(spark: SparkSession, path: str) -> int:
-    system, location = _resolve(spark, path)
-    return system.getContentSummary(location).getLength()
+def parquet_layout(spark: SparkSession, file: str) -> tuple[int, int]:
+    """The bytes and the number of row groups of one Parquet file."""
+    system, location = _resolve(spark, file)
+    footer = spark._jvm.org.apache.parquet.hadoop.ParquetFileReader.readFooter(system.getConf(), location)
+    return system.getFileStatus(location).getLen(), footer.getBlocks().size()
 
 
 def subfolders(spark: SparkSession, path: str) -> list[str]:
@@ -61,6 +65,15 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+@contextmanager
+def flagged(spark: SparkSession, flag: str) -> Iterator[None]:
+    """Create an empty file, and take it away again only if the `with` block succeeds."""
+    write_text(spark, flag)
+    yield
+    system, location = _resolve(spark, flag)
+    system.delete(location, False)
+
+
 class OwnedFolder:
     """A folder that is created here under a new random name, and so is safe to remove again."""
 

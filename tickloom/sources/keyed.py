@@ -16,7 +16,7 @@ from tickloom.sources.tables import replace_partitions
 BUCKET = "bucket"
 IDS_PER_BUCKET = 1 << 22
 IDS_PER_FILE = 1 << 16
-MIN_BUCKETS, MAX_BUCKETS = 64, 65_536
+MIN_BUCKETS, MAX_BUCKETS = 128, 65_536
 
 
 @dataclass(frozen=True)
@@ -29,24 +29,16 @@ class KeyedTable:
     """A Parquet table with one row per key, of which an upsert rewrites only the touched folders.
 
     Rows are partitioned by ranges of the first key column, an integer. Ids grow in load order, so
-    new rows land in few folders. The ranges wrap around a fixed number of buckets, chosen from the
-    first load unless `buckets` is given. Of two rows with one key, the higher `version` wins and a
-    tie goes to the update, which makes every upsert safe to repeat.
+    new rows land in few folders. The ranges wrap around a number of buckets that is fixed at
+    creation. Of two rows with one key, the higher `version` wins and a tie goes to the update, which
+    makes every upsert safe to repeat.
 
     Replacing folders is not atomic, so their new content is first staged beside the table. If a run
     stops while publishing, the next one to open the table finishes the job. One writer at a time.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        key: Sequence[str],
-        version: Sequence[str] = (),
-        buckets: int | None = None,
-    ):
+    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], version: Sequence[str] = ()):
         self.spark, self.path, self.key, self.version = spark, path.rstrip("/"), list(key), list(version)
-        self._requested_buckets = buckets
         self._staging = f"{self.path}.staging"
         stored = files.read_text(spark, f"{self.path}/_layout.json")
         self._layout = _Layout(**json.loads(stored)) if stored else None
@@ -56,11 +48,11 @@ class KeyedTable:
     def exists(self) -> bool:
         return self._layout is not None
 
-    def create(self, rows: DataFrame) -> None:
-        """Store the first content, whose keys must be unique."""
+    def create(self, rows: DataFrame, expected_rows: int = 0) -> None:
+        """Store the first content, whose keys must be unique, with buckets enough for twice `expected_rows`."""
         if self.exists:
             raise ValueError(f"{self.path} already holds a table")
-        buckets = self._requested_buckets or min(max(2 * rows.count() // IDS_PER_BUCKET, MIN_BUCKETS), MAX_BUCKETS)
+        buckets = min(max(2 * expected_rows // IDS_PER_BUCKET, MIN_BUCKETS), MAX_BUCKETS)
         layout = _Layout(rows.schema.toNullable().toDDL(), buckets)
         self._clustered(rows, layout).drop("_file").write.mode("overwrite").partitionBy(BUCKET).parquet(self.path)
         files.write_text(self.spark, f"{self.path}/_layout.json", json.dumps(asdict(layout)))

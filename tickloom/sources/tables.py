@@ -7,30 +7,49 @@ from collections.abc import Iterable, Sequence
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from tickloom.functions.frames import collect_bounded, local_table, null_non_finite, require_columns
+from tickloom.functions.frames import collect_bounded, local_table, require_columns
+from tickloom.session import suit_wide_rows
 from tickloom.sources import files
 
 MAX_PARAMETER_ROWS = 100_000
+MIN_TASK_BYTES = 1 << 20
 
 # RFC 4180 quoting, with names kept exactly as they are.
 CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
-def read_parquet(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
-    """Read a file or folder as stored, refusing a folder whose writer never finished."""
-    if files.exists(spark, f"{path}/_temporary") and not files.is_complete(spark, path):
+def read_parquet(
+    spark: SparkSession,
+    path: str,
+    schema: str | None = None,
+    required: Iterable[str] = (),
+    spread_by: str | None = None,
+) -> DataFrame:
+    """Read a file or folder as stored, refusing one that is unfinished or lacks a `required` column.
+
+    A lone file may have too few row groups to occupy the cores. A job that does heavy work per row
+    names a column to `spread_by` in that case. Other tables are never shuffled for this.
+    """
+    if files.exists(spark, _unfinished_flag(path)):
         raise ValueError(f"{path} is incomplete: the job writing it stopped or is still running")
-    return (spark.read.schema(schema) if schema else spark.read).parquet(path)
+    suit_wide_rows(spark)
+    table = require_columns((spark.read.schema(schema) if schema else spark.read).parquet(path), required, path)
+    if spread_by and files.is_file(spark, path):
+        size, row_groups = files.parquet_layout(spark, path)
+        if (tasks := min(size // MIN_TASK_BYTES, spark.sparkContext.defaultParallelism)) > 2 * row_groups:
+            return table.repartition(tasks, spread_by)
+    return table
 
 
-def read_table(spark: SparkSession, path: str, required: Iterable[str] = ()) -> DataFrame:
-    """Read a table for the operators: required columns checked, NaN and infinities made null."""
-    return null_non_finite(require_columns(read_parquet(spark, path), required, path))
+def _unfinished_flag(path: str) -> str:
+    folder, slash, name = path.rstrip("/").rpartition("/")
+    return f"{folder}{slash}_{name}.unfinished"
 
 
 def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Overwrite a Parquet table and return it as stored."""
-    df.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+    """Overwrite a Parquet table and return it as stored. Until that succeeds, a flag warns off readers."""
+    with files.flagged(df.sparkSession, _unfinished_flag(path)):
+        df.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

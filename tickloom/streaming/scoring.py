@@ -27,7 +27,8 @@ def start_scoring(
     Messages are scored before copies are removed, so the shuffle carries predictions and not features.
     The state is one id per message; use the RocksDB state store for a long-lived feed.
     """
-    scored = with_predictions(accepted(arrivals, spec), models, spec.features(arrivals.columns), [ARRIVAL_ID, spec.row_id])
+    inputs = spec.features(arrivals.columns)
+    scored = with_predictions(accepted(arrivals, spec), models, inputs, [ARRIVAL_ID, spec.row_id])
     predictions = per_model(scored.dropDuplicates([ARRIVAL_ID]), list(models))
     writer = predictions.writeStream.format("parquet").option("path", f"{output}/{PREDICTIONS_TABLE}")
     return start(writer, output, interval)

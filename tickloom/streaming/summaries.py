@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tickloom.functions.expressions import quote
-from tickloom.functions.frames import aggregate, cached, keep_columns, null_non_finite
+from tickloom.functions.frames import aggregate, cached, keep_columns
 from tickloom.operators.arrivals import ARRIVAL_VERSION, current_rows
 from tickloom.operators.forecasts import FORECAST_VERSION, MODEL, latest_forecasts, with_outcomes
 from tickloom.operators.metrics import error_sums
@@ -75,4 +75,4 @@ def start_model_scores(
         )
         write_parquet(scores, f"{output}/{MODEL_SCORES_TABLE}")
 
-    return for_each_batch(null_non_finite(forecasts), handle, output, interval)
+    return for_each_batch(forecasts, handle, output, interval)
