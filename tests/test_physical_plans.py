@@ -50,7 +50,9 @@ def test_fitted_transforms_do_not_shuffle_the_panel(plan_of, query):
     assert shuffles(plan_of(query)) == 0
 
 
-@pytest.mark.parametrize("query", [features.whole_table_indicators, features.rank_transform, exploration.survival_curve])
+@pytest.mark.parametrize(
+    "query", [features.whole_table_indicators, features.rank_transform, exploration.survival_curve]
+)
 def test_whole_table_orders_never_gather_the_rows_in_one_task(plan_of, small_blocks, query):
     gathered = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)\nArguments: SinglePartition", plan_of(query))
     assert not [columns for columns in gathered if "row_id" in columns]

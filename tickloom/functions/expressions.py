@@ -21,6 +21,11 @@ def quote_all(names: Iterable[str]) -> str:
     return ", ".join(map(quote, names))
 
 
+def partition_by(names: Sequence[str]) -> str:
+    """A window's PARTITION BY clause; nothing for no columns."""
+    return f"PARTITION BY {quote_all(names)}" if names else ""
+
+
 def text(value: str) -> str:
     """A string literal."""
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024") + "'"

@@ -56,15 +56,16 @@ class SplitFinder:
         rows, width = inputs.shape
         ordered = np.sort(inputs.T) if rows else np.zeros((width, 1), np.float32)
         self._edges = ordered[:, np.arange(1, BINS + 1) * max(rows - 1, 0) // BINS]
-        bins = np.column_stack([np.searchsorted(edges, values) for edges, values in zip(self._edges, inputs.T)])
-        self._cells = (bins * width + np.arange(width)).astype(np.min_scalar_type(width * BINS))
+        self._cells = np.empty(inputs.shape, np.min_scalar_type(width * BINS))
+        for feature, edges in enumerate(self._edges):
+            self._cells[:, feature] = np.searchsorted(edges, inputs[:, feature]) * width + feature
 
     def grow(self, values: np.ndarray, weights: np.ndarray, depth: int, min_leaf_rows: int) -> np.ndarray:
         """The splits that best predict `values`. `weights` says how often each row was drawn."""
         splits, rows = stump(depth), np.flatnonzero(weights)
-        if not len(rows) or values[rows].min() == values[rows].max():
-            return splits
         width, cells = len(self._edges), self._cells[rows]
+        if not cells.size or values[rows].min() == values[rows].max():
+            return splits
         tallies = _tallies(values[rows], weights[rows])
         nodes, places = np.ones(1, np.intp), np.zeros(len(rows), np.intp)
         histograms = _histograms(cells, places, tallies, 1)

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from tickloom.functions.expressions import count_at_most, quote, quote_all, text
+from tickloom.functions.expressions import count_at_most, partition_by, quote, quote_all, text
 from tickloom.functions.frames import aggregate, with_columns
 from tickloom.operators.joins import join_on
 
@@ -65,9 +65,8 @@ class Blocks:
 
     def over_series(self, running: bool) -> str:
         """Window over a table with one row per block: the series' blocks so far, or all of them."""
-        partition = f"PARTITION BY {quote_all(self.series)}" if self.series else ""
         end = "CURRENT ROW" if running else "UNBOUNDED FOLLOWING"
-        return f"OVER ({partition} ORDER BY {BLOCK} ROWS BETWEEN UNBOUNDED PRECEDING AND {end})"
+        return f"OVER ({partition_by(self.series)} ORDER BY {BLOCK} ROWS BETWEEN UNBOUNDED PRECEDING AND {end})"
 
 
 def plan_blocks(
@@ -88,9 +87,8 @@ def plan_blocks(
 
     stride = max(SAMPLES_PER_BLOCK, min_rows)
     sample = df.selectExpr(*map(quote, [*series, *order])).sample(min(stride / block_rows, 1.0), seed=0)
-    partition = f"PARTITION BY {quote_all(series)}" if series else ""
     numbered = sample.selectExpr(
-        "struct(*) AS cut", f"row_number() OVER ({partition} ORDER BY {quote_all(order)}) - 1 AS earlier"
+        "struct(*) AS cut", f"row_number() OVER ({partition_by(series)} ORDER BY {quote_all(order)}) - 1 AS earlier"
     )
     found = aggregate(
         numbered.where(f"earlier > 0 AND earlier % {stride} = 0"),

@@ -10,7 +10,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from tickloom.functions.expressions import finite, number, quote
+from tickloom.functions.expressions import finite, number, partition_by, quote, quote_all
 
 RSI_LOSS_OFFSET = 1e-5
 
@@ -19,9 +19,14 @@ RSI_LOSS_OFFSET = 1e-5
 class SeriesWindow:
     """Writes the OVER clauses of one partitioning and order. Only rows that are `observed` count as rows."""
 
-    definition: str = ""
+    partition: Sequence[str] = ()
+    order: Sequence[str] = ()
     observed: str = "true"
 
+    @property
+    def definition(self) -> str:
+        return f"{partition_by(self.partition)} ORDER BY {quote_all(self.order)}"
+
     def lag(self, value: str, rows: int) -> str:
         return f"lag({value}, {rows}) OVER ({self.definition})"
 

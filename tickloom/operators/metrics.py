@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from tickloom.functions.expressions import has_value, present, quote, quote_all, varies
+from tickloom.functions.expressions import has_value, partition_by, present, quote, varies
 from tickloom.functions.frames import aggregate, keep_columns
 from tickloom.operators.quantiles import with_bin
 from tickloom.spec import PANEL, PanelSpec
@@ -26,10 +26,6 @@ def _terms(df: DataFrame, by: Sequence[str], spec: PanelSpec) -> DataFrame:
     return keep_columns(df, by, y=f"double({quote(spec.target)})", p=PREDICTION, w=weight)
 
 
-def _within(by: Sequence[str]) -> str:
-    return f"PARTITION BY {quote_all(by)}" if by else ""
-
-
 def weighted_metrics(df: DataFrame, by: Sequence[str] = (), spec: PanelSpec = PANEL) -> DataFrame:
     """Score `prediction` per group, over the rows that have it, a target and a weight.
 
@@ -56,7 +52,7 @@ def error_sums(df: DataFrame, by: Sequence[str], spec: PanelSpec = PANEL) -> Dat
 
 def daily_scores(df: DataFrame, by: Sequence[str] = (), spec: PanelSpec = PANEL) -> DataFrame:
     """Zero-mean R2 of each date, and of all dates up to it."""
-    so_far = f"OVER ({_within(by)} ORDER BY {quote(spec.date)})"
+    so_far = f"OVER ({partition_by(by)} ORDER BY {quote(spec.date)})"
     return keep_columns(
         error_sums(df, [*by, spec.date], spec).where("n_scored > 0"),
         [*by, spec.date, "n_scored"],
@@ -69,7 +65,7 @@ def error_by_weight(
     df: DataFrame, edges: Sequence[float], by: Sequence[str] = (), spec: PanelSpec = PANEL
 ) -> DataFrame:
     """Each weight band's share of the squared error, and the zero-mean R2 that is lost in it."""
-    banded, all_bands = with_bin(df, spec.weight, edges, "weight_band"), f"OVER ({_within(by)})"
+    banded, all_bands = with_bin(df, spec.weight, edges, "weight_band"), f"OVER ({partition_by(by)})"
     return keep_columns(
         error_sums(banded, [*by, "weight_band"], spec).where("n_scored > 0"),
         [*by, "weight_band", "n_scored", "squared_error"],

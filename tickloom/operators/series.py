@@ -97,7 +97,7 @@ def add_series_features(
 
     state = [STATE] if keep_state and channels else []
     if channels:
-        ordered = rows.sortWithinPartitions(*map(quote, [*blocks.keys, _ROLE, *order]))
+        ordered = rows.sortWithinPartitions(*map(quote, [*window.partition, *window.order]))
         rows = run_recurrences(keep_columns(ordered, [*df.columns, *outputs]), channels, *state)
     return keep_columns(rows, [*df.columns, *output_names(features), *state])
 
@@ -176,5 +176,6 @@ def _arrange(own: DataFrame, borrowed: Mapping[int, DataFrame], blocks: Blocks)
     rows = own.selectExpr("*", f"{_OWN_ROW} AS {_ROLE}")
     for role, extra in borrowed.items():
         rows = rows.unionByName(extra.selectExpr("*", f"{role} AS {_ROLE}"), allowMissingColumns=True)
-    definition = f"PARTITION BY {quote_all(blocks.keys)} ORDER BY {_ROLE}, {quote_all(blocks.order)}"
-    return rows, SeriesWindow(definition, observed=f"{_ROLE} >= {_RECENT_ROW}")
+    partition = blocks.keys if blocks.n_cuts else blocks.series
+    order = [_ROLE, *blocks.order] if borrowed else blocks.order
+    return rows, SeriesWindow(partition, order, observed=f"{_ROLE} >= {_RECENT_ROW}")

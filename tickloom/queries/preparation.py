@@ -77,8 +77,9 @@ def drop_constant_columns(spark: SparkSession, sf_dir: str) -> DataFrame:
     source = panel(spark, sf_dir)
     verdicts = cleaning.column_verdicts(source, source.columns)
     pruned = spread_panel(spark, sf_dir).drop(*cleaning.dead_columns(verdicts))
-    kept = write_parquet(pruned, scratch_path(spark, "pruned")).columns
-    rows = [(name, verdict, name in kept) for name, verdict in verdicts.items()]
+    if pruned.columns:
+        write_parquet(pruned, scratch_path(spark, "pruned"))
+    rows = [(name, verdict, name in pruned.columns) for name, verdict in verdicts.items()]
     return local_table(spark, rows, "column_name string, verdict string, kept boolean")
 
 
