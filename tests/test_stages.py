@@ -66,7 +66,7 @@ def test_reloaded_models_reproduce_the_leaderboard(spark, datasets, tmp_path):
         error = np.average((holdout.prediction - holdout.responder_6) ** 2, weights=holdout.weight)
         expected = error, 1 - error / np.cov(holdout.responder_6, aweights=holdout.weight, ddof=0)
         assert (row.weighted_mse, row.weighted_r2, row.n_holdout) == pytest.approx((*expected, len(holdout)))
-        [results] = (tmp_path / "results" / f"{row.model}_{row.dataset}_results.csv").glob("*.csv")
+        results = tmp_path / "results" / f"{row.model}_{row.dataset}_results.csv"
         assert pd.read_csv(results)[["Weighted MSE", "Weighted R2"]].values.tolist() == [pytest.approx(expected)]
         assert row.model != "boosted" or json.loads(row.best_params) == {"rate": 0.2}
 

@@ -36,15 +36,15 @@ def deliver(spark, folder, tmp_path, monkeypatch) -> Callable:
     handled = []
 
     def failing_once(stream, handle, output, interval):
-        def handle_then_fail(batch):
-            handled.append(handle(batch))
+        def handle_then_fail(batch, batch_id):
+            handled.append(handle(batch, batch_id))
             if len(handled) == 2:
                 raise InterruptedError
 
         return feeds.for_each_batch(stream, handle_then_fail, output, interval)
 
-    monkeypatch.setattr(ingest, "for_each_batch", failing_once)
-    monkeypatch.setattr(summaries, "for_each_batch", failing_once)
+    for module in (ingest, scoring, summaries):
+        monkeypatch.setattr(module, "for_each_batch", failing_once)
 
     def run(table: str, schema: str, start: Callable) -> str:
         rows, inbox, output = pq.read_table(table_path(folder, table)), tmp_path / "inbox", f"{tmp_path}/output"
@@ -57,6 +57,7 @@ def deliver(spark, folder, tmp_path, monkeypatch) -> Callable:
                 start(feeds.read_feed(spark, str(inbox), schema, files_per_batch=1), output).awaitTermination()
             except StreamingQueryException as error:
                 assert len(handled) == 2 and "InterruptedError" in str(error)
+        assert len(handled) == 4
         return output
 
     return run

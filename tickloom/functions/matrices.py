@@ -24,14 +24,6 @@ def to_vector(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return column.to_numpy(zero_copy_only=False)
 
 
-def to_matrix(batch: pa.RecordBatch | pa.Table, columns: Sequence[str], dtype: type = np.float64) -> np.ndarray:
-    """The named columns as a rows-by-columns matrix, with NaN for null."""
-    matrix = np.empty((len(columns), batch.num_rows), dtype)
-    for slot, name in enumerate(columns):
-        matrix[slot] = to_vector(batch.column(name))
-    return matrix.T
-
-
 def from_lists(column: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     """A column of equally long arrays as a matrix, with NaN for null."""
     lists = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
@@ -64,19 +56,23 @@ def reduce_partials(
     summarize: Callable[[Iterator[pa.RecordBatch]], Partials],
     merge: Callable[[Any, Any], Any],
     tasks: int | None = None,
+    max_keys: float = math.inf,
 ) -> dict:
     """Reduce a table to a few fixed-size summaries, such as matrices or model weights.
 
     `summarize` turns a partition's batches into (key, partial) pairs of plain Python and NumPy
     values, and `merge` combines two partials of one key. Partials are merged within each task and
     then up a tree of shuffles, so no process receives one from every task. Pass `tasks`, the number
-    of partitions, when it is known, to skip the levels that are not needed.
+    of partitions, when it is known, to skip the levels that are not needed, and `max_keys` when
+    the keys come from the data.
     """
 
     def combine(partials: Partials) -> dict:
         merged: dict = {}
         for key, partial in partials:
             merged[key] = merge(merged[key], partial) if key in merged else partial
+            if len(merged) > max_keys:
+                raise ValueError(f"the summaries of more than {max_keys} groups are too large to collect")
         return merged
 
     def encode(partials: Partials) -> Iterator[pa.RecordBatch]:

@@ -9,6 +9,7 @@ from __future__ import annotations
 import numpy as np
 
 BINS = 32
+CELLS_PER_CHUNK = 16_000
 SPLIT = np.dtype([("feature", np.int32), ("threshold", np.float32)])
 
 
@@ -18,13 +19,13 @@ def stump(depth: int) -> np.ndarray:
 
 
 def route(splits: np.ndarray, inputs: np.ndarray) -> np.ndarray:
-    """The leaf of each row of a row-major matrix."""
-    features, thresholds = splits["feature"].astype(np.intp), splits["threshold"].copy()
-    flat, row_starts = inputs.ravel(), np.arange(len(inputs)) * inputs.shape[1]
+    """The leaf of each row. Fastest on a column-major matrix, as a tree reads only a few columns."""
+    column_starts, thresholds = splits["feature"].astype(np.intp) * len(inputs), splits["threshold"].copy()
+    flat, rows = inputs.ravel("F"), np.arange(len(inputs))
     nodes = np.ones(len(inputs), np.intp)
     for _ in range(len(splits).bit_length() - 1):
-        goes_right = flat.take(row_starts + features.take(nodes)) > thresholds.take(nodes)
-        nodes += nodes + goes_right
+        values = flat.take(column_starts.take(nodes, mode="wrap") + rows, mode="wrap")
+        nodes += nodes + (values > thresholds.take(nodes, mode="wrap"))
     return nodes - len(splits)
 
 
@@ -70,7 +71,8 @@ class SplitFinder:
         nodes, places = np.ones(1, np.intp), np.zeros(len(rows), np.intp)
         histograms = _histograms(cells, places, tallies, 1)
         for level in range(depth):
-            best, useful = _best_cells(histograms, min_leaf_rows)
+            chunks = np.array_split(histograms, min(histograms.size // CELLS_PER_CHUNK + 1, len(nodes)))
+            best, useful = map(np.concatenate, zip(*(_best_cells(chunk, min_leaf_rows) for chunk in chunks)))
             best_bins, features = np.divmod(best, width)
             splits["feature"][nodes[useful]] = features[useful]
             splits["threshold"][nodes[useful]] = self._edges[features, best_bins][useful]

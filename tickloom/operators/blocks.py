@@ -20,9 +20,10 @@ from tickloom.operators.joins import join_on
 
 BLOCK = "_block"
 BLOCK_ROWS_SETTING = "spark.tickloom.blockRows"
-DEFAULT_BLOCK_ROWS = 50_000
+DEFAULT_BLOCK_ROWS = 25_000
 MAX_CUTS = 50_000
 SAMPLES_PER_BLOCK = 32
+MIN_TASK_ROWS, TARGET_TASK_ROWS, MAX_TASKS = 2_000, 200_000, 100_000
 
 _JSON_OPTIONS = (
     "map('timestampFormat', 'yyyy-MM-dd HH:mm:ss.SSSSSSXXX', 'timestampNTZFormat', 'yyyy-MM-dd HH:mm:ss.SSSSSS')"
@@ -31,10 +32,15 @@ _JSON_OPTIONS = (
 
 @dataclass(frozen=True)
 class Blocks:
-    """Where the series of a table are cut. `cuts` is SQL for the ascending keys that open a block."""
+    """Where the series of a table are cut. `cuts` is SQL for the ascending keys that open a block.
+
+    Windows cost far more per byte than adaptive execution assumes when it merges small partitions,
+    so the number of `tasks` follows from the row count instead.
+    """
 
     series: tuple[str, ...]
     order: tuple[str, ...]
+    tasks: int
     cuts: str = ""
     n_cuts: int = 0
 
@@ -43,6 +49,11 @@ class Blocks:
         """The columns that identify a block. The blocks of a series are numbered consecutively."""
         return [*self.series, BLOCK]
 
+    @property
+    def partition(self) -> list[str]:
+        """The columns to partition windows by. Without cuts, the series are the blocks."""
+        return self.keys if self.n_cuts else list(self.series)
+
     @property
     def _sort_key(self) -> str:
         return f"struct({quote_all(self.series + self.order)})"
@@ -52,6 +63,10 @@ class Blocks:
         block = count_at_most(self.cuts, self.n_cuts, self._sort_key) if self.n_cuts else "0"
         return df.selectExpr("*", f"{block} AS {BLOCK}")
 
+    def distribute(self, assigned: DataFrame) -> DataFrame:
+        """Bring the rows of each block together."""
+        return assigned.repartition(self.tasks, *map(quote, self.partition)) if self.partition else assigned
+
     def has_successor(self) -> str:
         """Condition: the row's series goes on in a further block."""
         if not self.n_cuts:
@@ -78,27 +93,24 @@ def plan_blocks(
     about `MAX_CUTS` blocks whatever the data. Given a unique order, every block that has a
     successor holds at least `min_rows` rows, because that many sampled rows lie in it.
     """
-    uncut = Blocks(tuple(series), tuple(order))
     total_rows = df.count() if total_rows is None else total_rows
     wanted_rows = int(df.sparkSession.conf.get(BLOCK_ROWS_SETTING, str(DEFAULT_BLOCK_ROWS)))
     block_rows = max(wanted_rows, math.ceil(total_rows / MAX_CUTS))
+    busy_tasks = min(total_rows // MIN_TASK_ROWS, 2 * df.sparkSession.sparkContext.defaultParallelism)
+    tasks = max(busy_tasks, min(total_rows // TARGET_TASK_ROWS, MAX_TASKS), 1)
     if total_rows <= block_rows:
-        return uncut
+        return Blocks(tuple(series), tuple(order), tasks)
 
     stride = max(SAMPLES_PER_BLOCK, min_rows)
     sample = df.selectExpr(*map(quote, [*series, *order])).sample(min(stride / block_rows, 1.0), seed=0)
     numbered = sample.selectExpr(
         "struct(*) AS cut", f"row_number() OVER ({partition_by(series)} ORDER BY {quote_all(order)}) - 1 AS earlier"
     )
-    found = aggregate(
-        numbered.where(f"earlier > 0 AND earlier % {stride} = 0"),
-        [],
-        cuts=f"to_json(sort_array(collect_list(cut)), {_JSON_OPTIONS})",
-        n_cuts="count(1)",
-    ).collect()[0]
-    key_type = ", ".join(f"{quote(name)}: {kind}" for name, kind in sample.dtypes)
-    cuts = f"from_json({text(found.cuts)}, {text(f'array<struct<{key_type}>>')}, {_JSON_OPTIONS})"
-    return Blocks(uncut.series, uncut.order, cuts, found.n_cuts)
+    chosen = numbered.where(f"earlier > 0 AND earlier % {stride} = 0").selectExpr(f"to_json(cut, {_JSON_OPTIONS})")
+    cuts = [row[0] for row in chosen.collect()]
+    fields = ", ".join(f"{quote(name)}: {kind}" for name, kind in sample.dtypes)
+    parsed = f"from_json({text('[' + ','.join(cuts) + ']')}, {text(f'array<struct<{fields}>>')}, {_JSON_OPTIONS})"
+    return Blocks(tuple(series), tuple(order), tasks, f"sort_array({parsed})", len(cuts))
 
 
 def with_positions(
@@ -107,11 +119,11 @@ def with_positions(
     """Add each row's zero-based `position` in its series, and the series' length as `series_rows`."""
     blocks = plan_blocks(df, series, order, total_rows=total_rows)
     rows = blocks.assign(df)
-    window = f"PARTITION BY {quote_all(blocks.keys)} ORDER BY {quote_all(order)}"
+    window = f"{partition_by(blocks.partition)} ORDER BY {quote_all(order)}"
     in_block = f"row_number() OVER ({window}) - 1L"
     if not blocks.n_cuts:
         length = f"count(1) OVER ({window} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
-        return with_columns(rows, {"position": in_block, "series_rows": length}).drop(BLOCK)
+        return with_columns(blocks.distribute(rows), {"position": in_block, "series_rows": length}).drop(BLOCK)
 
     offsets = with_columns(
         aggregate(rows, blocks.keys, _rows="count(1)"),
@@ -120,5 +132,5 @@ def with_positions(
             "series_rows": f"sum(_rows) {blocks.over_series(running=False)}",
         },
     )
-    placed = join_on(with_columns(rows, {"position": in_block}), offsets, blocks.keys)
+    placed = join_on(with_columns(blocks.distribute(rows), {"position": in_block}), offsets, blocks.keys)
     return with_columns(placed, {"position": "position + _offset"}).drop(BLOCK, "_rows", "_offset")

@@ -10,30 +10,48 @@ from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark.sql import DataFrame
+
 from tickloom.functions.expressions import finite, number, partition_by, quote, quote_all
+from tickloom.functions.frames import with_columns
 
 RSI_LOSS_OFFSET = 1e-5
 
 
-@dataclass(frozen=True)
 class SeriesWindow:
-    """Writes the OVER clauses of one partitioning and order. Only rows that are `observed` count as rows."""
+    """Collects the window expressions that features ask for, and hands back SQL that refers to each.
 
-    partition: Sequence[str] = ()
-    order: Sequence[str] = ()
-    observed: str = "true"
+    Spark evaluates a window expression as often as it is written, so each is computed once. It also
+    generates classes for every lag, more than its code cache holds, so the values that go back the same
+    number of rows travel as one struct. `observed` is the condition for being a real row of the series.
+    """
 
-    @property
-    def definition(self) -> str:
-        return f"{partition_by(self.partition)} ORDER BY {quote_all(self.order)}"
+    def __init__(self, partition: Sequence[str] = (), order: Sequence[str] = (), observed: str = "true"):
+        self.partition, self.order, self.observed = partition, order, observed
+        self._lagged: dict[int, dict[str, str]] = {}
+        self._frames: dict[str, str] = {}
 
     def lag(self, value: str, rows: int) -> str:
-        return f"lag({value}, {rows}) OVER ({self.definition})"
+        fields = self._lagged.setdefault(rows, {})
+        return f"_lag_{rows}.{fields.setdefault(value, f'value_{len(fields)}')}"
+
+    def aggregate(self, function: str, first: int | None, last: int = 0) -> str:
+        """An aggregate from `first` rows back, or from the start if None, to `last` rows back. It may use lags."""
+        frame = f"ROWS BETWEEN {'UNBOUNDED' if first is None else first} PRECEDING AND {last} PRECEDING"
+        return self._frames.setdefault(f"{function} {self._over(frame)}", f"_frame_{len(self._frames)}")
 
-    def back(self, first: int | None, last: int = 0) -> str:
-        """The frame from `first` rows back, or from the start if None, to `last` rows back."""
-        start = "UNBOUNDED" if first is None else first
-        return f"OVER ({self.definition} ROWS BETWEEN {start} PRECEDING AND {last} PRECEDING)"
+    def compute(self, df: DataFrame) -> DataFrame:
+        """Add the columns behind everything that was asked for."""
+
+        def lagged(rows: int, fields: dict[str, str]) -> str:
+            packed = ", ".join(f"{value} AS {name}" for value, name in fields.items())
+            return f"lag(struct({packed}), {rows}) {self._over()}"
+
+        with_lags = with_columns(df, {f"_lag_{rows}": lagged(rows, fields) for rows, fields in self._lagged.items()})
+        return with_columns(with_lags, {name: sql for sql, name in self._frames.items()})
+
+    def _over(self, frame: str = "") -> str:
+        return f"OVER ({partition_by(self.partition)} ORDER BY {quote_all(self.order)} {frame})"
 
 
 class WindowFeature(ABC):
@@ -50,10 +68,6 @@ class WindowFeature(ABC):
     def outputs(self, window: SeriesWindow) -> dict[str, str]:
         """SQL for each output column."""
 
-    def helpers(self, window: SeriesWindow) -> dict[str, str]:
-        """SQL for temporary columns that the outputs aggregate over."""
-        return {}
-
     @property
     def peaks(self) -> Sequence[str]:
         """The columns whose maximum since the start of the series is needed."""
@@ -91,11 +105,12 @@ class RollingStats(WindowFeature):
         return self.rows - 1
 
     def outputs(self, window: SeriesWindow) -> dict[str, str]:
-        frame = window.back(self.lookback)
+        def when_full(function: str, name: str) -> str:
+            count, result = (window.aggregate(f"{kind}({quote(name)})", self.lookback) for kind in ("count", function))
+            return f"IF({count} = {self.rows}, {result}, NULL)"
+
         return {
-            f"{name}_rolling_{label}_{self.rows}": (
-                f"IF(count({quote(name)}) {frame} = {self.rows}, {function}({quote(name)}) {frame}, NULL)"
-            )
+            f"{name}_rolling_{label}_{self.rows}": when_full(function, name)
             for name in self.columns
             for label, function in (("mean", "avg"), ("std", "stddev_samp"))
         }
@@ -115,21 +130,17 @@ class Rsi(WindowFeature):
     def lookback(self) -> int:
         return self.rows + 1
 
-    def helpers(self, window: SeriesWindow) -> dict[str, str]:
-        return {
-            f"_change_{name}": f"coalesce({window.lag(quote(name), 1)} - {window.lag(quote(name), 2)}, 0D)"
-            for name in self.columns
-        }
-
     def outputs(self, window: SeriesWindow) -> dict[str, str]:
-        frame = window.back(self.rows - 1)
+        seen = window.aggregate(f"count_if({window.observed})", None)
 
-        def index(change: str) -> str:
-            gain, loss = (f"sum(greatest({sign}{change}, 0D)) {frame} / {self.rows}" for sign in "+-")
-            strength = f"({gain}) / ({loss} + {number(RSI_LOSS_OFFSET)})"
-            return f"IF(count_if({window.observed}) {frame} = {self.rows}, 100 - 100 / (1 + {strength}), NULL)"
+        def index(value: str) -> str:
+            newer, older = window.lag(value, 1), window.lag(value, 2)
+            gains = window.aggregate(f"sum(greatest({newer} - {older}, 0D))", self.rows - 1)
+            losses = window.aggregate(f"sum(greatest({older} - {newer}, 0D))", self.rows - 1)
+            movement = f"({gains} + {losses} + {number(self.rows * RSI_LOSS_OFFSET)})"
+            return f"IF({seen} >= {self.rows}, 100 * {gains} / {movement}, NULL)"
 
-        return {f"{name}_rsi": index(quote(f"_change_{name}")) for name in self.columns}
+        return {f"{name}_rsi": index(quote(name)) for name in self.columns}
 
 
 @dataclass(frozen=True)
@@ -145,11 +156,12 @@ class BollingerBands(WindowFeature):
         return self.rows
 
     def outputs(self, window: SeriesWindow) -> dict[str, str]:
-        frame = window.back(self.rows, 1)
+        def band(value: str, sign: str) -> str:
+            mean, spread = (window.aggregate(f"{kind}({value})", self.rows, 1) for kind in ("avg", "stddev_samp"))
+            return f"{mean} {sign} {number(self.deviations)} * {spread}"
+
         return {
-            f"{name}_bollinger_{side}": (
-                f"avg({quote(name)}) {frame} {sign} {number(self.deviations)} * stddev_samp({quote(name)}) {frame}"
-            )
+            f"{name}_bollinger_{side}": band(quote(name), sign)
             for name in self.columns
             for side, sign in (("upper", "+"), ("lower", "-"))
         }
@@ -169,15 +181,12 @@ class Drawdown(WindowFeature):
     def peaks(self) -> Sequence[str]:
         return self.columns
 
-    def helpers(self, window: SeriesWindow) -> dict[str, str]:
-        previous = {f"_previous_{name}": window.lag(quote(name), 1) for name in self.columns}
-        return previous | {f"_peak_{name}": f"max({quote(name)}) {window.back(None, 1)}" for name in self.columns}
-
     def outputs(self, window: SeriesWindow) -> dict[str, str]:
-        def fall(previous: str, peak: str) -> str:
-            return finite(f"try_divide({quote(previous)} - {quote(peak)}, {quote(peak)})")
+        def fall(value: str) -> str:
+            peak = window.aggregate(f"max({value})", None, 1)
+            return finite(f"try_divide({window.lag(value, 1)} - {peak}, {peak})")
 
-        return {f"{name}_drawdown": fall(f"_previous_{name}", f"_peak_{name}") for name in self.columns}
+        return {f"{name}_drawdown": fall(quote(name)) for name in self.columns}
 
 
 @dataclass(frozen=True)
@@ -197,12 +206,10 @@ class AverageTrueRange(WindowFeature):
     def lookback(self) -> int:
         return self.rows
 
-    def helpers(self, window: SeriesWindow) -> dict[str, str]:
-        high, low, previous = quote(self.high), quote(self.low), window.lag(quote(self.close), 1)
-        return {"_range": f"greatest({high} - {low}, abs({high} - {previous}), abs({low} - {previous}))"}
-
     def outputs(self, window: SeriesWindow) -> dict[str, str]:
-        return {"true_range": "_range", f"{self.close}_atr": f"avg(_range) {window.back(self.rows - 1)}"}
+        high, low, previous = quote(self.high), quote(self.low), window.lag(quote(self.close), 1)
+        true_range = f"greatest({high} - {low}, abs({high} - {previous}), abs({low} - {previous}))"
+        return {"true_range": true_range, f"{self.close}_atr": window.aggregate(f"avg({true_range})", self.rows - 1)}
 
 
 def breakout(value: str, lower: str, upper: str, margin: float = 1e-9) -> str:

@@ -26,7 +26,12 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "
 
 
 def salt(
-    rows: DataFrame, partners: DataFrame, keys: Sequence[str], row_id: str, source: DataFrame | None = None
+    rows: DataFrame,
+    partners: DataFrame,
+    keys: Sequence[str],
+    row_id: str,
+    min_lane_rows: int,
+    source: DataFrame | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Add `LANE` to both sides of a join: a hot key's rows are dealt into lanes, its partners copied to each.
 
@@ -34,7 +39,7 @@ def salt(
     broadcast. Keys are counted in `source`, if a cheaper table than `rows` has the same ones.
     """
     source = rows if source is None else source
-    lane_rows = max(math.ceil(source.count() / MAX_HOT_KEYS), MIN_LANE_ROWS)
+    lane_rows = max(math.ceil(source.count() / MAX_HOT_KEYS), min_lane_rows)
     lanes = aggregate(source, keys, _lanes=f"ceil(count(1) / {lane_rows})").where("_lanes > 1")
     hot = F.broadcast(rows.sparkSession.createDataFrame(lanes.toArrow(), lanes.schema))
     dealt = f"pmod(xxhash64({quote(row_id)}), coalesce(_lanes, 1))"
@@ -60,4 +65,4 @@ def attach(
     small = collect_bounded(per_key, MAX_BROADCAST_CELLS // len(per_key.columns))
     if small is not None:
         return join_on(rows, F.broadcast(rows.sparkSession.createDataFrame(small, per_key.schema)), keys, how)
-    return join_on(*salt(rows, per_key, keys, row_id, source), [*keys, LANE], how).drop(LANE)
+    return join_on(*salt(rows, per_key, keys, row_id, MIN_LANE_ROWS, source), [*keys, LANE], how).drop(LANE)

@@ -16,8 +16,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from tickloom.functions.expressions import doubles
 from tickloom.functions.frames import keep_columns
-from tickloom.functions.matrices import Partials, reduce_partials, to_matrix, to_vector
+from tickloom.functions.matrices import Partials, from_lists, reduce_partials, to_vector
+
+MAX_COLLECTED_SUMS = 100_000_000
 
 
 class Scatter(NamedTuple):
@@ -114,13 +117,17 @@ def grouped_moments(df: DataFrame, columns: Sequence[str], group: str, weight: s
 
     def summarize(batches: Iterator[pa.RecordBatch]) -> Partials:
         for batch in batches:
-            values, groups, weights = to_matrix(batch, columns), to_vector(batch["_group"]), to_vector(batch["_weight"])
+            values = from_lists(batch["values"], len(columns))
+            groups, weights = to_vector(batch["group"]), to_vector(batch["weight"])
             for key in np.unique(groups):
                 members = groups == key
                 yield int(key), tuple(Moments.of(values[members], weights[members]))
 
-    rows = keep_columns(df, columns, _group=group, _weight=f"CAST({weight} AS DOUBLE)")
-    sums = reduce_partials(rows, summarize, lambda left, right: tuple(Moments(*left).merge(Moments(*right))))
+    def merge(left: tuple, right: tuple) -> tuple:
+        return tuple(Moments(*left).merge(Moments(*right)))
+
+    rows = keep_columns(df, [], values=doubles(columns), group=group, weight=f"double({weight})")
+    sums = reduce_partials(rows, summarize, merge, max_keys=MAX_COLLECTED_SUMS // (2 * len(columns) + 1) ** 2)
     return {key: Moments(*sums[key]) for key in sorted(sums)}
 
 

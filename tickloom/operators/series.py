@@ -87,13 +87,12 @@ def add_series_features(
         borrowed |= _exponential_context(continued, past, blocks, channels)
     rows, window = _arrange(blocks.assign(df), borrowed, blocks)
 
-    rows = with_columns(rows, {name: sql for feature in windowed for name, sql in feature.helpers(window).items()})
     outputs = {name: sql for feature in windowed for name, sql in feature.outputs(window).items()}
     if channels:
-        outputs[OPENS_BLOCK] = f"NOT ({window.lag(_ROLE, 1)} <=> {_OWN_ROW})"
-        carry = f"IF({outputs[OPENS_BLOCK]}, first({CARRY}) {window.back(None)}, NULL)"
-        outputs[CARRY] = carry if _CARRY_ROW in borrowed else f"CAST(NULL AS {CARRY_TYPE})"
-    rows = with_columns(rows, outputs).where(f"{_ROLE} = {_OWN_ROW}")
+        opens = outputs[OPENS_BLOCK] = f"{window.aggregate(f'count_if({_ROLE} = {_OWN_ROW})', None)} = 1"
+        carry = window.aggregate(f"first({CARRY})", None) if _CARRY_ROW in borrowed else "NULL"
+        outputs[CARRY] = f"CAST(IF({opens}, {carry}, NULL) AS {CARRY_TYPE})"
+    rows = _evaluate(rows, window, outputs)
 
     state = [STATE] if keep_state and channels else []
     if channels:
@@ -126,8 +125,8 @@ def forward_fill(
         so_far = {name: f"last({quote(name)}, true) {blocks.over_series(running=True)}" for name in columns}
         borrowed[_SUMMARY_ROW] = _hand_on(with_columns(aggregate(earlier, blocks.keys, **latest), so_far))
     rows, window = _arrange(blocks.assign(null_non_finite(df, columns)), borrowed, blocks)
-    filled = with_columns(rows, {name: f"last({quote(name)}, true) {window.back(None)}" for name in columns})
-    return keep_columns(filled.where(f"{_ROLE} = {_OWN_ROW}"), df.columns)
+    outputs = {name: window.aggregate(f"last({quote(name)}, true)", None) for name in columns}
+    return keep_columns(_evaluate(rows, window, outputs), df.columns)
 
 
 def _hand_on(rows: DataFrame) -> DataFrame:
@@ -176,6 +175,10 @@ def _arrange(own: DataFrame, borrowed: Mapping[int, DataFrame], blocks: Blocks)
     rows = own.selectExpr("*", f"{_OWN_ROW} AS {_ROLE}")
     for role, extra in borrowed.items():
         rows = rows.unionByName(extra.selectExpr("*", f"{role} AS {_ROLE}"), allowMissingColumns=True)
-    partition = blocks.keys if blocks.n_cuts else blocks.series
     order = [_ROLE, *blocks.order] if borrowed else blocks.order
-    return rows, SeriesWindow(partition, order, observed=f"{_ROLE} >= {_RECENT_ROW}")
+    return blocks.distribute(rows), SeriesWindow(blocks.partition, order, observed=f"{_ROLE} >= {_RECENT_ROW}")
+
+
+def _evaluate(rows: DataFrame, window: SeriesWindow, outputs: Mapping[str, str]) -> DataFrame:
+    """Compute the windows over all rows, and the outputs for the blocks' own."""
+    return with_columns(window.compute(rows).where(f"{_ROLE} = {_OWN_ROW}"), outputs)

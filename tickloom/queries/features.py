@@ -35,10 +35,7 @@ def _of_responders(spark: SparkSession, sf_dir: str, feature: SeriesFeature) ->
 
 
 def lag_features(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every row's features and responders from 1, 2, 3, 7, 14 and 21 rows earlier in its series.
-
-    Lagging two arrays takes 12 window expressions, where the single columns would take 414.
-    """
+    """Every row's features and responders from 1, 2, 3, 7, 14 and 21 rows earlier in its series."""
     groups = {"feature": FEATURES, "responder": RESPONDERS}
     lags = Lags(list(groups))
     arrays = {name: array_of(columns) for name, columns in groups.items()}

@@ -15,7 +15,7 @@ from tickloom.sources.tables import replace_partitions
 
 BUCKET = "bucket"
 IDS_PER_BUCKET = 1 << 22
-IDS_PER_FILE = 1 << 16
+FILES_PER_RANGE = 16
 MIN_BUCKETS, MAX_BUCKETS = 128, 65_536
 
 
@@ -102,6 +102,7 @@ class KeyedTable:
         return f"CAST(pmod({quote(self.key[0])} DIV {IDS_PER_BUCKET}, {layout.buckets}) AS INT)"
 
     def _clustered(self, rows: DataFrame, layout: _Layout) -> DataFrame:
-        """Bring neighbouring ids together, so that a task writes a few full files."""
-        placed = with_columns(rows, {BUCKET: self._bucket(layout), "_file": f"{quote(self.key[0])} DIV {IDS_PER_FILE}"})
-        return placed.repartition("_file")
+        """Deal each range of ids into a few files, so that writing is parallel and yet files are full."""
+        key = quote(self.key[0])
+        file = f"({key} DIV {IDS_PER_BUCKET}) * {FILES_PER_RANGE} + pmod(hash({key}), {FILES_PER_RANGE})"
+        return with_columns(rows, {BUCKET: self._bucket(layout), "_file": file}).repartition("_file")

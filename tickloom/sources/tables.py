@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import csv
+import io
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
@@ -65,6 +67,13 @@ def write_csv(df: DataFrame, path: str) -> DataFrame:
     return read_csv(df.sparkSession, path, df.schema.toDDL())
 
 
+def write_report(spark: SparkSession, rows: Iterable[Sequence], path: str) -> None:
+    """Write a header and a few rows as a single CSV file."""
+    content = io.StringIO()
+    csv.writer(content, lineterminator="\n").writerows(rows)
+    files.write_text(spark, path, content.getvalue())
+
+
 def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).options(multiLine=True, **CSV_OPTIONS).csv(path)
 

@@ -6,7 +6,7 @@ import re
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from tickloom.session import suit_wide_rows
 from tickloom.sources import files
@@ -24,14 +24,13 @@ def read_feed(spark: SparkSession, path: str, schema: str, files_per_batch: int
     return reader.parquet(path)
 
 
-def start(writer: DataStreamWriter, output: str, interval: str | None) -> StreamingQuery:
-    """Start a query that looks for files every `interval`, or without one stops when it has caught up."""
-    trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    return writer.option("checkpointLocation", f"{output}/checkpoint").trigger(**trigger).start()
-
-
 def for_each_batch(
-    stream: DataFrame, handle: Callable[[DataFrame], object], output: str, interval: str | None
+    stream: DataFrame, handle: Callable[[DataFrame, int], None], output: str, interval: str | None
 ) -> StreamingQuery:
-    """Start handing micro-batches to `handle`, which must cope with seeing one again after a restart."""
-    return start(stream.writeStream.foreachBatch(lambda batch, _: handle(batch)), output, interval)
+    """Start handing micro-batches to `handle`, which must cope with seeing one again after a restart.
+
+    The query looks for files every `interval`, or without one stops when it has caught up.
+    """
+    trigger = {"processingTime": interval} if interval else {"availableNow": True}
+    writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", f"{output}/checkpoint")
+    return writer.trigger(**trigger).start()

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tickloom.functions.frames import keep_columns
 from tickloom.operators.arrivals import ARRIVAL_VERSION, current_rows, rejected
 from tickloom.plans.merge import quarantine_table
 from tickloom.plans.refresh import FeatureTable
@@ -24,7 +25,7 @@ def start_ingest(
 ) -> StreamingQuery:
     """Keep `current_table` up to date, and set messages without identifiers aside in `quarantine_table`."""
 
-    def handle(batch: DataFrame) -> None:
+    def handle(batch: DataFrame, _: int) -> None:
         spark = batch.sparkSession
         concurrently(
             spark,
@@ -39,6 +40,9 @@ def start_series_features(
     arrivals: DataFrame, output: str, spec: PanelSpec = PANEL, interval: str | None = None
 ) -> StreamingQuery:
     """Keep the `FeatureTable` under `output` up to date. Series follow the rows' own time, not receipt."""
-    return for_each_batch(
-        arrivals, lambda batch: FeatureTable(batch.sparkSession, output, spec).apply(batch), output, interval
-    )
+
+    def handle(batch: DataFrame, _: int) -> None:
+        FeatureTable(batch.sparkSession, output, spec).apply(batch)
+
+    narrow = keep_columns(arrivals, [*spec.identifiers, spec.target, *ARRIVAL_VERSION])
+    return for_each_batch(narrow, handle, output, interval)

@@ -7,14 +7,28 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tickloom.functions.frames import aggregate, last_rows
 from tickloom.models.linear import LinearModel, per_model, with_predictions
 from tickloom.operators.arrivals import ARRIVAL_ID, accepted
+from tickloom.sources import files
+from tickloom.sources.tables import read_parquet, replace_partitions
 from tickloom.spec import PANEL, PanelSpec
-from tickloom.streaming.feeds import start
+from tickloom.streaming.feeds import for_each_batch
 
 PREDICTIONS_TABLE = "predictions"
 
 
+def _not_yet_scored(messages: DataFrame, table: str, batch_id: int) -> DataFrame:
+    """The messages that no earlier batch stored. Parquet statistics skip the files of other id ranges."""
+    spark = messages.sparkSession
+    if not files.exists(spark, table):
+        return messages
+    low, high = aggregate(messages, [], low=f"min({ARRIVAL_ID})", high=f"max({ARRIVAL_ID})").first()
+    stored = read_parquet(spark, table, f"{ARRIVAL_ID} bigint, batch bigint")
+    earlier = stored.where(f"batch < {batch_id} AND {ARRIVAL_ID} >= {low or 0} AND {ARRIVAL_ID} <= {high or 0}")
+    return messages.join(earlier, ARRIVAL_ID, "left_anti")
+
+
 def start_scoring(
     arrivals: DataFrame,
     models: Mapping[str, LinearModel],
@@ -24,11 +38,15 @@ def start_scoring(
 ) -> StreamingQuery:
     """Append every model's prediction for each accepted message to the table `predictions`, exactly once.
 
-    Messages are scored before copies are removed, so the shuffle carries predictions and not features.
-    The state is one id per message; use the RocksDB state store for a long-lived feed.
+    A batch adds one partition, which a replay replaces. A copy may come any time later, so the table
+    itself tells what has been scored; a state store would have to keep every id forever.
     """
-    inputs = spec.features(arrivals.columns)
-    scored = with_predictions(accepted(arrivals, spec), models, inputs, [ARRIVAL_ID, spec.row_id])
-    predictions = per_model(scored.dropDuplicates([ARRIVAL_ID]), list(models))
-    writer = predictions.writeStream.format("parquet").option("path", f"{output}/{PREDICTIONS_TABLE}")
-    return start(writer, output, interval)
+    table, inputs = f"{output}/{PREDICTIONS_TABLE}", spec.features(arrivals.columns)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        # Scoring comes first, so that the shuffle carries a few predictions and not all features.
+        scored = with_predictions(accepted(batch, spec), models, inputs, [ARRIVAL_ID, spec.row_id])
+        new = _not_yet_scored(last_rows(scored, [ARRIVAL_ID], [spec.row_id]), table, batch_id)
+        replace_partitions(per_model(new, list(models)).selectExpr("*", f"{batch_id}L AS batch"), table, "batch")
+
+    return for_each_batch(arrivals, handle, output, interval)

@@ -42,7 +42,7 @@ def start_daily_means(
     def partial_sums(rows: DataFrame) -> DataFrame:
         return aggregate(rows, [BUCKET, spec.date], n="count(1)", present=f"count({target})", total=f"sum({target})")
 
-    def handle(batch: DataFrame) -> None:
+    def handle(batch: DataFrame, _: int) -> None:
         table = KeyedTable(batch.sparkSession, f"{output}/targets", [spec.row_id], ARRIVAL_VERSION)
         means = aggregate(
             _upsert_and_sum(table, current_rows(batch, spec), partial_sums),
@@ -62,7 +62,7 @@ def start_model_scores(
 ) -> StreamingQuery:
     """Keep each model's weighted MSE and zero-mean R2 against a static panel in the table `model_scores`."""
 
-    def handle(batch: DataFrame) -> None:
+    def handle(batch: DataFrame, _: int) -> None:
         table = KeyedTable(batch.sparkSession, f"{output}/forecasts", [spec.row_id, MODEL], FORECAST_VERSION)
         updates = with_outcomes(latest_forecasts(batch, spec), panel, spec)
         sums = _upsert_and_sum(table, updates, lambda rows: error_sums(rows, [BUCKET, MODEL], spec))
