@@ -150,5 +150,5 @@ def test_a_table_too_large_to_broadcast_is_attached_with_salt(spark, monkeypatch
     per_key = rows.select("key").distinct().where("key IS NULL OR key < 300").selectExpr("key", "hash(key) AS tag")
     expected = rows.toPandas().merge(per_key.toPandas(), how=how, on="key").astype("Int64")
     assert_same_rows(joins.attach(rows, per_key, ["key"], "id", how), expected)
-    salted, _ = joins.salt(rows, per_key, ["key"], "id")
+    salted, _ = joins.salt(rows, per_key, ["key"], "id", min_lane_rows=20)
     assert salted.toPandas().value_counts(["key", joins.LANE], dropna=False).max() < 50

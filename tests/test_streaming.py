@@ -86,7 +86,7 @@ def test_series_features(spark, folder, deliver):
 def test_predictions(spark, folder, deliver):
     models = saved_linear_models(spark, folder)
     output = deliver("panel_arrivals", PANEL_ARRIVALS, lambda stream, to: scoring.start_scoring(stream, models, to))
-    stored = spark.read.parquet(f"{output}/{scoring.PREDICTIONS_TABLE}")
+    stored = scoring.read_predictions(spark, output)
     assert_same_rows(stored, run_sql(feed.STREAM_SCORE_ARRIVALS_SQL, folder))
 
 

@@ -96,7 +96,8 @@ def plan_blocks(
     total_rows = df.count() if total_rows is None else total_rows
     wanted_rows = int(df.sparkSession.conf.get(BLOCK_ROWS_SETTING, str(DEFAULT_BLOCK_ROWS)))
     block_rows = max(wanted_rows, math.ceil(total_rows / MAX_CUTS))
-    busy_tasks = min(total_rows // MIN_TASK_ROWS, 2 * df.sparkSession.sparkContext.defaultParallelism)
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    busy_tasks = min(total_rows // min(MIN_TASK_ROWS, block_rows), 2 * cores)
     tasks = max(busy_tasks, min(total_rows // TARGET_TASK_ROWS, MAX_TASKS), 1)
     if total_rows <= block_rows:
         return Blocks(tuple(series), tuple(order), tasks)

@@ -96,8 +96,7 @@ def stream_score_arrivals(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every saved linear model's prediction for each message, appended as the messages arrive."""
     folder = scratch_path(spark, "scored-arrivals")
     scoring.start_scoring(_arrival_stream(spark, sf_dir), saved_linear_models(spark, sf_dir), folder).awaitTermination()
-    schema = "arrival_id bigint, model_name string, row_id bigint, prediction double"
-    return read_parquet(spark, f"{folder}/{scoring.PREDICTIONS_TABLE}", schema)
+    return scoring.read_predictions(spark, folder)
 
 
 STREAM_SCORE_ARRIVALS_SQL = sql.linear_predictions(

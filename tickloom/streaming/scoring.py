@@ -4,12 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tickloom.functions.expressions import quote
 from tickloom.functions.frames import aggregate, last_rows
 from tickloom.models.linear import LinearModel, per_model, with_predictions
 from tickloom.operators.arrivals import ARRIVAL_ID, accepted
+from tickloom.operators.forecasts import MODEL
+from tickloom.operators.metrics import PREDICTION
 from tickloom.sources import files
 from tickloom.sources.tables import read_parquet, replace_partitions
 from tickloom.spec import PANEL, PanelSpec
@@ -18,6 +21,12 @@ from tickloom.streaming.feeds import for_each_batch
 PREDICTIONS_TABLE = "predictions"
 
 
+def read_predictions(spark: SparkSession, output: str, spec: PanelSpec = PANEL) -> DataFrame:
+    """What `start_scoring` has stored under `output`."""
+    schema = f"{ARRIVAL_ID} bigint, {MODEL} string, {quote(spec.row_id)} bigint, {PREDICTION} double"
+    return read_parquet(spark, f"{output}/{PREDICTIONS_TABLE}", schema).drop("batch")
+
+
 def _not_yet_scored(messages: DataFrame, table: str, batch_id: int) -> DataFrame:
     """The messages that no earlier batch stored. Parquet statistics skip the files of other id ranges."""
     spark = messages.sparkSession
