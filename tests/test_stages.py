@@ -8,10 +8,12 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from tests.building import write
 from tests.comparing import fit_ridge, hash_fractions, mse, read_panel
 from tickloom import cli
 from tickloom.models.autoencoder import AutoencoderSettings
 from tickloom.models.ensembles import BoostedTrees, RandomForest
+from tickloom.models.linear import LinearModel, Term
 from tickloom.models.training import load_model
 from tickloom.plans import end_to_end, reduce, train
 from tickloom.plans.compare import compare_feature_sets
@@ -79,6 +81,14 @@ def test_exported_predictions_cover_the_test_table_and_beat_the_mean(spark, data
     assert mse(test.prediction, test.responder_6) < 0.7 * test.responder_6.var()
 
 
+def test_predictions_can_be_held_within_the_train_range(spark, tmp_path):
+    write(pd.DataFrame({"row_id": [1, 2, 3], "responder_6": [-1.0, None, 2.0]}), tmp_path / "train_d")
+    write(pd.DataFrame({"row_id": [4, 5, 6], "ratio": [-1e12, 0.5, 1e12]}), tmp_path / "test_d")
+    LinearModel([Term("ratio", 1.0, 0.0)]).save(spark, train.model_path(str(tmp_path), "m", "d"))
+    predicted = train.predict_test(spark, str(tmp_path), str(tmp_path), "m", "d", within_train_range=True)
+    assert [row.prediction for row in sorted(predicted.collect())] == [-1.0, 0.5, 2.0]
+
+
 def test_stored_predictions_reproduce_the_feature_set_scores(spark, tiny_market, tmp_path):
     quick = {"learner": BoostedTrees(20, depth=3), "settings": QUICK_NETWORK}
     scores = compare_feature_sets(spark, panel_path(tiny_market), str(tmp_path), **quick).collect()

@@ -11,9 +11,9 @@ from tests.building import awkward_panel, write
 from tests.comparing import assert_same_rows
 from tickloom.functions.frames import local_table
 from tickloom.plans.combine import combine_partitions
-from tickloom.sources import keyed, tables
+from tickloom.sources import files, keyed, tables
 from tickloom.sources.keyed import IDS_PER_BUCKET, KeyedTable
-from tickloom.sources.scratch import materialize, scratch_root
+from tickloom.sources.scratch import materialize, scratch_root, working_space
 
 FAR = 3 * IDS_PER_BUCKET
 
@@ -94,9 +94,12 @@ def test_a_folder_with_other_columns_is_refused(spark, tmp_path, delivery, damag
     assert not (tmp_path / "combined").exists()
 
 
-def test_intermediate_tables_lie_in_the_shared_folder(spark):
-    [file, *_] = materialize(spark.range(3), "numbers").inputFiles()
-    assert scratch_root(spark).removeprefix("file:") in file
+def test_intermediate_tables_lie_in_the_shared_folder_and_go_with_their_working_space(spark):
+    [lasting, *_] = materialize(spark.range(3), "numbers").inputFiles()
+    with working_space(spark):
+        [passing, *_] = materialize(spark.range(3), "numbers").inputFiles()
+    assert all(scratch_root(spark).removeprefix("file:") in file for file in (lasting, passing))
+    assert files.exists(spark, lasting) and not files.exists(spark, passing)
 
 
 def test_a_cluster_without_a_shared_folder_is_refused():

@@ -27,6 +27,7 @@ from tickloom.plans import (
 )
 from tickloom.session import build_session
 from tickloom.sources.schemas import LINEAR_TERMS, MODEL_FORECASTS, PANEL_ARRIVALS
+from tickloom.sources.scratch import working_space
 from tickloom.sources.tables import read_parquet
 from tickloom.spec import PANEL, PanelSpec
 from tickloom.streaming import ingest, scoring, summaries
@@ -109,7 +110,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("tickloom").setLevel(logging.INFO)
     spark = build_session(args.master)
-    if args.job in BATCH_JOBS:
-        _run_batch(spark, args)
-    else:
-        _start_stream(spark, args).awaitTermination()
+    with working_space(spark):
+        if args.job in BATCH_JOBS:
+            _run_batch(spark, args)
+        else:
+            _start_stream(spark, args).awaitTermination()

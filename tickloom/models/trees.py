@@ -6,12 +6,17 @@ not split sends every row left, so all rows end in one of 2 ** depth bottom slot
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 import numpy as np
 
 BINS = 32
 CELLS_PER_CHUNK = 16_000
 SPLIT = np.dtype([("feature", np.int32), ("threshold", np.float32)])
 
+# Gains up to this size are rounding noise.
+_TINY = 1e-26
+
 
 def stump(depth: int) -> np.ndarray:
     """The splits of a tree that splits nowhere."""
@@ -50,6 +55,15 @@ def error_reductions(splits: np.ndarray, totals: np.ndarray, width: int) -> np.n
     return reductions
 
 
+class _Level(NamedTuple):
+    """The nodes that may still be split, their rows with each row's place in `nodes`, and their histograms."""
+
+    nodes: np.ndarray
+    rows: np.ndarray
+    places: np.ndarray
+    histograms: np.ndarray
+
+
 class SplitFinder:
     """Grows squared-error trees on a matrix, trying every feature at the edges of its quantile bins."""
 
@@ -64,33 +78,51 @@ class SplitFinder:
     def grow(self, values: np.ndarray, weights: np.ndarray, depth: int, min_leaf_rows: int) -> np.ndarray:
         """The splits that best predict `values`. `weights` says how often each row was drawn."""
         splits, rows = stump(depth), np.flatnonzero(weights)
-        width, cells = len(self._edges), self._cells[rows]
-        if not cells.size or values[rows].min() == values[rows].max():
+        if not len(rows) or not len(self._edges) or values[rows].min() == values[rows].max():
             return splits
-        tallies = _tallies(values[rows], weights[rows])
-        nodes, places = np.ones(1, np.intp), np.zeros(len(rows), np.intp)
-        histograms = _histograms(cells, places, tallies, 1)
-        for level in range(depth):
-            chunks = np.array_split(histograms, min(histograms.size // CELLS_PER_CHUNK + 1, len(nodes)))
+        tallies, at_root = _tallies(values, weights), np.zeros(len(rows), np.intp)
+        level = _Level(np.ones(1, np.intp), rows, at_root, self._histograms(rows, at_root, tallies, 1))
+        while len(level.nodes):
+            chunks = np.array_split(level.histograms, level.histograms.size // CELLS_PER_CHUNK + 1)
             best, useful = map(np.concatenate, zip(*(_best_cells(chunk, min_leaf_rows) for chunk in chunks)))
-            best_bins, features = np.divmod(best, width)
-            splits["feature"][nodes[useful]] = features[useful]
-            splits["threshold"][nodes[useful]] = self._edges[features, best_bins][useful]
-            if level == depth - 1 or not useful.any():
+            bins, features = np.divmod(best[useful], len(self._edges))
+            splits["feature"][level.nodes[useful]] = features
+            splits["threshold"][level.nodes[useful]] = self._edges[features, bins]
+            if 2 * level.nodes[0] >= len(splits):
                 break
-            if not useful.all():
-                cells, places, tallies = (part[useful[places]] for part in (cells, places, tallies))
-            goes_right = cells[np.arange(len(cells)), features[places]] > best[places]
-            parents = (np.cumsum(useful) - 1)[places]
-            # Only the smaller child is counted; its sibling is what remains of the parent.
-            right_is_smaller = np.bincount(parents, goes_right * 2.0 - 1) < 0
-            in_smaller = goes_right == right_is_smaller[parents]
-            smaller = _histograms(cells[in_smaller], parents[in_smaller], tallies[in_smaller], len(right_is_smaller))
-            histograms = np.concatenate([smaller, histograms[useful] - smaller])
-            nodes = np.concatenate([2 * nodes[useful] + right_is_smaller, 2 * nodes[useful] + ~right_is_smaller])
-            places = parents + len(smaller) * ~in_smaller
+            level = self._children(level, best, useful, tallies)
         return splits
 
+    def _children(self, level: _Level, best: np.ndarray, useful: np.ndarray, tallies: np.ndarray) -> _Level:
+        """The children with several rows. Only the smaller is counted; its sibling is the rest of the parent."""
+        nodes, rows, places, histograms = level
+        goes_right = self._cells[rows, (best % len(self._edges))[places]] > best[places]
+        sizes = np.bincount(2 * places + goes_right, minlength=2 * len(nodes)).reshape(-1, 2)
+        right_is_smaller = sizes[:, 1] < sizes[:, 0]
+        open_larger, open_smaller = useful & (sizes.max(axis=1) > 1), useful & (sizes.min(axis=1) > 1)
+        larger_place, smaller_place = np.cumsum(open_larger) - 1, open_larger.sum() + np.cumsum(open_smaller) - 1
+
+        in_smaller = goes_right == right_is_smaller[places]
+        counted = in_smaller & open_larger[places]
+        smaller = self._histograms(rows[counted], larger_place[places[counted]], tallies, open_larger.sum())
+        stays = np.where(in_smaller, open_smaller[places], open_larger[places])
+        return _Level(
+            np.append((2 * nodes + ~right_is_smaller)[open_larger], (2 * nodes + right_is_smaller)[open_smaller]),
+            rows[stays],
+            np.where(in_smaller, smaller_place[places], larger_place[places])[stays],
+            np.concatenate([histograms[open_larger] - smaller, smaller[open_smaller[open_larger]]]),
+        )
+
+    def _histograms(self, rows: np.ndarray, places: np.ndarray, tallies: np.ndarray, nodes: int) -> np.ndarray:
+        """The rows' tallies by node, bin and feature, accumulated up the bins."""
+        width = len(self._edges)
+        slots = self._cells.take(rows, axis=0) + (places * (BINS * width))[:, None]
+        counted = np.bincount(slots.ravel(), np.repeat(tallies[rows], width), nodes * BINS * width)
+        histograms = counted.reshape(nodes, BINS, width)
+        for upper in range(1, BINS):
+            histograms[:, upper] += histograms[:, upper - 1]
+        return histograms
+
 
 def _tallies(values: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """A row's weight plus its value shrunk to a tiny fraction, so that one sum carries count and total.
@@ -101,21 +133,16 @@ def _tallies(values: np.ndarray, weights: np.ndarray) -> np.ndarray:
     return weights + centred / (2 * np.abs(centred).sum())
 
 
-def _histograms(cells: np.ndarray, places: np.ndarray, tallies: np.ndarray, nodes: int) -> np.ndarray:
-    """Tallies by node, bin and feature, accumulated up the bins."""
-    width = cells.shape[1]
-    slots = cells + (places * (BINS * width))[:, None]
-    counted = np.bincount(slots.ravel(), np.repeat(tallies, width), nodes * BINS * width)
-    return counted.reshape(nodes, BINS, width).cumsum(axis=1)
-
-
 def _best_cells(histograms: np.ndarray, min_leaf_rows: int) -> tuple[np.ndarray, np.ndarray]:
     """For each node, the cell after which a split removes most squared error, and whether any does."""
-    tallies = histograms.reshape(len(histograms), -1)
+    nodes, bins, width = histograms.shape
+    tallies = histograms.reshape(nodes, bins * width)
     rounded = np.rint(tallies)
-    left, sums = rounded.astype(np.float32), (tallies - rounded).astype(np.float32)
+    left, gains = rounded.astype(np.float32), (tallies - rounded).astype(np.float32)
     right = left[:, -1:] - left
-    gains = np.square(sums - left * (sums[:, -1:] / left[:, -1:])) / np.maximum(left * right, 1)
+    gains -= left * (gains[:, -1:] / left[:, -1:])
+    gains *= gains
     gains *= np.minimum(left, right) >= min_leaf_rows
+    gains /= left * right + _TINY
     best = gains.argmax(axis=1)
-    return best, gains[np.arange(len(best)), best] > 1e-26
+    return best, gains[np.arange(nodes), best] > _TINY

@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.sources.files import OwnedFolder
 
+_WORKING_SPACE = "spark.tickloom.workingSpace"
+
 
 def scratch_root(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a local session may go without one."""
@@ -25,8 +27,21 @@ def scratch_root(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """A path in the shared working space that nothing else uses."""
-    return f"{scratch_root(spark)}/tickloom-{spark.sparkContext.applicationId}/{label}-{uuid.uuid4().hex}"
+    """A path in the shared folder that nothing else uses."""
+    lasting = f"{scratch_root(spark)}/tickloom-{spark.sparkContext.applicationId}"
+    return f"{spark.conf.get(_WORKING_SPACE, '') or lasting}/{label}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def working_space(spark: SparkSession) -> Iterator[None]:
+    """Put the session's scratch paths in a new folder for one `with` block, and remove it afterwards."""
+    folder, outer = OwnedFolder(spark, scratch_root(spark), "tickloom"), spark.conf.get(_WORKING_SPACE, "")
+    spark.conf.set(_WORKING_SPACE, folder.path)
+    try:
+        yield
+    finally:
+        spark.conf.set(_WORKING_SPACE, outer)
+        folder.remove()
 
 
 def materialize(df: DataFrame, label: str) -> DataFrame:
@@ -39,7 +54,7 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
 
 @contextmanager
 def temporary_table(df: DataFrame, label: str) -> Iterator[DataFrame]:
-    """Like `materialize`, for jobs that run again and again: the copy lasts for one `with` block."""
+    """Like `materialize`, but the copy lasts for one `with` block."""
     folder = OwnedFolder(df.sparkSession, scratch_root(df.sparkSession), label)
     try:
         yield _stored(df, f"{folder.path}/rows")
