@@ -14,11 +14,12 @@ from tickloom import cli
 from tickloom.models.autoencoder import AutoencoderSettings
 from tickloom.models.ensembles import BoostedTrees, RandomForest
 from tickloom.models.linear import LinearModel, Term
-from tickloom.models.training import load_model
+from tickloom.models.training import load_model, save_model
 from tickloom.plans import end_to_end, reduce, train
 from tickloom.plans.compare import compare_feature_sets
+from tickloom.plans.explore import explore
 from tickloom.plans.preprocess import preprocess
-from tickloom.queries.market import panel_path, table_path
+from tickloom.queries.market import CANDIDATES, panel_path, table_path
 from tickloom.queries.preparation import stratified_split
 from tickloom.sources.schemas import FEATURES
 
@@ -84,7 +85,7 @@ def test_exported_predictions_cover_the_test_table_and_beat_the_mean(spark, data
 def test_predictions_can_be_held_within_the_train_range(spark, tmp_path):
     write(pd.DataFrame({"row_id": [1, 2, 3], "responder_6": [-1.0, None, 2.0]}), tmp_path / "train_d")
     write(pd.DataFrame({"row_id": [4, 5, 6], "ratio": [-1e12, 0.5, 1e12]}), tmp_path / "test_d")
-    LinearModel([Term("ratio", 1.0, 0.0)]).save(spark, train.model_path(str(tmp_path), "m", "d"))
+    save_model(spark, LinearModel([Term("ratio", 1.0, 0.0)]), train.model_path(str(tmp_path), "m", "d"))
     predicted = train.predict_test(spark, str(tmp_path), str(tmp_path), "m", "d", within_train_range=True)
     assert [row.prediction for row in sorted(predicted.collect())] == [-1.0, 0.5, 2.0]
 
@@ -129,6 +130,14 @@ def test_a_job_names_the_columns_that_its_input_lacks(spark, tiny_market, tmp_pa
         cli.main([job, table_path(tiny_market, "price_bars"), str(tmp_path)])
 
 
+def test_a_merged_panel_is_input_to_the_other_jobs(spark, tiny_market, tmp_path):
+    cli.main(["merge", panel_path(tiny_market), str(tmp_path), "--arrivals", table_path(tiny_market, "panel_arrivals")])
+    merged = f"{tmp_path}/merged_panel"
+    stored, components = reduce.project_features(spark, merged, str(tmp_path))
+    assert stored.count() > 700 and tuple(components.scaler.columns) == CANDIDATES
+    assert explore(spark, merged, f"{tmp_path}/report").first().n_rows == stored.count()
+
+
 def test_the_command_line_runs_batch_and_streaming_jobs(spark, tiny_market, tmp_path):
     cli.main(["explore", panel_path(tiny_market), f"{tmp_path}/report", "--target", "responder_3"])
     assert len(list(tmp_path.glob("report/*/_SUCCESS"))) == 9

@@ -37,7 +37,7 @@ def test_an_upsert_keeps_the_highest_version_and_leaves_other_buckets_alone(spar
     assert not list(tmp_path.glob("table.staging/*"))
 
 
-def test_an_upsert_that_stops_while_publishing_is_finished_on_reopening(spark, tmp_path, monkeypatch):
+def test_an_upsert_that_stops_while_publishing_loses_no_row(spark, tmp_path, monkeypatch):
     table = open_table(spark, tmp_path)
     table.upsert(versions(spark, (1, 1, "a"), (2, 1, "b")))
 
@@ -48,7 +48,13 @@ def test_an_upsert_that_stops_while_publishing_is_finished_on_reopening(spark, t
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(keyed, "replace_partitions", lose_rows_and_stop)
         table.upsert(versions(spark, (2, 2, "new"), (3, 1, "c")))
-    assert_same_rows(open_table(spark, tmp_path).read(), versions(spark, (1, 1, "a"), (2, 2, "new"), (3, 1, "c")))
+    expected = [(1, 1, "a"), (2, 2, "new"), (3, 1, "c")]
+    files_before = set(tmp_path.rglob("*"))
+    assert_same_rows(open_table(spark, tmp_path).read(), versions(spark, *expected))
+    assert set(tmp_path.rglob("*")) == files_before
+
+    open_table(spark, tmp_path).upsert(versions(spark, (FAR, 1, "far")))
+    assert_same_rows(spark.read.parquet(table.path).drop("bucket"), versions(spark, *expected, (FAR, 1, "far")))
 
 
 def test_a_table_whose_write_failed_is_refused_until_rewritten(spark, tmp_path):

@@ -13,7 +13,8 @@ from tests.comparing import assert_same_rows, fit_ridge, hash_fractions, mse, re
 from tickloom.models import training as training_module
 from tickloom.models.ensembles import BoostedTrees, RandomForest
 from tickloom.models.search import Range, bayesian_search, propose
-from tickloom.models.training import TrainingSet, load_model
+from tickloom.models.shards import Shards
+from tickloom.models.training import TrainingSet, load_model, save_model
 from tickloom.models.trees import SplitFinder, route
 from tickloom.queries import learned_features, modelling
 from tickloom.sources.schemas import FEATURES
@@ -74,12 +75,26 @@ def test_ensembles_learn_a_planted_signal_whatever_the_partitioning(spark, plant
         with TrainingSet(to_spark(spark, planted[:3000], partitions), INPUTS) as training:
             fits.append(training.fit(learners))
     for index, (model, twin) in enumerate(zip(*fits)):
-        twin.save(spark, f"{tmp_path}/{index}")
+        save_model(spark, twin, f"{tmp_path}/{index}")
         predicted = model.predict(test).toPandas()
         assert mse(predicted.prediction, predicted.responder_6) < 0.05 * predicted.responder_6.var()
         assert_same_rows(load_model(spark, f"{tmp_path}/{index}").predict(test), predicted)
 
 
+def test_losing_the_cached_shards_between_passes_changes_nothing(spark, planted, monkeypatch):
+    def fit() -> np.ndarray:
+        with TrainingSet(to_spark(spark, planted), INPUTS) as training:
+            return training.fit([BoostedTrees(60, depth=3, subsample=0.5)])[0].leaves
+
+    def reduce_after_loss(shards, work):
+        spark.catalog.clearCache()
+        return reduce(shards, work)
+
+    undisturbed, reduce = fit(), Shards.reduce
+    monkeypatch.setattr(Shards, "reduce", reduce_after_loss)
+    np.testing.assert_allclose(fit(), undisturbed, rtol=1e-12)
+
+
 def test_importances_follow_the_planted_signal(spark, planted):
     with TrainingSet(to_spark(spark, planted), INPUTS) as training:
         shares = training.importances(RandomForest(10, 6))

@@ -8,7 +8,7 @@ from contextlib import contextmanager
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import NumericType, StructType
 
 from tickloom.functions.expressions import constant_array, doubles, finite, quote, quote_all
 
@@ -30,6 +30,10 @@ def aggregate(df: DataFrame, by: Sequence[str], **expressions: str) -> DataFrame
     return df.groupBy(*map(quote, by)).agg(*columns)
 
 
+def numeric_columns(df: DataFrame) -> list[str]:
+    return [field.name for field in df.schema if isinstance(field.dataType, NumericType)]
+
+
 def null_non_finite(df: DataFrame, columns: Collection[str] | None = None) -> DataFrame:
     """Turn floating columns, all or the given ones, into doubles with null as the only missing marker."""
     wanted = df.columns if columns is None else columns

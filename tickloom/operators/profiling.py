@@ -7,7 +7,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from tickloom.functions.expressions import array_of, number, present, quote, sample_std, varies
-from tickloom.functions.frames import aggregate, keep_columns, local_table, slot_name, stack, stack_as_stored
+from tickloom.functions.frames import (
+    aggregate,
+    keep_columns,
+    local_table,
+    numeric_columns,
+    slot_name,
+    stack,
+    stack_as_stored,
+)
 from tickloom.operators.quantiles import exact_quantiles
 from tickloom.session import concurrently
 
@@ -33,13 +41,14 @@ def column_statistics(df: DataFrame, columns: Sequence[str], **aggregates: str)
 
 
 def missing_counts(df: DataFrame) -> DataFrame:
-    """Count nulls, NaNs and infinities in every column of a numeric table."""
+    """Count nulls, NaNs and infinities in every numeric column."""
     counts = {
         "n_null": "count_if(value IS NULL)",
         "n_nan": "count_if(isnan(value))",
         "n_infinite": f"count_if(abs(value) = {number(float('inf'))})",
     }
-    summary = per_column(stack_as_stored(df, df.columns), df.columns, list(counts), n_rows="count(1)", **counts)
+    columns = numeric_columns(df)
+    summary = per_column(stack_as_stored(df, columns), columns, list(counts), n_rows="count(1)", **counts)
     missing = " + ".join(counts)
     return keep_columns(
         summary, ["column_name", *counts], n_missing=missing, missing_share=f"try_divide({missing}, n_rows)"
@@ -52,7 +61,7 @@ def distinct_counts(df: DataFrame) -> DataFrame:
     Integers are compared as integers, since large ones would collide as doubles.
     """
     integers = [name for name, kind in df.dtypes if kind in INTEGER_TYPES]
-    doubles = [name for name in df.columns if name not in integers]
+    doubles = [name for name in numeric_columns(df) if name not in integers]
     whole = df.selectExpr(f"posexplode(CAST({array_of(integers)} AS ARRAY<BIGINT>)) AS (slot, value)")
 
     def different(cells: DataFrame, first_slot: int) -> DataFrame:

@@ -32,7 +32,7 @@ def merge_arrivals(
 
     The copy is made from `source` on the first call. Each row remembers the message it came from, so
     repeated or out-of-order deliveries change nothing, and its `origin`: 'kept', 'updated' or
-    'inserted', relative to `source`.
+    'inserted', relative to `source`. Columns that messages lack, such as the period, are null in their rows.
     """
     feed = read_parquet(spark, arrivals, schema)
     columns = [*spec.identifiers, *spec.values(feed.columns)]
@@ -41,7 +41,7 @@ def merge_arrivals(
     def upsert_accepted() -> None:
         if not table.exists:
             panel = null_non_finite(read_parquet(spark, source, required=columns))
-            table.create(before_any_arrival(keep_columns(panel, columns, origin="'kept'")), panel.count())
+            table.create(before_any_arrival(with_columns(panel, {"origin": "'kept'"})), panel.count())
         with cached(current_rows(keep_columns(feed, [*columns, *ARRIVAL_VERSION]), spec)) as updates:
             known = keep_columns(table.read(table.buckets_of(updates)), [spec.row_id, "origin"])
             origin = "IF(origin IN ('kept', 'updated'), 'updated', 'inserted')"

@@ -21,7 +21,7 @@ TEST_SHARE = 0.1
 def read_split_table(spark: SparkSession, source: str, spec: PanelSpec = PANEL) -> tuple[DataFrame, list[str]]:
     """A table with its `split`, drawn here unless an earlier stage stored one, and its candidate inputs."""
     table = read_parquet(spark, source, required=[spec.row_id, spec.target, spec.weight], spread_by=spec.row_id)
-    candidates = candidate_features([name for name in table.columns if name != SPLIT], spec)
+    candidates = candidate_features(table.columns, spec)
     return table if SPLIT in table.columns else random_split(table, TEST_SHARE, row_id=spec.row_id), candidates
 
 

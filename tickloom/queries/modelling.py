@@ -12,7 +12,7 @@ from tickloom.functions.frames import keep_columns, local_table
 from tickloom.models import validation
 from tickloom.models.ensembles import BOOSTED_DEEP, BOOSTED_SHALLOW, RandomForest
 from tickloom.models.search import BOOSTING_SPACE, bayesian_search
-from tickloom.models.training import Model, TrainingSet, load_model, predict_with_each, predict_with_mean
+from tickloom.models.training import Model, TrainingSet, load_model, predict_with_each, predict_with_mean, save_model
 from tickloom.operators.indicators import Lags
 from tickloom.operators.series import add_series_features, output_names
 from tickloom.operators.splits import label_test_rows, later_dates, random_split, sides
@@ -35,7 +35,7 @@ def _train_and_test(spark: SparkSession, sf_dir: str) -> tuple[TrainingSet, Data
 def _save(spark: SparkSession, models: Mapping[str, Model]) -> str:
     """Save the models under their names in a new folder, and return that folder."""
     folder = scratch_path(spark, "models")
-    concurrently(spark, *(partial(model.save, spark, f"{folder}/{name}") for name, model in models.items()))
+    concurrently(spark, *(partial(save_model, spark, model, f"{folder}/{name}") for name, model in models.items()))
     return folder
 
 

@@ -25,6 +25,10 @@ class _Layout:
     buckets: int
 
 
+def _in_buckets(buckets: Sequence[int]) -> str:
+    return f"({BUCKET} IN ({', '.join(map(str, buckets))}))" if buckets else "false"
+
+
 class KeyedTable:
     """A Parquet table with one row per key, of which an upsert rewrites only the touched folders.
 
@@ -34,7 +38,8 @@ class KeyedTable:
     makes every upsert safe to repeat.
 
     Replacing folders is not atomic, so their new content is first staged beside the table. If a run
-    stops while publishing, the next one to open the table finishes the job. One writer at a time.
+    stops while publishing, reads use the staged rows and the next upsert finishes the job. One writer
+    at a time.
     """
 
     def __init__(self, spark: SparkSession, path: str, key: Sequence[str], version: Sequence[str] = ()):
@@ -42,7 +47,6 @@ class KeyedTable:
         self._staging = f"{self.path}.staging"
         stored = files.read_text(spark, f"{self.path}/_layout.json")
         self._layout = _Layout(**json.loads(stored)) if stored else None
-        self._publish_pending()
 
     @property
     def exists(self) -> bool:
@@ -66,22 +70,27 @@ class KeyedTable:
         if not self.exists:
             raise ValueError(f"{self.path} holds no table yet")
         rows = self._scan(self.path)
-        return rows if buckets is None else rows.where(f"{BUCKET} IN ({', '.join(map(str, buckets)) or 'NULL'})")
+        if staged := self._pending():
+            replaced = [int(name.removeprefix(f"{BUCKET}=")) for name in files.subfolders(self.spark, staged)]
+            rows = rows.where(f"NOT {_in_buckets(replaced)}").unionByName(self._scan(staged))
+        return rows if buckets is None else rows.where(_in_buckets(buckets))
 
     def buckets_of(self, rows: DataFrame) -> list[int]:
         """The buckets that the keys of `rows` fall in."""
         return [row[0] for row in rows.selectExpr(self._bucket(self._layout)).distinct().collect()]
 
     def upsert(self, updates: DataFrame) -> None:
-        """Insert or replace rows. `updates` has unique keys and is read twice."""
+        """Insert or replace rows. `updates` has unique keys and is read twice; columns it lacks become null."""
         if not self.exists:
             self.create(updates)
             return
+        self._publish_pending()
         touched = self.buckets_of(updates)
         if not touched:
             return
         stored = self.read(touched).selectExpr("*", "false AS _update")
-        both = self._clustered(stored.unionByName(updates.selectExpr("*", "true AS _update")), self._layout)
+        incoming = updates.selectExpr("*", "true AS _update")
+        both = self._clustered(stored.unionByName(incoming, allowMissingColumns=True), self._layout)
         merged = last_rows(both, ["_file", *self.key], [*self.version, "_update"]).drop("_file", "_update")
         stage = files.OwnedFolder(self.spark, self._staging, "upsert")
         merged.write.partitionBy(BUCKET).parquet(f"{stage.path}/rows")
@@ -89,10 +98,14 @@ class KeyedTable:
         self._publish_pending()
         stage.remove()
 
-    def _publish_pending(self) -> None:
+    def _pending(self) -> str | None:
+        """The folder of rows that are completely staged but perhaps not completely published."""
         stage = files.read_text(self.spark, f"{self.path}/_pending")
-        if stage:
-            replace_partitions(self._scan(f"{self._staging}/{stage}/rows"), self.path, BUCKET)
+        return f"{self._staging}/{stage}/rows" if stage else None
+
+    def _publish_pending(self) -> None:
+        if staged := self._pending():
+            replace_partitions(self._scan(staged), self.path, BUCKET)
             files.write_text(self.spark, f"{self.path}/_pending")
 
     def _scan(self, path: str) -> DataFrame:

@@ -19,6 +19,8 @@ class PanelSpec:
     weight: str = "weight"
     feature_prefix: str = "feature_"
     responder_prefix: str = "responder_"
+    #: Columns that jobs add to say where a row belongs or came from.
+    bookkeeping: tuple[str, ...] = ("split", "origin", "arrival_id", "received_at", "remark", "bucket")
 
     @property
     def series(self) -> tuple[str, ...]:
