@@ -249,11 +249,12 @@ def screen_engineered_features(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 _ALL_SUFFIXES = [*STANDARD_SUFFIXES, *_SPECTRAL_SUFFIXES, "rank"]
 _ENGINEERED_CANDIDATES = f"""(
+    WITH engineered AS MATERIALIZED (SELECT * FROM {_ENGINEERED_CELLS})
     SELECT * FROM (
         SELECT * FROM {sql.cells(sql.PANEL, [*FEATURES, *OTHER_RESPONDERS])}
         UNION ALL
         SELECT row_id, name || unnest([{sql.each("'_{0}'", _ALL_SUFFIXES)}]), unnest([{", ".join(_ALL_SUFFIXES)}])
-        FROM {_ENGINEERED_CELLS}
+        FROM engineered
         UNION ALL
         SELECT row_id, unnest([{sql.each("'{0}'", product_names(RESPONDERS) + ratio_names(RESPONDERS))}]),
                unnest(products || ratios)
