@@ -19,6 +19,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path as a full URI, which means the same on every machine."""
+    system, location = _resolve(spark, path)
+    return system.makeQualified(location).toUri().toString()
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     system, location = _resolve(spark, path)
     return system.isFile(location)
