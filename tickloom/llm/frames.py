@@ -1,0 +1,93 @@
+"""Files of independent zstandard frames in the public Zstandard Seekable Format.
+
+The file ends with a seek table that has each frame's compressed size, plain size and checksum. Frames that carry
+notes, like the table itself, are skippable, so `zstd -d` yields just the content.
+"""
+
+from __future__ import annotations
+
+import struct
+from typing import BinaryIO
+
+import numpy as np
+import pyarrow as pa
+import xxhash
+import zstandard
+
+from tickloom.llm.batches import offsets_of
+
+# The format's magic numbers, its flag for checksums, and the layouts of a skippable frame's header,
+# a table entry and the table's footer.
+NOTE_MAGIC = 0x184D2A50
+TABLE_MAGIC = 0x184D2A5E
+SEEKABLE_MAGIC = 0x8F92EAB1
+HAS_CHECKSUMS = 0x80
+_HEADER, _ENTRY, _FOOTER = "<II", "<III", "<IBI"
+
+
+class DamagedFile(ValueError):
+    """The bytes read are not the ones written."""
+
+
+def _checksum(content: bytes) -> int:
+    return xxhash.xxh64_intdigest(content) & 0xFFFFFFFF
+
+
+class FrameWriter:
+    """Appends frames to a stream, holding only their table entries in memory."""
+
+    def __init__(self, stream: BinaryIO, level: int):
+        self._stream, self._compressor = stream, zstandard.ZstdCompressor(level=level)
+        self._entries = bytearray()
+
+    def add(self, content: bytes) -> None:
+        self._append(self._compressor.compress(content), content)
+
+    def finish(self, note: bytes) -> None:
+        """Write the file's note, which has a checksum of its own, and then the seek table."""
+        note += struct.pack("<I", _checksum(note))
+        self._append(struct.pack(_HEADER, NOTE_MAGIC, len(note)) + note, b"")
+        frames = len(self._entries) // struct.calcsize(_ENTRY)
+        table = bytes(self._entries) + struct.pack(_FOOTER, frames, HAS_CHECKSUMS, SEEKABLE_MAGIC)
+        self._stream.write(struct.pack(_HEADER, TABLE_MAGIC, len(table)) + table)
+
+    def _append(self, frame: bytes, content: bytes) -> None:
+        self._stream.write(frame)
+        self._entries += struct.pack(_ENTRY, len(frame), len(content), _checksum(content))
+
+
+class FrameReader:
+    """Reads the seek table and the `note` when opened, and after that only the frames that are asked for."""
+
+    def __init__(self, file: pa.NativeFile):
+        self._file, self._decompressor = file, zstandard.ZstdDecompressor()
+        header, entry, footer = map(struct.calcsize, (_HEADER, _ENTRY, _FOOTER))
+        table_end = file.size() - footer
+        if table_end < header:
+            raise DamagedFile("the file is too short for a seek table")
+        frames, flags, magic = struct.unpack(_FOOTER, file.read_at(footer, table_end))
+        table_start = table_end - frames * entry
+        if (flags, magic) != (HAS_CHECKSUMS, SEEKABLE_MAGIC) or not header <= table_start < table_end:
+            raise DamagedFile("the file does not end with a seek table")
+        entries = np.frombuffer(file.read_at(frames * entry, table_start), "<u4").reshape(-1, 3).astype(np.int64)
+        self._offsets, self.sizes, self._checksums = offsets_of(entries[:, 0]), entries[:-1, 1], entries[:, 2]
+        if self._offsets[-1] != table_start - header:
+            raise DamagedFile("the seek table does not match the file's length")
+
+        noted = self._frame(frames - 1)
+        self.note = noted[header:-4]
+        if struct.pack("<I", _checksum(self.note)) != noted[-4:]:
+            raise DamagedFile("the file's note fails its checksum")
+
+    def read(self, number: int) -> bytes:
+        try:
+            content = self._decompressor.decompress(self._frame(number))
+        except zstandard.ZstdError as error:
+            raise DamagedFile(f"frame {number} cannot be decompressed") from error
+        if len(content) != self.sizes[number] or _checksum(content) != self._checksums[number]:
+            raise DamagedFile(f"frame {number} fails its checksum")
+        return content
+
+    def _frame(self, number: int) -> bytes:
+        start, end = self._offsets[number : number + 2].tolist()
+        return self._file.read_at(end - start, start)
