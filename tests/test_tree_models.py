@@ -1,4 +1,4 @@
-"""Trees against exhaustive search, and ensembles by their accuracy on held-out rows."""
+"""Tree ensembles by their arithmetic on all rows, and by their accuracy on held-out rows."""
 
 from __future__ import annotations
 
@@ -7,15 +7,15 @@ from dataclasses import replace
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark import SparkContext
 
 from tests.building import to_spark
 from tests.comparing import assert_same_rows, fit_ridge, hash_fractions, mse, read_panel
-from tickloom.models import training as training_module
+from tickloom.models import mllib
 from tickloom.models.ensembles import BoostedTrees, RandomForest
+from tickloom.models.mllib import MllibModel
 from tickloom.models.search import Range, bayesian_search, propose
-from tickloom.models.shards import Shards
 from tickloom.models.training import TrainingSet, load_model, save_model
-from tickloom.models.trees import SplitFinder, route
 from tickloom.queries import learned_features, modelling
 from tickloom.sources.schemas import FEATURES
 
@@ -31,6 +31,11 @@ def planted() -> pd.DataFrame:
     return frame.assign(noise=frame.noise.mask(random.random(rows) < 0.2, np.inf))
 
 
+@pytest.fixture
+def many_partitions(monkeypatch) -> None:
+    monkeypatch.setattr(mllib, "MAX_PARTITION_CELLS", 1000)
+
+
 def least_squared_error(inputs: np.ndarray, values: np.ndarray, depth: int, min_leaf_rows: int) -> float:
     """The error that greedy splitting leaves when every possible split is tried."""
 
@@ -46,32 +51,45 @@ def least_squared_error(inputs: np.ndarray, values: np.ndarray, depth: int, min_
 
 
 @pytest.mark.parametrize("min_leaf_rows", [1, 30])
-def test_a_tree_finds_the_splits_of_exhaustive_search(min_leaf_rows):
+def test_a_tree_finds_the_splits_of_exhaustive_search_over_all_partitions(spark, many_partitions, min_leaf_rows):
     random = np.random.default_rng(0)
-    inputs = random.integers(0, 8, (900, 5)).astype(np.float32)
-    values, draws = inputs[:, 0] * (inputs[:, 3] > 2) + random.normal(size=900), random.poisson(size=900)
-    splits = SplitFinder(inputs).grow(values, draws.astype(float), 4, min_leaf_rows)
-    inputs, values = np.repeat(inputs, draws, axis=0), pd.Series(np.repeat(values, draws))
-    leaves = values.groupby(route(splits, inputs))
-    assert leaves.size().min() >= min_leaf_rows
-    expected = least_squared_error(inputs, values.to_numpy(), 4, min_leaf_rows)
-    assert np.square(values - leaves.transform("mean")).sum() == pytest.approx(expected)
-
-
-def test_leaf_values_are_means_over_the_rows_of_all_shards(spark, planted, monkeypatch):
-    monkeypatch.setattr(training_module, "MIN_TREE_SHARD_ROWS", 100)
-    rows = to_spark(spark, planted)
+    inputs = random.integers(0, 8, (900, 5)).astype(float)
+    target = inputs[:, 0] * (inputs[:, 3] > 2) + random.normal(size=900)
+    rows = to_spark(spark, pd.DataFrame(inputs, columns=INPUTS).assign(row_id=range(900), responder_6=target))
+    with TrainingSet(rows, INPUTS) as training:
+        [tree] = training.fit([BoostedTrees(rounds=1, depth=4, min_leaf_rows=min_leaf_rows)])
+    predicted = tree.predict(rows).toPandas()
+    assert predicted.groupby("prediction").size().min() >= min_leaf_rows
+    expected = least_squared_error(inputs, target, 4, min_leaf_rows)
+    assert np.square(predicted.responder_6 - predicted.prediction).sum() == pytest.approx(expected)
+
+
+def test_a_single_row_in_any_partition_can_cause_a_split(spark, many_partitions):
+    flags = pd.DataFrame(np.eye(600)[:, :25]).add_prefix("flag_")
+    rows = to_spark(spark, flags.assign(row_id=range(600), responder_6=flags @ np.arange(10.0, 35)))
+    with TrainingSet(rows, list(flags)) as training:
+        [tree] = training.fit([BoostedTrees(rounds=1, depth=25)])
+    predicted = tree.predict(rows).toPandas()
+    np.testing.assert_allclose(predicted.prediction, predicted.responder_6, atol=1e-9)
+
+
+def test_a_late_round_adds_the_rate_times_the_mean_residual_of_the_whole_model(spark, planted, many_partitions):
+    rows = to_spark(spark, planted[:1000].dropna(subset="responder_6"))
     with TrainingSet(rows, INPUTS) as training:
-        [tree] = training.fit([BoostedTrees(rounds=1, rate=1.0, depth=3)])
-    means = tree.predict(rows).toPandas().groupby("prediction").responder_6.mean()
-    assert len(means) > 4
-    np.testing.assert_allclose(means.index, means, rtol=0, atol=1e-5)
+        [model] = training.fit([BoostedTrees(rounds=15, rate=0.1, depth=3)])
+    last_tree = MllibModel(model.fills, [model.members[0].trees[-1].setFeaturesCol(mllib.VECTOR)])
+    predicted = last_tree.predict(model.predict(rows), "leaf").toPandas()
+    step = model.members[0].treeWeights[-1] * predicted.leaf
+    residuals = predicted.responder_6 - (predicted.prediction - step)
+    assert predicted.leaf.nunique() > 4
+    np.testing.assert_allclose(step, 0.1 * residuals.groupby(predicted.leaf).transform("mean"), atol=1e-9)
 
 
-def test_ensembles_learn_a_planted_signal_whatever_the_partitioning(spark, planted, tmp_path):
-    learners, test = [RandomForest(20, 8), BoostedTrees(70, depth=3, subsample=0.7)], to_spark(spark, planted[3000:])
+def test_ensembles_learn_a_planted_signal_whatever_the_cores_and_partitions(spark, planted, tmp_path, monkeypatch):
+    learners, test = [RandomForest(50, 8), BoostedTrees(70, depth=3, subsample=0.7)], to_spark(spark, planted[3000:])
     fits = []
-    for partitions in (1, 5):
+    for partitions, cores in ((1, 2), (5, 16)):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
         with TrainingSet(to_spark(spark, planted[:3000], partitions), INPUTS) as training:
             fits.append(training.fit(learners))
     for index, (model, twin) in enumerate(zip(*fits)):
@@ -81,18 +99,12 @@ def test_ensembles_learn_a_planted_signal_whatever_the_partitioning(spark, plant
         assert_same_rows(load_model(spark, f"{tmp_path}/{index}").predict(test), predicted)
 
 
-def test_losing_the_cached_shards_between_passes_changes_nothing(spark, planted, monkeypatch):
-    def fit() -> np.ndarray:
-        with TrainingSet(to_spark(spark, planted), INPUTS) as training:
-            return training.fit([BoostedTrees(60, depth=3, subsample=0.5)])[0].leaves
-
-    def reduce_after_loss(shards, work):
+def test_losing_the_cached_vectors_changes_nothing(spark, planted):
+    rows, learner = to_spark(spark, planted), BoostedTrees(12, depth=3, subsample=0.5)
+    with TrainingSet(rows, INPUTS) as training:
+        [undisturbed] = training.fit([learner])
         spark.catalog.clearCache()
-        return reduce(shards, work)
-
-    undisturbed, reduce = fit(), Shards.reduce
-    monkeypatch.setattr(Shards, "reduce", reduce_after_loss)
-    np.testing.assert_allclose(fit(), undisturbed, rtol=1e-12)
+        assert_same_rows(training.fit([learner])[0].predict(rows), undisturbed.predict(rows), rtol=1e-12)
 
 
 def test_importances_follow_the_planted_signal(spark, planted):
@@ -104,8 +116,8 @@ def test_importances_follow_the_planted_signal(spark, planted):
 
 
 def test_grid_points_that_share_a_fit_score_as_if_fitted_alone(spark, planted):
-    forest, boosting = RandomForest(4, 3), BoostedTrees(10, depth=2)
-    grid = [forest, RandomForest(9, 6), boosting, replace(boosting, rounds=60)]
+    forest, boosting = RandomForest(25, 3), BoostedTrees(10, depth=2)
+    grid = [forest, RandomForest(9, 6), boosting, replace(boosting, rounds=60), replace(forest, trees=50)]
     with TrainingSet(to_spark(spark, planted), INPUTS, folds=3) as training:
         together, alone = training.cross_validate(grid), training.cross_validate([forest, boosting])
     assert alone == pytest.approx({learner: together[learner] for learner in alone})

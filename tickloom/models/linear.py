@@ -193,5 +193,5 @@ class Lasso(LinearLearner):
             shrink = self.alpha / np.abs(gradient).max(initial=self.alpha)
             primal = mse / 2 + self.alpha * np.abs(slopes).sum()
             if primal - shrink * (unexplained - shrink * mse / 2) <= 1e-7 * primal:
-                break
-        return slopes
+                return slopes
+        raise ArithmeticError(f"lasso with alpha {self.alpha} has not converged after {MAX_SWEEPS} sweeps")

@@ -1,19 +1,31 @@
-"""Any MLlib regressor as a learner."""
+"""MLlib regressors as learners, fitted on vectors that are cached once for all of them."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import math
+from abc import ABC, abstractmethod
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.ml import Estimator, Pipeline, PipelineModel
-from pyspark.ml.feature import SQLTransformer, VectorAssembler
+from pyspark.ml import Estimator, PipelineModel, Transformer
+from pyspark.ml.feature import SQLTransformer, VectorAssembler, VectorSlicer
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tickloom.functions.expressions import filled
-from tickloom.functions.frames import keep_columns
+from tickloom.functions.expressions import filled, quote, total
+from tickloom.functions.frames import aggregate, keep_columns, require_columns
 from tickloom.operators.metrics import PREDICTION
+from tickloom.operators.splits import FOLD
+from tickloom.session import concurrently
+from tickloom.sources.scratch import scratch_root
+from tickloom.sources.tables import read_parameters, write_parameters
+from tickloom.spec import PanelSpec
 
-_VECTOR, _OUTPUT = "_vector", "_output"
+VECTOR, LABEL = "_vector", "_label"
+MIN_PARTITION_CELLS, MAX_PARTITION_CELLS = 1_000_000, 32_000_000
+
+_INPUTS = "position int, column_name string, fill_value double"
 
 
 def vector_stages(fills: Mapping[str, float], output: str) -> PipelineModel:
@@ -25,29 +37,93 @@ def vector_stages(fills: Mapping[str, float], output: str) -> PipelineModel:
     return PipelineModel([fill, VectorAssembler(inputCols=inputs, outputCol=output), tidy])
 
 
+def _with_vector(df: DataFrame, fills: Mapping[str, float]) -> DataFrame:
+    return df.withColumn(VECTOR, array_to_vector(F.expr(f"array({', '.join(filled(*item) for item in fills.items())})")))
+
+
+def training_vectors(rows: DataFrame, n_rows: int, fills: Mapping[str, float], spec: PanelSpec) -> DataFrame:
+    """Each row's vector, label and fold.
+
+    MLlib's random draws follow partitions and row order, so both are set here from the rows alone and never from
+    the cluster. Every partition sends its own split statistics, which is why small tables get few.
+    """
+    context, cells = rows.sparkSession.sparkContext, n_rows * len(fills)
+    if context.getCheckpointDir() is None:
+        # Boosting cuts its growing lineage only if the context has a checkpoint folder.
+        context.setCheckpointDir(scratch_root(rows.sparkSession))
+    partitions = math.ceil(max(math.sqrt(cells / MIN_PARTITION_CELLS), cells / MAX_PARTITION_CELLS))
+    vectors = keep_columns(_with_vector(rows, fills), [spec.row_id, VECTOR, FOLD], **{LABEL: quote(spec.target)})
+    row_id = quote(spec.row_id)
+    return vectors.repartition(partitions, row_id).sortWithinPartitions(row_id).drop(spec.row_id)
+
+
+def restrict(vectors: DataFrame, slots: Sequence[int]) -> DataFrame:
+    """The vectors with only the inputs at `slots`."""
+    slicer = VectorSlicer(inputCol="_all", outputCol=VECTOR, indices=list(slots))
+    return slicer.transform(vectors.withColumnRenamed(VECTOR, "_all")).drop("_all")
+
+
+def _mean_prediction(members: Sequence[Transformer], vectors: DataFrame, keep: Sequence[str], output: str) -> DataFrame:
+    outputs = [f"_member_{index}" for index in range(len(members))]
+    for member, name in zip(members, outputs):
+        vectors = member.transform(vectors, {member.predictionCol: name})
+    return keep_columns(vectors, keep, **{output: f"{total(outputs)} / {len(outputs)}"})
+
+
 @dataclass(frozen=True)
 class MllibModel:
-    """A fitted MLlib pipeline that includes its fill values."""
+    """The mean of fitted MLlib models, with the names of their inputs and the values that fill their gaps."""
 
-    stages: PipelineModel
+    fills: Mapping[str, float]
+    members: Sequence[Transformer]
 
     def predict(self, df: DataFrame, output: str = PREDICTION) -> DataFrame:
-        return keep_columns(self.stages.transform(df), df.columns, **{output: _OUTPUT})
+        vectors = _with_vector(require_columns(df, self.fills, "the table to score"), self.fills)
+        return _mean_prediction(self.members, vectors, [name for name in df.columns if name != output], output)
 
     def save(self, spark: SparkSession, path: str) -> None:
-        self.stages.write().session(spark).overwrite().save(path)
+        inputs = [(position, *item) for position, item in enumerate(self.fills.items())]
+        concurrently(
+            spark,
+            lambda: write_parameters(spark, inputs, _INPUTS, f"{path}/inputs"),
+            lambda: PipelineModel(list(self.members)).write().session(spark).overwrite().save(f"{path}/members"),
+        )
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> MllibModel:
-        return cls(PipelineModel.read().session(spark).load(path))
+        inputs, members = concurrently(
+            spark,
+            lambda: read_parameters(spark, _INPUTS, f"{path}/inputs").to_pydict(),
+            lambda: PipelineModel.read().session(spark).load(f"{path}/members").stages,
+        )
+        return cls(dict(zip(inputs["column_name"], inputs["fill_value"])), members)
+
+
+class VectorLearner(ABC):
+    """A learner that MLlib fits. It names the fits that it needs, so that the points of a grid can share them."""
+
+    @abstractmethod
+    def regressor(self) -> Estimator:
+        """A new MLlib estimator with this learner's settings."""
+
+    def parts(self, grid: Sequence[VectorLearner] = ()) -> list[VectorLearner]:
+        """The learners whose fits make up this one's. With a `grid`, they may be larger ones that contain it."""
+        return [self]
+
+    def fit(self, vectors: DataFrame) -> Transformer:
+        return self.regressor().setFeaturesCol(VECTOR).setLabelCol(LABEL).fit(vectors)
+
+    def mean_squared_error(self, members: Sequence[Transformer], vectors: DataFrame) -> float:
+        """This learner's error on some vectors, given the fits of its parts."""
+        scored = _mean_prediction(members, vectors, [LABEL], PREDICTION)
+        return aggregate(scored, [], error=f"avg(pow({LABEL} - {PREDICTION}, 2))").first().error
 
 
 @dataclass(frozen=True)
-class MllibLearner:
-    """Wraps a `pyspark.ml` regressor, so that it can be fitted and tuned beside the built-in learners."""
+class MllibLearner(VectorLearner):
+    """Wraps any `pyspark.ml` regressor, so that it can be fitted and tuned beside the built-in learners."""
 
     estimator: Estimator
 
-    def fit(self, rows: DataFrame, fills: Mapping[str, float], target: str) -> MllibModel:
-        regressor = self.estimator.copy().setFeaturesCol(_VECTOR).setLabelCol(target).setPredictionCol(_OUTPUT)
-        return MllibModel(Pipeline(stages=[*vector_stages(fills, _VECTOR).stages, regressor]).fit(rows))
+    def regressor(self) -> Estimator:
+        return self.estimator.copy()

@@ -34,10 +34,11 @@ def walk_forward(
 ) -> DataFrame:
     """Test on each period after training on all earlier ones, with and without sample weights.
 
-    Only rows with a period, a target and a positive weight take part. Gaps take the unweighted train mean.
+    All rows with a target and a positive weight take part, and need a period. Gaps take the unweighted train mean.
     """
-    complete = " AND ".join(map(has_value, (spec.period, spec.target, spec.weight)))
-    rows = df.where(f"{complete} AND {quote(spec.weight)} > 0")
+    rows = df.where(f"{has_value(spec.target)} AND {has_value(spec.weight)} AND {quote(spec.weight)} > 0")
+    if not rows.where(f"{quote(spec.period)} IS NULL").isEmpty():
+        raise ValueError(f"some rows have no {spec.period}")
     per_period = partial(grouped_moments, rows, [*inputs, spec.target], quote(spec.period))
     plain, weighted = concurrently(df.sparkSession, per_period, partial(per_period, quote(spec.weight)))
     results = []
