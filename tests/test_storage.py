@@ -5,17 +5,18 @@ from __future__ import annotations
 from types import SimpleNamespace
 
 import pandas as pd
+import pyarrow.parquet as pq
 import pytest
 
 from tests.building import awkward_panel, write
 from tests.comparing import assert_same_rows
 from tickloom.functions.frames import local_table
 from tickloom.plans.combine import combine_partitions
-from tickloom.sources import files, keyed, tables
-from tickloom.sources.keyed import IDS_PER_BUCKET, KeyedTable
+from tickloom.sources import files, ranges, tables
+from tickloom.sources.keyed import KeyedTable
 from tickloom.sources.scratch import materialize, scratch_root, working_space
 
-FAR = 3 * IDS_PER_BUCKET
+FAR = 1 << 40
 
 
 def versions(spark, *rows):
@@ -26,35 +27,81 @@ def open_table(spark, folder) -> KeyedTable:
     return KeyedTable(spark, f"{folder}/table", ["id"], ["version"])
 
 
-def test_an_upsert_keeps_the_highest_version_and_leaves_other_buckets_alone(spark, tmp_path):
+def rows_by_file(folder) -> dict:
+    return {file: pq.read_metadata(file).num_rows for file in folder.rglob("*.parquet")}
+
+
+def test_an_upsert_keeps_the_highest_version_and_leaves_stored_files_alone(spark, tmp_path):
     open_table(spark, tmp_path).upsert(versions(spark, (1, None, "a"), (2, 5, "b"), (3, 5, "c"), (FAR, 1, "far")))
-    far_files = set(tmp_path.glob("table/bucket=3/*.parquet"))
+    first_files = rows_by_file(tmp_path).keys()
     for _ in range(2):
         open_table(spark, tmp_path).upsert(versions(spark, (1, 0, "new"), (2, 4, "old"), (3, 5, "tie"), (-1, 1, "in")))
     expected = versions(spark, (-1, 1, "in"), (1, 0, "new"), (2, 5, "b"), (3, 5, "tie"), (FAR, 1, "far"))
-    assert_same_rows(open_table(spark, tmp_path).read(), expected)
-    assert far_files and far_files == set(tmp_path.glob("table/bucket=3/*.parquet"))
-    assert not list(tmp_path.glob("table.staging/*"))
+    assert_same_rows(tables.read_parquet(spark, f"{tmp_path}/table"), expected)
+    assert first_files and first_files < rows_by_file(tmp_path).keys()
 
 
-def test_an_upsert_that_stops_while_publishing_loses_no_row(spark, tmp_path, monkeypatch):
+def test_scattered_corrections_write_no_more_rows_than_they_have(spark, tmp_path):
     table = open_table(spark, tmp_path)
-    table.upsert(versions(spark, (1, 1, "a"), (2, 1, "b")))
+    table.create(spark.range(200_000).selectExpr("id * 50000 AS id", "0 AS version", "md5(string(id)) AS note"))
+    first, written = rows_by_file(tmp_path), {}
+    for batch in range(1, 9):
+        table.upsert(versions(spark, *(((2000 * row + batch % 4) * 50_000, batch, "corrected") for row in range(100))))
+        written |= {file: rows for file, rows in rows_by_file(tmp_path).items() if file not in first}
+        assert sum(written.values()) <= (100 if batch < 4 else 250) * batch
+    assert dict(table.read().groupBy("version").count().collect()) == {0: 199_600, 5: 100, 6: 100, 7: 100, 8: 100}
+    assert len(list(tmp_path.glob("table/segments/*"))) - len(table.unused_folders()) <= 4
+    assert not all(file.exists() for file in written) and all(file.exists() for file in first)
+
+
+def test_a_table_that_starts_empty_survives_merging_all_its_segments(spark, tmp_path):
+    open_table(spark, tmp_path).upsert(versions(spark))
+    for batch in range(5):
+        open_table(spark, tmp_path).upsert(versions(spark, (0, batch, "hot"), (batch + 1, 0, "new")))
+    expected = versions(spark, (0, 4, "hot"), *((key, 0, "new") for key in range(1, 6)))
+    assert_same_rows(open_table(spark, tmp_path).read(), expected)
+
+
+def test_an_upsert_that_stops_changes_nothing_and_can_be_repeated(spark, tmp_path, monkeypatch):
+    before, updates = versions(spark, (1, 1, "a"), (2, 1, "b")), versions(spark, (2, 2, "new"), (3, 1, "c"))
+    open_table(spark, tmp_path).upsert(before)
+    files_before = rows_by_file(tmp_path)
+    with pytest.raises(Exception, match="stopped"):
+        failing = spark.range(1, numPartitions=1).selectExpr("id", "0 AS version", "string(raise_error('stopped')) AS note")
+        open_table(spark, tmp_path).upsert(failing)
+    assert rows_by_file(tmp_path) == files_before and not open_table(spark, tmp_path).unused_folders()
 
-    def lose_rows_and_stop(rows, path, column):
-        tables.replace_partitions(rows.where("id = 3"), path, column)
+    def write_half_then_stop(spark, path, content):
+        write_text(spark, path, content[:9])
         raise InterruptedError
 
+    write_text = files.write_text
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(keyed, "replace_partitions", lose_rows_and_stop)
-        table.upsert(versions(spark, (2, 2, "new"), (3, 1, "c")))
-    expected = [(1, 1, "a"), (2, 2, "new"), (3, 1, "c")]
-    files_before = set(tmp_path.rglob("*"))
-    assert_same_rows(open_table(spark, tmp_path).read(), versions(spark, *expected))
-    assert set(tmp_path.rglob("*")) == files_before
-
-    open_table(spark, tmp_path).upsert(versions(spark, (FAR, 1, "far")))
-    assert_same_rows(spark.read.parquet(table.path).drop("bucket"), versions(spark, *expected, (FAR, 1, "far")))
+        patch.setattr(files, "write_text", write_half_then_stop)
+        open_table(spark, tmp_path).upsert(updates)
+    assert_same_rows(open_table(spark, tmp_path).read(), before)
+    assert rows_by_file(tmp_path) == files_before and not open_table(spark, tmp_path).unused_folders()
+
+    open_table(spark, tmp_path).upsert(updates)
+    assert_same_rows(open_table(spark, tmp_path).read(), versions(spark, (1, 1, "a"), (2, 2, "new"), (3, 1, "c")))
+
+
+def test_a_second_writer_is_refused(spark, tmp_path):
+    first, second = open_table(spark, tmp_path), open_table(spark, tmp_path)
+    first.upsert(versions(spark, (1, 1, "a")))
+    with pytest.raises(FileExistsError):
+        second.upsert(versions(spark, (2, 1, "b")))
+
+
+@pytest.mark.parametrize("max_cells", [5, 1000])
+def test_id_ranges_cover_their_ids_and_reach_the_scan(spark, tmp_path, monkeypatch, capsys, max_cells):
+    monkeypatch.setattr(ranges, "MAX_CELLS", max_cells)
+    ids = [-(2**63), -1, 2**63 - 1, *(step**3 << 16 for step in range(300))]
+    condition = ranges.id_ranges(local_table(spark, [(key,) for key in [None, *ids]], "id bigint"), "id")
+    stored = tables.write_parquet(local_table(spark, [(key,) for key in [*ids, 2**62]], "id bigint"), f"{tmp_path}/ids")
+    assert sorted(row.id for row in stored.where(condition).collect()) == sorted(ids)
+    stored.where(condition).explain()
+    assert "PushedFilters: [Or(" in capsys.readouterr().out
 
 
 def test_a_table_whose_write_failed_is_refused_until_rewritten(spark, tmp_path):

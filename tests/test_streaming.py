@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.building import write_market
+from tests.building import START, awkward_panel, write, write_market
 from tests.comparing import assert_same_rows, run_sql
 from tickloom.functions.frames import keep_columns
 from tickloom.plans.merge import merge_arrivals, quarantine_table
@@ -117,7 +118,20 @@ def test_merging_in_parts_and_again(spark, folder, tmp_path, deliveries):
 
 def test_refreshing_in_parts_and_again_without_rewriting(spark, folder, tmp_path, deliveries):
     for arrivals in deliveries:
-        files_before = set(tmp_path.glob("output/series_features/*/*.parquet"))
+        files_before = set(tmp_path.glob("output/series_features/**/*.parquet"))
         refreshed = refresh_features(spark, panel_path(folder), arrivals, f"{tmp_path}/output")
-    assert files_before == set(tmp_path.glob("output/series_features/*/*.parquet"))
+    assert files_before and files_before == set(tmp_path.glob("output/series_features/**/*.parquet"))
     assert_same_rows(refreshed, run_sql(feed.REFRESH_SERIES_FEATURES_SQL, folder))
+
+
+def test_a_refresh_remembers_old_peaks_and_long_pauses_but_writes_only_revised_rows(spark, tmp_path):
+    # Symbol 1 peaks long before its change, and symbol 2 resumes after a pause.
+    rows = awkward_panel(300).assign(row_id=np.arange(300), symbol_id=np.repeat([1, 2], [250, 50]))
+    rows["date_id"] = np.concatenate([np.arange(250), np.arange(48), [900, 901]]).astype("int32")
+    rows.loc[3, "responder_6"] = 4.5
+    arrivals = rows.loc[[247, 299]].drop(columns="partition_id").assign(responder_6=-1.5, remark="")
+    source = write(rows[:-1], tmp_path / "market_panel.parquet")
+    messages = write(arrivals.assign(arrival_id=[1, 2], received_at=START), tmp_path / "panel_arrivals.parquet")
+    refreshed = refresh_features(spark, source, messages, f"{tmp_path}/output")
+    assert_same_rows(refreshed, run_sql(feed.REFRESH_SERIES_FEATURES_SQL, str(tmp_path)))
+    assert sum(pq.read_metadata(file).num_rows for file in tmp_path.glob("output/**/*.parquet")) == 299 + 4

@@ -115,10 +115,14 @@ def plan_blocks(
 
 
 def with_positions(
-    df: DataFrame, series: Sequence[str], order: Sequence[str], total_rows: int | None = None
+    df: DataFrame,
+    series: Sequence[str],
+    order: Sequence[str],
+    total_rows: int | None = None,
+    blocks: Blocks | None = None,
 ) -> DataFrame:
     """Add each row's zero-based `position` in its series, and the series' length as `series_rows`."""
-    blocks = plan_blocks(df, series, order, total_rows=total_rows)
+    blocks = blocks or plan_blocks(df, series, order, total_rows=total_rows)
     rows = blocks.assign(df)
     window = f"{partition_by(blocks.partition)} ORDER BY {quote_all(order)}"
     in_block = f"row_number() OVER ({window}) - 1L"

@@ -167,6 +167,24 @@ class BollingerBands(WindowFeature):
         }
 
 
+@dataclass(frozen=True)
+class RunningPeak(WindowFeature):
+    """`<column>_peak`: the highest value of the series up to and including the current row."""
+
+    columns: Sequence[str]
+
+    @property
+    def lookback(self) -> int:
+        return 1
+
+    @property
+    def peaks(self) -> Sequence[str]:
+        return self.columns
+
+    def outputs(self, window: SeriesWindow) -> dict[str, str]:
+        return {f"{name}_peak": window.aggregate(f"max({quote(name)})", None) for name in self.columns}
+
+
 @dataclass(frozen=True)
 class Drawdown(WindowFeature):
     """`<column>_drawdown`: the previous value's distance from the peak before now, over that peak."""

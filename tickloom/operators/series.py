@@ -13,7 +13,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 
-from tickloom.functions.expressions import has_value, quote, quote_all
+from tickloom.functions.expressions import has_value, partition_by, quote, quote_all
 from tickloom.functions.frames import aggregate, keep_columns, last_rows, null_non_finite, with_columns
 from tickloom.operators.blocks import BLOCK, Blocks, plan_blocks
 from tickloom.operators.exponential import Ema, ExponentialFeature, Macd
@@ -53,6 +53,11 @@ def output_names(features: Sequence[SeriesFeature]) -> list[str]:
     return names
 
 
+def lookback(features: Sequence[SeriesFeature]) -> int:
+    """How many earlier rows the features' windows reach."""
+    return max((feature.lookback for feature in features if isinstance(feature, WindowFeature)), default=0)
+
+
 def add_series_features(
     df: DataFrame,
     features: Sequence[SeriesFeature],
@@ -61,7 +66,8 @@ def add_series_features(
     *,
     keep_state: bool = False,
     history: DataFrame | None = None,
-    source: DataFrame | None = None,
+    blocks: Blocks | None = None,
+    extras: DataFrame | None = None,
 ) -> DataFrame:
     """Add the features' columns to every row. `order` must be unique within a series.
 
@@ -69,23 +75,23 @@ def add_series_features(
     which exponential averages can be continued. Rows stored with it can later be passed as `history`:
     the rows of `df` must then come after them, and only those are computed.
 
-    Cuts and borrowed rows take a few extra narrow scans. If `df` is costly to compute, name a cheaper
-    `source` for them that has the same rows and the features' input columns.
+    `blocks` may be planned beforehand, with at least the features' `lookback`. `extras` has the `series` and
+    `order` columns of every row, and further columns, which join their rows within the same shuffle.
     """
     windowed = [feature for feature in features if isinstance(feature, WindowFeature)]
     channels = channels_of([feature for feature in features if isinstance(feature, ExponentialFeature)])
     inputs = {name for feature in features for name in feature.columns}
     df = null_non_finite(df, inputs)
-    source = df if source is None else null_non_finite(source, inputs)
-    blocks = plan_blocks(source, series, order, min_rows=max((feature.lookback for feature in windowed), default=0))
-    continued = blocks.assign(source).where(blocks.has_successor()) if blocks.n_cuts else None
+    blocks = blocks or plan_blocks(df, series, order, min_rows=lookback(features))
+    continued = blocks.assign(df).where(blocks.has_successor()) if blocks.n_cuts else None
     # Earlier rows sort before the first cut of their series, and act as the block before its first.
     past = None if history is None else with_columns(blocks.assign(history), {BLOCK: f"{BLOCK} - 1"})
 
     borrowed = _window_context(continued, past, blocks, windowed) if windowed else {}
     if channels:
         borrowed |= _exponential_context(continued, past, blocks, channels)
-    rows, window = _arrange(blocks.assign(df), borrowed, blocks)
+    rows, window = _arrange(df, borrowed, blocks, extras)
+    kept = list(dict.fromkeys([*df.columns, *(() if extras is None else extras.columns)]))
 
     outputs = {name: sql for feature in windowed for name, sql in feature.outputs(window).items()}
     if channels:
@@ -97,8 +103,8 @@ def add_series_features(
     state = [STATE] if keep_state and channels else []
     if channels:
         ordered = rows.sortWithinPartitions(*map(quote, [*window.partition, *window.order]))
-        rows = run_recurrences(keep_columns(ordered, [*df.columns, *outputs]), channels, *state)
-    return keep_columns(rows, [*df.columns, *output_names(features), *state])
+        rows = run_recurrences(keep_columns(ordered, [*kept, *outputs]), channels, *state)
+    return keep_columns(rows, [*kept, *output_names(features), *state])
 
 
 def forward_fill(
@@ -111,7 +117,8 @@ def forward_fill(
 ) -> DataFrame:
     """Fill each gap with the latest earlier value of its column and series. Leading gaps stay.
 
-    The other arguments are those of `add_series_features`.
+    With no `series` columns the whole table is one series. Cuts and borrowed rows take a few extra scans. If
+    `df` is costly to compute, name a cheaper `source` for them that has the same rows and the filled columns.
     """
     if not columns:
         return df
@@ -124,7 +131,7 @@ def forward_fill(
         latest = {name: f"max_by({quote(name)}, _when) FILTER (WHERE {has_value(name)})" for name in columns}
         so_far = {name: f"last({quote(name)}, true) {blocks.over_series(running=True)}" for name in columns}
         borrowed[_SUMMARY_ROW] = _hand_on(with_columns(aggregate(earlier, blocks.keys, **latest), so_far))
-    rows, window = _arrange(blocks.assign(null_non_finite(df, columns)), borrowed, blocks)
+    rows, window = _arrange(null_non_finite(df, columns), borrowed, blocks)
     outputs = {name: window.aggregate(f"last({quote(name)}, true)", None) for name in columns}
     return keep_columns(_evaluate(rows, window, outputs), df.columns)
 
@@ -142,8 +149,7 @@ def _window_context(
         return {}
     needed = dict.fromkeys([*blocks.keys, *blocks.order, *(name for feature in features for name in feature.columns)])
     earlier = reduce(DataFrame.unionByName, (keep_columns(source, needed) for source in sources))
-    lookback = max(feature.lookback for feature in features)
-    borrowed = {_RECENT_ROW: _hand_on(last_rows(earlier, blocks.keys, blocks.order, lookback))}
+    borrowed = {_RECENT_ROW: _hand_on(last_rows(earlier, blocks.keys, blocks.order, lookback(features)))}
     peaks = {name: f"max({quote(name)})" for feature in features for name in feature.peaks}
     if peaks:
         so_far = blocks.over_series(running=True)
@@ -152,7 +158,7 @@ def _window_context(
             {name: f"{sql} {so_far}" for name, sql in (peaks | {"_rows": "sum(_rows)"}).items()},
         )
         # A past this short is copied whole, and a summary row would lie within reach of the windows.
-        borrowed[_SUMMARY_ROW] = _hand_on(summaries.where(f"_rows > {lookback}").drop("_rows"))
+        borrowed[_SUMMARY_ROW] = _hand_on(summaries.where(f"_rows > {lookback(features)}").drop("_rows"))
     return borrowed
 
 
@@ -170,13 +176,26 @@ def _exponential_context(
     return {_CARRY_ROW: reduce(DataFrame.unionByName, carries)} if carries else {}
 
 
-def _arrange(own: DataFrame, borrowed: Mapping[int, DataFrame], blocks: Blocks) -> tuple[DataFrame, SeriesWindow]:
-    """All rows with their roles, and the window that puts a block's borrowed rows before its own."""
-    rows = own.selectExpr("*", f"{_OWN_ROW} AS {_ROLE}")
-    for role, extra in borrowed.items():
-        rows = rows.unionByName(extra.selectExpr("*", f"{role} AS {_ROLE}"), allowMissingColumns=True)
-    order = [_ROLE, *blocks.order] if borrowed else blocks.order
-    return blocks.distribute(rows), SeriesWindow(blocks.partition, order, observed=f"{_ROLE} >= {_RECENT_ROW}")
+def _arrange(
+    own: DataFrame, borrowed: Mapping[int, DataFrame], blocks: Blocks, extras: DataFrame | None = None
+) -> tuple[DataFrame, SeriesWindow]:
+    """All rows with their roles, and the window that puts a block's borrowed rows before its own.
+
+    A row's extras travel as a row of their own, which sorts right behind it.
+    """
+    if extras is not None:
+        place = [*blocks.series, *blocks.order]
+        packed = keep_columns(extras, place, _extras=f"struct({quote_all(extras.drop(*place).columns)})")
+        own = own.unionByName(packed, allowMissingColumns=True)
+    rows = blocks.assign(own).selectExpr("*", f"{_OWN_ROW} AS {_ROLE}")
+    for role, context in borrowed.items():
+        rows = rows.unionByName(context.selectExpr("*", f"{role} AS {_ROLE}"), allowMissingColumns=True)
+    rows, order = blocks.distribute(rows), [_ROLE, *blocks.order] if borrowed else blocks.order
+    if extras is not None:
+        behind = f"OVER ({partition_by(blocks.partition)} ORDER BY {quote_all(order)}, _extras IS NOT NULL)"
+        paired = rows.selectExpr("*", f"lead(_extras) {behind} AS _own_extras").where("_extras IS NULL")
+        rows = paired.selectExpr("*", "_own_extras.*").drop("_extras", "_own_extras")
+    return rows, SeriesWindow(blocks.partition, order, observed=f"{_ROLE} >= {_RECENT_ROW}")
 
 
 def _evaluate(rows: DataFrame, window: SeriesWindow, outputs: Mapping[str, str]) -> DataFrame:

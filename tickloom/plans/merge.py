@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickloom.functions.frames import cached, keep_columns, null_non_finite, with_columns
+from tickloom.functions.expressions import quote
+from tickloom.functions.frames import keep_columns, null_non_finite, with_columns
 from tickloom.operators.arrivals import ARRIVAL_ID, ARRIVAL_VERSION, before_any_arrival, current_rows, rejected
 from tickloom.session import concurrently
-from tickloom.sources.keyed import KeyedTable
+from tickloom.sources.keyed import STORED, KeyedTable
 from tickloom.sources.schemas import PANEL_ARRIVALS
 from tickloom.sources.tables import read_parquet
 from tickloom.spec import PANEL, PanelSpec
@@ -32,7 +33,8 @@ def merge_arrivals(
 
     The copy is made from `source` on the first call. Each row remembers the message it came from, so
     repeated or out-of-order deliveries change nothing, and its `origin`: 'kept', 'updated' or
-    'inserted', relative to `source`. Columns that messages lack, such as the period, are null in their rows.
+    'inserted', relative to `source`. Messages have no period: a row keeps its own while its date stays,
+    and otherwise gets that of its date.
     """
     feed = read_parquet(spark, arrivals, schema)
     columns = [*spec.identifiers, *spec.values(feed.columns)]
@@ -41,11 +43,15 @@ def merge_arrivals(
     def upsert_accepted() -> None:
         if not table.exists:
             panel = null_non_finite(read_parquet(spark, source, required=columns))
-            table.create(before_any_arrival(with_columns(panel, {"origin": "'kept'"})), panel.count())
-        with cached(current_rows(keep_columns(feed, [*columns, *ARRIVAL_VERSION]), spec)) as updates:
-            known = keep_columns(table.read(table.buckets_of(updates)), [spec.row_id, "origin"])
-            origin = "IF(origin IN ('kept', 'updated'), 'updated', 'inserted')"
-            table.upsert(with_columns(updates.join(known, spec.row_id, "left"), {"origin": origin}))
+            table.create(before_any_arrival(with_columns(panel, {"origin": "'kept'"})))
+        derived = {"origin": f"IF({STORED}.origin IN ('kept', 'updated'), 'updated', 'inserted')"}
+        if period_type := dict(table.read().dtypes).get(spec.period):
+            date = quote(spec.date)
+            of_date = f"CAST(floor({date} / {spec.dates_per_period}) AS {period_type})"
+            derived[spec.period] = f"IF({STORED}.{date} = {date}, {STORED}.{quote(spec.period)}, {of_date})"
+        updates = current_rows(keep_columns(feed, [*columns, *ARRIVAL_VERSION]), spec)
+        news = table.look_up(updates, [*derived, spec.date, *ARRIVAL_VERSION]).where(table.supersedes())
+        table.append(with_columns(news, derived))
 
     concurrently(spark, upsert_accepted, lambda: quarantine_table(spark, output).upsert(rejected(feed, spec)))
     return table.read()

@@ -2,32 +2,46 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from contextlib import ExitStack
+
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
-from tickloom.functions.expressions import quote, quote_all
-from tickloom.functions.frames import aggregate, cached, keep_columns
+from tickloom.functions.expressions import quote, quote_all, text
+from tickloom.functions.frames import aggregate, collect_bounded, keep_columns, last_rows, with_columns
 from tickloom.operators.arrivals import ARRIVAL_VERSION, before_any_arrival, current_rows
-from tickloom.operators.joins import attach
-from tickloom.operators.series import STATE, add_series_features, output_names, standard_features
-from tickloom.sources.keyed import KeyedTable
+from tickloom.operators.indicators import RunningPeak
+from tickloom.operators.joins import attach, join_on
+from tickloom.operators.series import STATE, add_series_features, lookback, output_names, standard_features
+from tickloom.sources.keyed import STORED, KeyedTable
 from tickloom.sources.schemas import PANEL_ARRIVALS
 from tickloom.sources.scratch import temporary_table
 from tickloom.sources.tables import read_parquet
 from tickloom.spec import PANEL, PanelSpec
 
+RECENT_DATES = 30
+MAX_LISTED_SERIES = 10_000
+
+_KNOWN = "_known"
+
 
 class FeatureTable:
-    """A stored table of the target's standard features, one row per row id.
+    """A stored table of the target's standard features, one row per row id, sorted by series and time.
 
-    A change revises its series from that point on. Each row also stores the state of its exponential
-    averages, so the rows before a change are only scanned, never shuffled or recomputed.
+    A change revises its series from that point on. Each row also stores its running peak and the state of its
+    exponential averages, so a few rows before the change stand for all history, and no older ones are read.
     """
 
     def __init__(self, spark: SparkSession, folder: str, spec: PanelSpec = PANEL):
         self._spec = spec
-        self._features = standard_features([spec.target])
+        self._shown = standard_features([spec.target])
+        self._features = [*self._shown, RunningPeak([spec.target])]
+        self._peak = output_names(self._features)[-1]
         self._inputs = [*spec.identifiers, spec.target, *ARRIVAL_VERSION]
-        self._table = KeyedTable(spark, f"{folder}/series_features", [spec.row_id], ARRIVAL_VERSION)
+        self._table = KeyedTable(
+            spark, f"{folder}/series_features", [spec.row_id], ARRIVAL_VERSION, layout=[*spec.series, *spec.order]
+        )
 
     @property
     def exists(self) -> bool:
@@ -35,11 +49,11 @@ class FeatureTable:
 
     def read(self) -> DataFrame:
         """The identifiers and features of every row."""
-        return keep_columns(self._table.read(), [*self._spec.identifiers, *output_names(self._features)])
+        return keep_columns(self._table.read(), [*self._spec.identifiers, *output_names(self._shown)])
 
     def create(self, panel: DataFrame) -> None:
         """Store the features of the panel that the feed continues."""
-        self._table.create(self._compute(before_any_arrival(panel)), panel.count())
+        self._table.create(self._compute(keep_columns(before_any_arrival(panel), self._inputs)))
 
     def apply(self, arrivals: DataFrame) -> None:
         """Take in messages of the feed. Those already applied, or superseded, change nothing."""
@@ -48,35 +62,76 @@ class FeatureTable:
         if not self.exists:
             table.create(self._compute(updates))
             return
-        with temporary_table(self._changes(updates), "changes") as changes:
-            stored = attach(table.read(), self._earliest_changes(changes), spec.series, spec.row_id, "inner")
-            is_revised = f"struct({quote_all(spec.order)}) >= _earliest"
-            unchanged = keep_columns(stored.where(is_revised), self._inputs).join(changes, spec.row_id, "left_anti")
-            with (
-                temporary_table(unchanged.unionByName(keep_columns(changes, self._inputs)), "revised") as revised,
-                cached(self._compute(revised, history=stored.where(f"NOT ({is_revised})"))) as recomputed,
-            ):
-                table.upsert(recomputed)
+        with ExitStack() as working:
 
-    def _compute(self, rows: DataFrame, history: DataFrame | None = None) -> DataFrame:
-        past = None if history is None else keep_columns(history, [*self._inputs, STATE])
-        inputs, spec = keep_columns(rows, self._inputs), self._spec
-        return add_series_features(inputs, self._features, spec.series, spec.order, keep_state=True, history=past)
+            def store(rows: DataFrame) -> DataFrame:
+                return working.enter_context(temporary_table(rows, "refresh"))
 
-    def _changes(self, updates: DataFrame) -> DataFrame:
-        """The updates that are news, each with the place `_was` that its row had before, if any."""
-        spec, version = self._spec, f"struct({quote_all(ARRIVAL_VERSION)})"
-        stored = self._table.read(self._table.buckets_of(updates))
-        known = keep_columns(stored, [spec.row_id], _was=f"struct({quote_all(spec.identifiers)})", _version=version)
-        return updates.join(known, spec.row_id, "left").where(f"_was IS NULL OR {version} > _version").drop("_version")
+            changes = store(table.look_up(updates, [*spec.identifiers, *ARRIVAL_VERSION]).where(table.supersedes()))
+            if changes.isEmpty():
+                return
+            history, later = self._around(self._earliest_changes(changes), store)
+            carried = keep_columns(later.join(changes, spec.row_id, "left_anti"), self._inputs, **{_KNOWN: "true"})
+            changed = keep_columns(changes, self._inputs, **{_KNOWN: f"{STORED} IS NOT NULL"})
+            table.append(self._compute(store(carried.unionByName(changed)), store(history)), replaces=_KNOWN)
+
+    def _compute(self, rows: DataFrame, history: DataFrame | None = None) -> DataFrame:
+        spec = self._spec
+        return add_series_features(rows, self._features, spec.series, spec.order, keep_state=True, history=history)
 
     def _earliest_changes(self, changes: DataFrame) -> DataFrame:
         """Per series, the `_earliest` place at which a row was added, changed or moved away."""
         spec = self._spec
-        places = changes.selectExpr(f"inline(array(struct({quote_all(spec.identifiers)}), _was))")
+        former = ", ".join(f"{STORED}.{quote(name)}" for name in spec.identifiers)
+        places = changes.selectExpr(f"inline(array(struct({quote_all(spec.identifiers)}), struct({former})))")
         taken = places.where(f"{quote(spec.row_id)} IS NOT NULL")
         return aggregate(taken, spec.series, _earliest=f"min(struct({quote_all(spec.order)}))")
 
+    def _around(self, earliest: DataFrame, store: Callable[[DataFrame], DataFrame]) -> tuple[DataFrame, DataFrame]:
+        """The few stored rows that stand for each series before its earliest change, and all rows from there on.
+
+        They are sought in the `RECENT_DATES` before the change, and further back only where those hold too few.
+        """
+        spec, reach = self._spec, lookback(self._features)
+        date, is_before = quote(spec.date), f"struct({quote_all(spec.order)}) < _earliest"
+        marks = with_columns(earliest, {"_since": f"bigint(_earliest.{date}) - {RECENT_DATES}"})
+        recent = store(self._read_since(marks))
+
+        served = aggregate(recent.where(is_before), spec.series, _rows="count(1)").where(f"_rows > {reach}")
+        sparse = join_on(marks, served, spec.series, "left_anti")
+        unlimited = with_columns(sparse, {"_until": "_since", "_since": "bigint(NULL)"})
+        older = self._read_since(unlimited).where(f"{date} < _until").drop("_until")
+        history = last_rows(recent.where(is_before).unionByName(older), spec.series, spec.order, reach + 1)
+
+        # The one row beyond the windows' reach counts only for the peak, so it brings that of all rows up to it.
+        newest_first = ", ".join(f"{quote(name)} DESC" for name in spec.order)
+        age = f"row_number() OVER (PARTITION BY {quote_all(spec.series)} ORDER BY {newest_first})"
+        target = f"IF({age} > {reach}, {quote(self._peak)}, {quote(spec.target)})"
+        context = keep_columns(history, [*spec.identifiers, STATE], **{spec.target: target})
+        return context, recent.where(f"NOT ({is_before})")
+
+    def _read_since(self, marks: DataFrame) -> DataFrame:
+        """The stored rows of the marked series with their marks, from the date `_since` on unless that is null."""
+        spec = self._spec
+        rows = keep_columns(self._table.read().where(self._scan_filter(marks)), [*self._inputs, self._peak, STATE])
+        marked = attach(rows, marks, spec.series, spec.row_id, "inner")
+        return marked.where(f"_since IS NULL OR {quote(spec.date)} >= _since")
+
+    def _scan_filter(self, marks: DataFrame) -> str:
+        """A condition for Parquet's statistics. The few series that reach far back do not widen it for the others."""
+        spec = self._spec
+        listed = collect_bounded(marks.selectExpr(f"string({quote(spec.entity)}) AS name", "_since"), MAX_LISTED_SERIES)
+        if listed is None:
+            since = aggregate(marks, [], since="min(_since)").first().since
+            return "true" if since is None else f"{quote(spec.date)} >= {since}"
+        ordered, kind = listed.sort_by("_since").to_pylist(), dict(marks.dtypes)[spec.entity]
+        terms = ["false"]
+        for tier in filter(len, np.split(np.array(ordered), [4**power for power in range(7)])):
+            names = ", ".join(f"CAST({text(mark['name'])} AS {kind})" for mark in tier)
+            recent = "true" if tier[0]["_since"] is None else f"{quote(spec.date)} >= {tier[0]['_since']}"
+            terms.append(f"{quote(spec.entity)} IN ({names}) AND {recent}")
+        return " OR ".join(terms)
+
 
 def refresh_features(
     spark: SparkSession,

@@ -12,8 +12,6 @@ from pyspark.sql import SparkSession
 
 MAX_CONCURRENT_JOBS = 8
 
-_METHOD_LIMIT = "spark.sql.codegen.hugeMethodLimit"
-
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Return a quiet session in UTC; `settings` override the defaults."""
@@ -21,21 +19,14 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.session.timeZone": "UTC",
+        # Fusing operators over some seventy columns yields methods above 8000 bytes, which the JVM only
+        # ever interprets, at a third of the speed. With this limit Spark generates smaller ones instead.
+        "spark.sql.codegen.hugeMethodLimit": "8000",
     }
     builder = SparkSession.builder.appName("tickloom").config(map=defaults | (settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def suit_wide_rows(spark: SparkSession) -> None:
-    """Keep generated code compilable, unless the session already has its own limit.
-
-    Fusing the operators over some seventy columns yields methods above 8000 bytes, which the JVM only
-    ever interprets, at a third of the speed. With this limit Spark generates smaller methods instead.
-    """
-    if spark.conf.get(_METHOD_LIMIT, None) is None:
-        spark.conf.set(_METHOD_LIMIT, "8000")
-
-
 @contextmanager
 def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
     """Give a session setting a value for one `with` block."""

@@ -37,6 +37,11 @@ def parquet_layout(spark: SparkSession, file: str) -> tuple[int, int]:
     return system.getFileStatus(location).getLen(), footer.getBlocks().size()
 
 
+def total_bytes(spark: SparkSession, path: str) -> int:
+    system, location = _resolve(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
 def subfolders(spark: SparkSession, path: str) -> list[str]:
     """Sorted names of the folders directly under `path`; none if it does not exist."""
     system, location = _resolve(spark, path)
@@ -59,6 +64,17 @@ def write_text(spark: SparkSession, path: str, content: str = "") -> None:
         stream.close()
 
 
+def publish_text(spark: SparkSession, path: str, content: str) -> None:
+    """Make a new file appear with all its content at once."""
+    draft = f"{path}.{uuid.uuid4().hex}.draft"
+    system, location = _resolve(spark, path)
+    if system.exists(location):
+        raise FileExistsError(f"{path} was published by another writer")
+    write_text(spark, draft, content)
+    if not system.rename(_resolve(spark, draft)[1], location):
+        raise OSError(f"{path} could not be published")
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small file; empty if it does not exist."""
     system, location = _resolve(spark, path)

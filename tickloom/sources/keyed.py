@@ -1,121 +1,192 @@
-"""Upserts into a partitioned Parquet table."""
+"""Upserts into a Parquet table, at a cost that follows the batch and not the history."""
 
 from __future__ import annotations
 
 import json
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tickloom.functions.expressions import quote
-from tickloom.functions.frames import last_rows, with_columns
+from tickloom.functions.expressions import quote, quote_all
+from tickloom.functions.frames import keep_columns, with_columns
 from tickloom.sources import files
-from tickloom.sources.tables import replace_partitions
+from tickloom.sources.ranges import id_ranges
 
-BUCKET = "bucket"
-IDS_PER_BUCKET = 1 << 22
-FILES_PER_RANGE = 16
-MIN_BUCKETS, MAX_BUCKETS = 128, 65_536
+STORED = "_stored"
+MIN_MERGED_SEGMENTS = 4
 
+_COMMIT, _REPLACES = "_commit", "_replaces"
 
-@dataclass(frozen=True)
-class _Layout:
+
+class _Segment(NamedTuple):
+    """A folder of rows that never changes. It has a part for added rows, one for replacing rows, or both."""
+
+    name: str
+    parts: list[str]
+    size: int
+
+
+class _Manifest(NamedTuple):
+    """What the table consists of after a commit."""
+
+    commit: int
     schema: str
-    buckets: int
+    key: list[str]
+    segments: list[_Segment]
+
+
+def _manifest_path(table: str, commit: int) -> str:
+    return f"{table}/_manifests/{commit:012d}.json"
+
+
+def _latest_manifest(spark: SparkSession, table: str) -> _Manifest | None:
+    """Commits are numbered from 1 without gaps, so a few probes find the last."""
+    known, step = 0, 1
+    while step:
+        found = files.exists(spark, _manifest_path(table, known + step))
+        known, step = (known + step, 2 * step) if found else (known, step // 2)
+    if not known:
+        return None
+    manifest = _Manifest(**json.loads(files.read_text(spark, _manifest_path(table, known))))
+    return manifest._replace(segments=[_Segment(*segment) for segment in manifest.segments])
 
 
-def _in_buckets(buckets: Sequence[int]) -> str:
-    return f"({BUCKET} IN ({', '.join(map(str, buckets))}))" if buckets else "false"
+def is_keyed_table(spark: SparkSession, path: str) -> bool:
+    return not files.is_file(spark, path) and files.exists(spark, _manifest_path(path, 1))
 
 
 class KeyedTable:
-    """A Parquet table with one row per key, of which an upsert rewrites only the touched folders.
+    """A table with one row per key, to which an upsert appends only the rows that change.
 
-    Rows are partitioned by ranges of the first key column, an integer. Ids grow in load order, so
-    new rows land in few folders. The ranges wrap around a number of buckets that is fixed at
-    creation. Of two rows with one key, the higher `version` wins and a tie goes to the update, which
-    makes every upsert safe to repeat.
+    Every write makes a new segment and then publishes a manifest that lists it, so readers and restarted writers
+    see a write either whole or not at all. A read drops the rows that a later commit replaces. Recent segments are
+    merged once they outweigh the one before them, which rewrites a row a logarithmic number of times.
 
-    Replacing folders is not atomic, so their new content is first staged beside the table. If a run
-    stops while publishing, reads use the staged rows and the next upsert finishes the job. One writer
+    The first key column is an integer. Of two rows with one key, the higher `version` wins and a tie goes to the
+    update, which makes every upsert safe to repeat. Files are sorted by `layout`, or else by the key. One writer
     at a time.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], version: Sequence[str] = ()):
-        self.spark, self.path, self.key, self.version = spark, path.rstrip("/"), list(key), list(version)
-        self._staging = f"{self.path}.staging"
-        stored = files.read_text(spark, f"{self.path}/_layout.json")
-        self._layout = _Layout(**json.loads(stored)) if stored else None
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        key: Sequence[str] = (),
+        version: Sequence[str] = (),
+        layout: Sequence[str] = (),
+    ):
+        self.spark, self.path, self.version = spark, path.rstrip("/"), list(version)
+        self._manifest = _latest_manifest(spark, self.path)
+        self.key = self._manifest.key if self._manifest else list(key)
+        self._layout = [quote(name) for name in layout or self.key]
+        self._written: dict[str, files.OwnedFolder] = {}
 
     @property
     def exists(self) -> bool:
-        return self._layout is not None
+        return self._manifest is not None
 
-    def create(self, rows: DataFrame, expected_rows: int = 0) -> None:
-        """Store the first content, whose keys must be unique, with buckets enough for twice `expected_rows`."""
-        if self.exists:
-            raise ValueError(f"{self.path} already holds a table")
-        buckets = min(max(2 * expected_rows // IDS_PER_BUCKET, MIN_BUCKETS), MAX_BUCKETS)
-        layout = _Layout(rows.schema.toNullable().toDDL(), buckets)
-        self._clustered(rows, layout).drop("_file").write.mode("overwrite").partitionBy(BUCKET).parquet(self.path)
-        files.write_text(self.spark, f"{self.path}/_layout.json", json.dumps(asdict(layout)))
-        self._layout = layout
-
-    def read(self, buckets: Sequence[int] | None = None) -> DataFrame:
-        """The stored rows, of all buckets or only the given ones."""
-        return self.read_with_bucket(buckets).drop(BUCKET)
-
-    def read_with_bucket(self, buckets: Sequence[int] | None = None) -> DataFrame:
+    def read(self) -> DataFrame:
+        """The current rows. Filters on the result reach the files."""
         if not self.exists:
             raise ValueError(f"{self.path} holds no table yet")
-        rows = self._scan(self.path)
-        if staged := self._pending():
-            replaced = [int(name.removeprefix(f"{BUCKET}=")) for name in files.subfolders(self.spark, staged)]
-            rows = rows.where(f"NOT {_in_buckets(replaced)}").unionByName(self._scan(staged))
-        return rows if buckets is None else rows.where(_in_buckets(buckets))
+        return self._resolve(self._manifest.segments).drop(_COMMIT, _REPLACES)
 
-    def buckets_of(self, rows: DataFrame) -> list[int]:
-        """The buckets that the keys of `rows` fall in."""
-        return [row[0] for row in rows.selectExpr(self._bucket(self._layout)).distinct().collect()]
+    def create(self, rows: DataFrame) -> None:
+        """Store the first content, whose keys must be unique, without a shuffle."""
+        if self.exists:
+            raise ValueError(f"{self.path} already holds a table")
+        segments = self._write(with_columns(rows, {_COMMIT: "1L", _REPLACES: "false"}))
+        self._publish(_Manifest(1, rows.schema.toNullable().toDDL(), self.key, segments))
 
     def upsert(self, updates: DataFrame) -> None:
         """Insert or replace rows. `updates` has unique keys and is read twice; columns it lacks become null."""
-        if not self.exists:
+        if self.exists:
+            self.append(self.look_up(updates, self.version).where(self.supersedes(or_ties=True)))
+        else:
             self.create(updates)
-            return
-        self._publish_pending()
-        touched = self.buckets_of(updates)
-        if not touched:
-            return
-        stored = self.read(touched).selectExpr("*", "false AS _update")
-        incoming = updates.selectExpr("*", "true AS _update")
-        both = self._clustered(stored.unionByName(incoming, allowMissingColumns=True), self._layout)
-        merged = last_rows(both, ["_file", *self.key], [*self.version, "_update"]).drop("_file", "_update")
-        stage = files.OwnedFolder(self.spark, self._staging, "upsert")
-        merged.write.partitionBy(BUCKET).parquet(f"{stage.path}/rows")
-        files.write_text(self.spark, f"{self.path}/_pending", stage.path.rpartition("/")[2])
-        self._publish_pending()
-        stage.remove()
-
-    def _pending(self) -> str | None:
-        """The folder of rows that are completely staged but perhaps not completely published."""
-        stage = files.read_text(self.spark, f"{self.path}/_pending")
-        return f"{self._staging}/{stage}/rows" if stage else None
-
-    def _publish_pending(self) -> None:
-        if staged := self._pending():
-            replace_partitions(self._scan(staged), self.path, BUCKET)
-            files.write_text(self.spark, f"{self.path}/_pending")
-
-    def _scan(self, path: str) -> DataFrame:
-        return self.spark.read.schema(f"{self._layout.schema}, {BUCKET} int").parquet(path)
-
-    def _bucket(self, layout: _Layout) -> str:
-        return f"CAST(pmod({quote(self.key[0])} DIV {IDS_PER_BUCKET}, {layout.buckets}) AS INT)"
-
-    def _clustered(self, rows: DataFrame, layout: _Layout) -> DataFrame:
-        """Deal each range of ids into a few files, so that writing is parallel and yet files are full."""
-        key = quote(self.key[0])
-        file = f"({key} DIV {IDS_PER_BUCKET}) * {FILES_PER_RANGE} + pmod(hash({key}), {FILES_PER_RANGE})"
-        return with_columns(rows, {BUCKET: self._bucket(layout), "_file": file}).repartition("_file")
+
+    def look_up(self, updates: DataFrame, columns: Sequence[str]) -> DataFrame:
+        """Add the struct `STORED` with these columns of the stored row that has an update's key, or null."""
+        near = self.read().where(id_ranges(updates, self.key[0]))
+        fields = quote_all(dict.fromkeys([*self.key, *columns]))
+        return updates.join(keep_columns(near, self.key, **{STORED: f"struct({fields})"}), self.key, "left")
+
+    def supersedes(self, or_ties: bool = False) -> str:
+        """Condition on a row from `look_up` with the version: it is new, or has a higher version than the stored."""
+        if not self.version:
+            return "true" if or_ties else f"{STORED} IS NULL"
+        stored = ", ".join(f"{STORED}.{quote(name)}" for name in self.version)
+        return f"{STORED} IS NULL OR struct({quote_all(self.version)}) {'>=' if or_ties else '>'} struct({stored})"
+
+    def append(self, rows: DataFrame, replaces: str = f"{STORED} IS NOT NULL") -> None:
+        """Store rows whatever their versions. The condition `replaces` must hold for those whose key is stored."""
+        before = self._manifest
+        marked = with_columns(rows, {_COMMIT: f"{before.commit + 1}L", _REPLACES: replaces})
+        empty = self._scan([])
+        if added := self._write(keep_columns(empty.unionByName(marked, allowMissingColumns=True), empty.columns)):
+            self._publish(before._replace(commit=before.commit + 1, segments=before.segments + added))
+            self._merge_recent()
+
+    def unused_folders(self) -> list[str]:
+        """The segments that the table no longer lists. They may be deleted while no job is using the table."""
+        listed = {segment.name for segment in self._manifest.segments}
+        names = files.subfolders(self.spark, f"{self.path}/segments")
+        return [f"{self.path}/segments/{name}" for name in names if name not in listed]
+
+    def _merge_recent(self) -> None:
+        before = self._manifest
+        sizes = [segment.size for segment in before.segments]
+        for first in range(len(sizes) - MIN_MERGED_SEGMENTS + 1):
+            if sizes[first] <= sum(sizes[first + 1 :]):
+                # What this writer's previous merge made obsolete has stayed until now for readers that were under way.
+                for name in self._written.keys() - {segment.name for segment in before.segments}:
+                    self._written.pop(name).remove()
+                rows = self._resolve(before.segments[first:]).repartitionByRange(*self._layout)
+                merged = self._write(rows if first else with_columns(rows, {_REPLACES: "false"}))
+                self._publish(before._replace(commit=before.commit + 1, segments=before.segments[:first] + merged))
+                return
+
+    def _resolve(self, segments: Sequence[_Segment]) -> DataFrame:
+        folders = [f"{self.path}/segments/{segment.name}/{part}" for segment in segments for part in segment.parts]
+        rows, replacing = self._scan(folders), [folder for folder in folders if folder.endswith("replacing")]
+        if not replacing:
+            return rows
+        aliases = {f"_key_{slot}": quote(name) for slot, name in enumerate(self.key)}
+        later = keep_columns(self._scan(replacing), [], _later=_COMMIT, **aliases)
+        same_key = " AND ".join(f"{name} = {alias}" for alias, name in aliases.items())
+        return rows.join(later, F.expr(f"{same_key} AND {_COMMIT} < _later"), "left_anti")
+
+    def _scan(self, folders: Sequence[str]) -> DataFrame:
+        schema = f"{self._manifest.schema}, {_COMMIT} bigint, {_REPLACES} boolean"
+        return self.spark.read.schema(schema).parquet(*folders) if folders else self.spark.createDataFrame([], schema).limit(0)
+
+    def _write(self, rows: DataFrame) -> list[_Segment]:
+        """A new segment, or none if there are no rows. A write that fails leaves nothing behind."""
+        folder, parts = files.OwnedFolder(self.spark, f"{self.path}/segments", "rows"), []
+        labelled = rows.selectExpr("*", f"IF({_REPLACES}, 'replacing', 'added') AS _part")
+        try:
+            labelled.sortWithinPartitions("_part", *self._layout).write.partitionBy("_part").parquet(folder.path, "append")
+            parts = files.subfolders(self.spark, folder.path)
+        finally:
+            if not parts:
+                folder.remove()
+        if not parts:
+            return []
+        name = folder.path.rpartition("/")[2]
+        self._written[name] = folder
+        return [_Segment(name, parts, files.total_bytes(self.spark, folder.path))]
+
+    def _publish(self, manifest: _Manifest) -> None:
+        """Switch to a new manifest. If that fails, the segment that was written for it goes again."""
+        path = _manifest_path(self.path, manifest.commit)
+        try:
+            files.publish_text(self.spark, path, json.dumps(manifest._asdict()))
+        except Exception:
+            listed = _latest_manifest(self.spark, self.path)
+            for segment in manifest.segments[-1:]:
+                if not listed or segment not in listed.segments:
+                    self._written.pop(segment.name).remove()
+            raise
+        self._manifest = manifest

@@ -8,10 +8,11 @@ from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tickloom.functions.frames import collect_bounded, local_table, require_columns
-from tickloom.session import suit_wide_rows
 from tickloom.sources import files
+from tickloom.sources.keyed import KeyedTable, is_keyed_table
 
 MAX_PARAMETER_ROWS = 100_000
 MIN_TASK_BYTES = 1 << 20
@@ -27,14 +28,16 @@ def read_parquet(
     required: Iterable[str] = (),
     spread_by: str | None = None,
 ) -> DataFrame:
-    """Read a file or folder as stored, refusing one that is unfinished or lacks a `required` column.
+    """Read a file, folder or upserted table, refusing one that is unfinished or lacks a `required` column.
 
     A lone file may have too few row groups to occupy the cores. A job that does heavy work per row
     names a column to `spread_by` in that case. Other tables are never shuffled for this.
     """
     if files.exists(spark, _unfinished_flag(path)):
         raise ValueError(f"{path} is incomplete: the job writing it stopped or is still running")
-    suit_wide_rows(spark)
+    if is_keyed_table(spark, path):
+        current = require_columns(KeyedTable(spark, path).read(), required, path)
+        return current.to(StructType.fromDDL(schema)) if schema else current
     table = require_columns((spark.read.schema(schema) if schema else spark.read).parquet(path), required, path)
     if spread_by and files.is_file(spark, path):
         size, row_groups = files.parquet_layout(spark, path)

@@ -15,12 +15,13 @@ class PanelSpec:
     time: str = "time_id"
     entity: str = "symbol_id"
     period: str = "partition_id"
+    dates_per_period: int = 20
     target: str = "responder_6"
     weight: str = "weight"
     feature_prefix: str = "feature_"
     responder_prefix: str = "responder_"
     #: Columns that jobs add to say where a row belongs or came from.
-    bookkeeping: tuple[str, ...] = ("split", "origin", "arrival_id", "received_at", "remark", "bucket")
+    bookkeeping: tuple[str, ...] = ("split", "origin", "arrival_id", "received_at", "remark")
 
     @property
     def series(self) -> tuple[str, ...]:

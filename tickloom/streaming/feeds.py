@@ -8,13 +8,11 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tickloom.session import suit_wide_rows
 from tickloom.sources import files
 
 
 def read_feed(spark: SparkSession, path: str, schema: str, files_per_batch: int | None = 1000) -> DataFrame:
     """Stream the Parquet files that appear in a folder, or a single file, with a declared schema."""
-    suit_wide_rows(spark)
     reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)

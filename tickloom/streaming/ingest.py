@@ -24,13 +24,14 @@ def start_ingest(
     arrivals: DataFrame, output: str, spec: PanelSpec = PANEL, interval: str | None = None
 ) -> StreamingQuery:
     """Keep `current_table` up to date, and set messages without identifiers aside in `quarantine_table`."""
+    spark = arrivals.sparkSession
+    current, quarantine = current_table(spark, output, spec), quarantine_table(spark, output)
 
     def handle(batch: DataFrame, _: int) -> None:
-        spark = batch.sparkSession
         concurrently(
-            spark,
-            lambda: current_table(spark, output, spec).upsert(current_rows(batch, spec)),
-            lambda: quarantine_table(spark, output).upsert(rejected(batch, spec)),
+            batch.sparkSession,
+            lambda: current.upsert(current_rows(batch, spec)),
+            lambda: quarantine.upsert(rejected(batch, spec)),
         )
 
     return for_each_batch(arrivals, handle, output, interval)
@@ -40,9 +41,6 @@ def start_series_features(
     arrivals: DataFrame, output: str, spec: PanelSpec = PANEL, interval: str | None = None
 ) -> StreamingQuery:
     """Keep the `FeatureTable` under `output` up to date. Series follow the rows' own time, not receipt."""
-
-    def handle(batch: DataFrame, _: int) -> None:
-        FeatureTable(batch.sparkSession, output, spec).apply(batch)
-
+    table = FeatureTable(arrivals.sparkSession, output, spec)
     narrow = keep_columns(arrivals, [*spec.identifiers, spec.target, *ARRIVAL_VERSION])
-    return for_each_batch(narrow, handle, output, interval)
+    return for_each_batch(narrow, lambda batch, _: table.apply(batch), output, interval)

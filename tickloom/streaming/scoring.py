@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tickloom.functions.expressions import quote
-from tickloom.functions.frames import aggregate, last_rows
+from tickloom.functions.frames import cached, last_rows
 from tickloom.models.linear import LinearModel, per_model, with_predictions
 from tickloom.operators.arrivals import ARRIVAL_ID, accepted
 from tickloom.operators.forecasts import MODEL
 from tickloom.operators.metrics import PREDICTION
 from tickloom.sources import files
+from tickloom.sources.ranges import id_ranges
 from tickloom.sources.tables import read_parquet, replace_partitions
 from tickloom.spec import PANEL, PanelSpec
 from tickloom.streaming.feeds import for_each_batch
@@ -32,9 +33,8 @@ def _not_yet_scored(messages: DataFrame, table: str, batch_id: int) -> DataFrame
     spark = messages.sparkSession
     if not files.exists(spark, table):
         return messages
-    low, high = aggregate(messages, [], low=f"min({ARRIVAL_ID})", high=f"max({ARRIVAL_ID})").first()
     stored = read_parquet(spark, table, f"{ARRIVAL_ID} bigint, batch bigint")
-    earlier = stored.where(f"batch < {batch_id} AND {ARRIVAL_ID} >= {low or 0} AND {ARRIVAL_ID} <= {high or 0}")
+    earlier = stored.where(f"batch < {batch_id} AND {id_ranges(messages, ARRIVAL_ID)}")
     return messages.join(earlier, ARRIVAL_ID, "left_anti")
 
 
@@ -55,7 +55,8 @@ def start_scoring(
     def handle(batch: DataFrame, batch_id: int) -> None:
         # Scoring comes first, so that the shuffle carries a few predictions and not all features.
         scored = with_predictions(accepted(batch, spec), models, inputs, [ARRIVAL_ID, spec.row_id])
-        new = _not_yet_scored(last_rows(scored, [ARRIVAL_ID], [spec.row_id]), table, batch_id)
-        replace_partitions(per_model(new, list(models)).selectExpr("*", f"{batch_id}L AS batch"), table, "batch")
+        with cached(last_rows(scored, [ARRIVAL_ID], [spec.row_id])) as once:
+            new = per_model(_not_yet_scored(once, table, batch_id), list(models))
+            replace_partitions(new.selectExpr("*", f"{batch_id}L AS batch"), table, "batch")
 
     return for_each_batch(arrivals, handle, output, interval)

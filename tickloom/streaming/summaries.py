@@ -1,8 +1,8 @@
 """Aggregates that stay right when a correction withdraws what an earlier version added.
 
 Subtracting old versions from running sums would leave rounding residue and could not be replayed.
-Instead the current version of every row is stored, with partial sums per storage bucket. A batch
-recomputes the sums of just the buckets it touches, and the result is the total over all buckets.
+Instead the current version of every row is stored, with partial sums per cell of neighbouring ids. A
+batch recomputes the sums of just the cells it touches, and the result is the total over all cells.
 """
 
 from __future__ import annotations
@@ -12,25 +12,37 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tickloom.functions.expressions import quote
-from tickloom.functions.frames import aggregate, cached, keep_columns
+from tickloom.functions.expressions import quote, quote_all
+from tickloom.functions.frames import aggregate, keep_columns, with_columns
 from tickloom.operators.arrivals import ARRIVAL_VERSION, current_rows
 from tickloom.operators.forecasts import FORECAST_VERSION, MODEL, latest_forecasts, with_outcomes
 from tickloom.operators.metrics import error_sums
-from tickloom.sources.keyed import BUCKET, KeyedTable
-from tickloom.sources.tables import replace_partitions, write_parquet
+from tickloom.sources.keyed import KeyedTable
+from tickloom.sources.ranges import cell_of, id_ranges
+from tickloom.sources.tables import write_parquet
 from tickloom.spec import PANEL, PanelSpec
 from tickloom.streaming.feeds import for_each_batch
 
 DAILY_MEANS_TABLE, MODEL_SCORES_TABLE = "daily_means", "model_scores"
 
+_CELL = "cell"
 
-def _upsert_and_sum(table: KeyedTable, updates: DataFrame, partial_sums: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Apply the updates, and return the partial sums of all buckets."""
-    with cached(updates):
-        table.upsert(updates)
-        touched = table.read_with_bucket(table.buckets_of(updates))
-    return replace_partitions(partial_sums(touched), f"{table.path}_sums", BUCKET)
+
+class _SummedTable:
+    """A table of current rows, and beside it one with the `partial_sums` of each cell."""
+
+    def __init__(self, rows: KeyedTable, partial_sums: Callable[[DataFrame], DataFrame]):
+        self._rows, self._partial_sums = rows, partial_sums
+        self._sums = KeyedTable(rows.spark, f"{rows.path}_sums", [_CELL])
+
+    def apply(self, updates: DataFrame) -> DataFrame:
+        """Take in the updates, and return the partial sums of all cells."""
+        row_id = self._rows.key[0]
+        self._rows.upsert(updates)
+        touched = self._rows.read().where(id_ranges(updates, row_id) if self._sums.exists else "true")
+        sums = self._partial_sums(with_columns(touched, {_CELL: cell_of(row_id)}))
+        self._sums.upsert(aggregate(sums, [_CELL], sums=f"collect_list(struct({quote_all(sums.columns)}))"))
+        return self._sums.read().selectExpr("inline(sums)")
 
 
 def start_daily_means(
@@ -40,12 +52,14 @@ def start_daily_means(
     target = quote(spec.target)
 
     def partial_sums(rows: DataFrame) -> DataFrame:
-        return aggregate(rows, [BUCKET, spec.date], n="count(1)", present=f"count({target})", total=f"sum({target})")
+        return aggregate(rows, [_CELL, spec.date], n="count(1)", present=f"count({target})", total=f"sum({target})")
+
+    targets = KeyedTable(arrivals.sparkSession, f"{output}/targets", [spec.row_id], ARRIVAL_VERSION)
+    table = _SummedTable(targets, partial_sums)
 
     def handle(batch: DataFrame, _: int) -> None:
-        table = KeyedTable(batch.sparkSession, f"{output}/targets", [spec.row_id], ARRIVAL_VERSION)
         means = aggregate(
-            _upsert_and_sum(table, current_rows(batch, spec), partial_sums),
+            table.apply(current_rows(batch, spec)),
             [spec.date],
             n_rows="sum(n)",
             n_present="sum(present)",
@@ -61,11 +75,12 @@ def start_model_scores(
     forecasts: DataFrame, panel: DataFrame, output: str, spec: PanelSpec = PANEL, interval: str | None = None
 ) -> StreamingQuery:
     """Keep each model's weighted MSE and zero-mean R2 against a static panel in the table `model_scores`."""
+    latest = KeyedTable(forecasts.sparkSession, f"{output}/forecasts", [spec.row_id, MODEL], FORECAST_VERSION)
+    table = _SummedTable(latest, lambda rows: error_sums(rows, [_CELL, MODEL], spec))
 
     def handle(batch: DataFrame, _: int) -> None:
-        table = KeyedTable(batch.sparkSession, f"{output}/forecasts", [spec.row_id, MODEL], FORECAST_VERSION)
-        updates = with_outcomes(latest_forecasts(batch, spec), panel, spec)
-        sums = _upsert_and_sum(table, updates, lambda rows: error_sums(rows, [BUCKET, MODEL], spec))
+        concerned = panel.where(id_ranges(batch, spec.row_id))
+        sums = table.apply(with_outcomes(latest_forecasts(batch, spec), concerned, spec))
         scores = aggregate(
             sums.where("n_scored > 0"),
             [MODEL],
