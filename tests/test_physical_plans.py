@@ -3,10 +3,18 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
+from unittest.mock import Mock, patch
 
 import pytest
+from pyspark import TaskContext
 
+from tickloom.functions.matrices import MERGE_FAN_IN, reduce_partials
+from tickloom.operators import blocks, ranks, series
+from tickloom.plans import engineer
 from tickloom.queries import exploration, features, preparation, scoring
+from tickloom.queries.market import panel
+from tickloom.session import setting
 
 
 @pytest.fixture
@@ -62,3 +70,35 @@ def test_the_tail_filter_and_its_columns_reach_the_scan(plan_of):
     plan = plan_of(exploration.target_tail_rows)
     assert re.search(r"PushedFilters:.*GreaterThan\(responder_6,\d", plan)
     assert "feature_" not in plan
+
+
+def test_widening_counts_once_cuts_once_and_shuffles_the_wide_rows_once(spark, plan_of, small_blocks, monkeypatch):
+    planner, frame = Mock(wraps=blocks.plan_blocks), type(spark.range(0))
+    for module in (engineer, blocks, ranks, series):
+        monkeypatch.setattr(module, "plan_blocks", planner)
+    with (
+        setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"),
+        patch.object(frame, "count", autospec=True, side_effect=frame.count) as count,
+    ):
+        plan = plan_of(lambda session, folder: engineer.widen(panel(session, folder)))
+    assert count.call_count == 1
+    assert sorted(call.args[1][0] for call in planner.call_args_list) == ["slot", "symbol_id"]
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan)
+    assert len([columns for columns in shuffled if "feature_00" in columns]) == 1
+
+
+def test_both_neighbour_searches_share_one_shuffle_of_the_donors(spark, tiny_market, capsys):
+    fills = preparation.approx_knn_donors(spark, tiny_market)
+    fills.collect()
+    fills.explain()
+    assert capsys.readouterr().out.partition("== Initial Plan ==")[0].count("MapInArrow place_donors") == 1
+
+
+def test_no_process_merges_the_summaries_of_many_tasks(spark):
+    def merge(left: Counter, right: Counter) -> Counter:
+        task = TaskContext.get()
+        return left + right + Counter([task.taskAttemptId() if task else "caller"])
+
+    rows = spark.range(1000, numPartitions=1000)
+    merges = reduce_partials(rows, lambda batches: [(0, Counter(rows=sum(map(len, batches))))], merge)[0]
+    assert merges.pop("rows") == 1000 and max(merges.values()) < MERGE_FAN_IN

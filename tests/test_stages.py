@@ -9,19 +9,22 @@ import pandas as pd
 import pytest
 
 from tests.building import write
-from tests.comparing import fit_ridge, hash_fractions, mse, read_panel
+from tests.comparing import assert_same_rows, fit_ridge, hash_fractions, mse, read_panel
 from tickloom import cli
 from tickloom.models.autoencoder import AutoencoderSettings
 from tickloom.models.ensembles import BoostedTrees, RandomForest
 from tickloom.models.linear import LinearModel, Term
 from tickloom.models.training import load_model, save_model
+from tickloom.models.validation import walk_forward
+from tickloom.operators.selection import candidate_features
 from tickloom.plans import end_to_end, reduce, train
 from tickloom.plans.compare import compare_feature_sets
 from tickloom.plans.explore import explore
 from tickloom.plans.preprocess import preprocess
 from tickloom.queries.market import CANDIDATES, panel_path, table_path
 from tickloom.queries.preparation import stratified_split
-from tickloom.sources.schemas import FEATURES
+from tickloom.sources.schemas import FEATURES, RESPONDERS
+from tickloom.sources.tables import read_parquet
 
 QUICK_NETWORK = AutoencoderSettings(max_epochs=2)
 QUICK_GRIDS = {
@@ -61,6 +64,8 @@ def test_reloaded_models_reproduce_the_leaderboard(spark, datasets, tmp_path):
     folder, _ = datasets
     board = train.leaderboard(spark, str(folder), str(tmp_path), grids=QUICK_GRIDS).collect()
     assert len(board) == 8
+    ridge = {row.dataset: row.weighted_r2 for row in board if row.model == "ridge"}
+    assert all(row.weighted_r2 >= ridge[row.dataset] / 2 for row in board)
     for row in board:
         model = load_model(spark, train.model_path(str(tmp_path), row.model, row.dataset))
         scored = model.predict(spark.read.parquet(f"{folder}/train_{row.dataset}")).toPandas()
@@ -82,12 +87,11 @@ def test_exported_predictions_cover_the_test_table_and_beat_the_mean(spark, data
     assert mse(test.prediction, test.responder_6) < 0.7 * test.responder_6.var()
 
 
-def test_predictions_can_be_held_within_the_train_range(spark, tmp_path):
-    write(pd.DataFrame({"row_id": [1, 2, 3], "responder_6": [-1.0, None, 2.0]}), tmp_path / "train_d")
+def test_test_predictions_are_the_saved_models_however_extreme(spark, tmp_path):
     write(pd.DataFrame({"row_id": [4, 5, 6], "ratio": [-1e12, 0.5, 1e12]}), tmp_path / "test_d")
     save_model(spark, LinearModel([Term("ratio", 1.0, 0.0)]), train.model_path(str(tmp_path), "m", "d"))
-    predicted = train.predict_test(spark, str(tmp_path), str(tmp_path), "m", "d", within_train_range=True)
-    assert [row.prediction for row in sorted(predicted.collect())] == [-1.0, 0.5, 2.0]
+    predicted = train.predict_test(spark, str(tmp_path), str(tmp_path), "m", "d")
+    assert [row.prediction for row in sorted(predicted.collect())] == [-1e12, 0.5, 1e12]
 
 
 def test_stored_predictions_reproduce_the_feature_set_scores(spark, tiny_market, tmp_path):
@@ -99,13 +103,18 @@ def test_stored_predictions_reproduce_the_feature_set_scores(spark, tiny_market,
         y, p, w = stored[stored.feature_set == row.feature_set][["responder_6", "prediction", "weight"]].to_numpy().T
         assert (row.n_scored, row.zero_mean_r2) == pytest.approx((len(y), 1 - w @ (y - p) ** 2 / (w @ y**2)))
 
+    wide = pd.read_parquet(tmp_path / "engineered").replace([np.inf, -np.inf], np.nan)
+    test = wide[wide.split == "test"].dropna(subset="weight")
+    misses = fit_ridge(wide[wide.split == "train"], candidate_features(list(wide)), 1)[2](test) - test.responder_6
+    assert scores[-1].zero_mean_r2 > max(1 - test.weight @ misses**2 / (test.weight @ test.responder_6**2), 0) / 2
+
 
 def test_a_restart_keeps_finished_stages_and_redoes_the_rest(spark, tiny_market, tmp_path, monkeypatch):
-    def run(source: str = panel_path(tiny_market)):
-        return end_to_end.run_all(spark, source, str(tmp_path), settings=QUICK_NETWORK, grids=QUICK_GRIDS)
+    def run(source: str = panel_path(tiny_market), grids: train.Grids = QUICK_GRIDS):
+        return end_to_end.run_all(spark, source, str(tmp_path), settings=QUICK_NETWORK, grids=grids)
 
-    def write_then_stop(*arguments):
-        reduce.project_features(*arguments)
+    def write_then_stop(*arguments, **settings):
+        reduce.project_features(*arguments, **settings)
         raise InterruptedError
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
@@ -122,6 +131,13 @@ def test_a_restart_keeps_finished_stages_and_redoes_the_rest(spark, tiny_market,
     assert mse(predicted.prediction, predicted.responder_6) < mse(raw_model(predicted), predicted.responder_6)
     with pytest.raises(ValueError, match="another input"):
         run(table_path(tiny_market, "panel_arrivals"))
+    with pytest.raises(ValueError, match="other settings"):
+        run(grids=train.LINEAR_GRIDS)
+
+    dataset, name = predicted.dataset[0], predicted.model[0]
+    winner = load_model(spark, train.model_path(str(tmp_path), name, dataset))
+    again = winner.predict(spark.read.parquet(f"{tmp_path}/test_{dataset}")).select("row_id", "prediction")
+    assert_same_rows(again, predicted[again.columns])
 
 
 @pytest.mark.parametrize("job", ["explore", "preprocess", "engineer", "encode", "select", "pca", "run-all"])
@@ -137,6 +153,37 @@ def test_a_merged_panel_is_input_to_the_other_jobs(spark, tiny_market, tmp_path)
     assert stored.count() > 700 and tuple(components.scaler.columns) == CANDIDATES
     assert explore(spark, merged, f"{tmp_path}/report").first().n_rows == stored.count()
 
+    rows = read_parquet(spark, merged)
+    assert rows.where("NOT partition_id <=> date_id DIV 20 AND origin = 'inserted'").isEmpty()
+    last = max(walk_forward(rows, FEATURES).collect())
+    assert last.n_train + last.n_test == rows.where("responder_6 IS NOT NULL AND weight > 0").count()
+    with pytest.raises(ValueError, match="no partition_id"):
+        walk_forward(rows.replace(3, None, "partition_id"), FEATURES)
+
+
+def test_the_command_line_passes_on_share_seed_and_weight_column(spark, tiny_market, tmp_path):
+    settings = ["--test-share", "0.3", "--seed", "7", "--weight", "feature_01"]
+    cli.main(["prepare", panel_path(tiny_market), str(tmp_path), *settings])
+    rows, stored = read_panel(tiny_market), pd.read_parquet(tmp_path / "training_set").sort_values("row_id")
+    is_test = hash_fractions(rows.row_id, 7) < 0.3
+    assert (stored.split == "test").tolist() == is_test.tolist()
+    np.testing.assert_allclose(stored.feature_01, rows.feature_01.fillna(rows.feature_01[~is_test].mean()))
+
+
+def test_preprocessing_takes_its_share_seed_and_neighbours_as_settings(spark, tiny_market, tmp_path):
+    settings = ["--test-share", "0.5", "--seed", "7", "--neighbours", "1"]
+    cli.main(["preprocess", panel_path(tiny_market), str(tmp_path), *settings])
+    train_side, test_side = (pd.read_parquet(tmp_path / f"{side}_preprocessed") for side in ("train", "test"))
+    assert len(test_side) == 350 and hash_fractions(test_side.row_id, 7).mean() < 0.35
+
+    values = read_panel(tiny_market).set_index("row_id")[list(RESPONDERS)]
+    filled, donors = pd.concat([train_side, test_side]).set_index("row_id"), values.loc[sorted(train_side.row_id)]
+    gaps = values.dropna(how="all").isna().stack()
+    assert gaps.any()
+    for row_id, name in gaps.index[gaps]:
+        nearest = ((donors.dropna(subset=name) - values.loc[row_id]) ** 2).mean(axis=1).idxmin()
+        assert filled.loc[row_id, name] == pytest.approx(donors.loc[nearest, name], abs=1e-6)
+
 
 def test_the_command_line_runs_batch_and_streaming_jobs(spark, tiny_market, tmp_path):
     cli.main(["explore", panel_path(tiny_market), f"{tmp_path}/report", "--target", "responder_3"])

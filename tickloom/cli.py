@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import argparse
+import inspect
 import logging
 from collections.abc import Callable, Sequence
 
@@ -18,11 +19,13 @@ from tickloom.plans import (
     end_to_end,
     engineer,
     explore,
+    forecast,
     merge,
     prepare,
     preprocess,
     reduce,
     refresh,
+    stability,
     train,
 )
 from tickloom.session import build_session
@@ -46,9 +49,11 @@ BATCH_JOBS: dict[str, Callable] = {
     "leaderboard": train.leaderboard,
     "export": train.export_predictions,
     "compare": compare.compare_feature_sets,
+    "stability": stability.holdout_stability,
     "run-all": end_to_end.run_all,
     "merge": merge.merge_arrivals,
     "refresh": refresh.refresh_features,
+    "forecast": forecast.forecast_new_rows,
 }
 STREAMING_JOBS: dict[str, Callable] = {
     "stream-ingest": ingest.start_ingest,
@@ -58,8 +63,20 @@ STREAMING_JOBS: dict[str, Callable] = {
     "stream-model-scores": summaries.start_model_scores,
 }
 
-_WITH_AUTOENCODER = ("train-autoencoder", "encode", "compare", "run-all")
-_WITH_SMALL_RESULT = ("explore", "train-autoencoder", "select", "leaderboard", "compare")
+# A job that has one of these parameters gets an option of the same name, with the job's own default.
+_SETTINGS: dict[str, dict] = {
+    "arrivals": {"required": True, "help": "table of new and corrected rows"},
+    "test_share": {"type": float, "help": "share of the rows held out (default: %(default)s)"},
+    "test_shares": {"type": float, "nargs": "+", "help": "shares of the rows held out (default: %(default)s)"},
+    "seed": {"type": int, "help": "seed of the split (default: %(default)s)"},
+    "seeds": {"type": int, "nargs": "+", "help": "seeds of the splits (default: %(default)s)"},
+    "neighbours": {"type": int, "help": "nearest rows that fill a responder (default: %(default)s)"},
+    "min_correlation": {"type": float, "help": "correlation above which a feature is kept (default: %(default)s)"},
+    "top": {"type": int, "help": "features kept by each ranking (default: %(default)s)"},
+    "variance_share": {"type": float, "help": "variance that the components explain (default: %(default)s)"},
+    "interval": {"help": "keep running, with a trigger such as '1 minute'"},
+}
+_WITH_SMALL_RESULT = ("explore", "train-autoencoder", "select", "leaderboard", "compare", "stability")
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -71,32 +88,37 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("source", help="input table or folder")
         command.add_argument("output", help="output table or folder")
         command.add_argument("--target", default=PANEL.target, help="column to predict (default: %(default)s)")
+        command.add_argument("--weight", default=PANEL.weight, help="column of sample weights (default: %(default)s)")
         command.add_argument("--master", help="Spark master URL, unless spark-submit sets it")
-    for name in _WITH_AUTOENCODER:
-        commands[name].add_argument("--latent", type=int, default=AutoencoderSettings.latent, help="size of the code")
-        commands[name].add_argument("--epochs", type=int, default=AutoencoderSettings.max_epochs, help="most epochs")
-    for name in ("merge", "refresh"):
-        commands[name].add_argument("--arrivals", required=True, help="table of new and corrected rows")
-    for name in STREAMING_JOBS:
-        commands[name].add_argument("--interval", help="keep running, with a trigger such as '1 minute'")
+        for parameter in inspect.signature(job).parameters.values():
+            if parameter.name in _SETTINGS:
+                option = f"--{parameter.name.replace('_', '-')}"
+                command.add_argument(option, default=parameter.default, **_SETTINGS[parameter.name])
+            elif isinstance(usual := parameter.default, AutoencoderSettings):
+                command.add_argument("--latent", type=int, default=usual.latent, help="size of the code")
+                command.add_argument("--epochs", type=int, default=usual.max_epochs, help="most epochs")
+                command.add_argument("--shard-rows", type=int, default=usual.shard_rows, help="rows per network copy")
     commands["stream-predictions"].add_argument("--terms", required=True, help="table of saved linear models")
     commands["stream-model-scores"].add_argument("--panel", required=True, help="panel with the true outcomes")
     return parser
 
 
+def _options(args: argparse.Namespace) -> dict:
+    settings = {name: value for name, value in vars(args).items() if name in _SETTINGS}
+    return {"spec": PanelSpec(target=args.target, weight=args.weight), **settings}
+
+
 def _run_batch(spark: SparkSession, args: argparse.Namespace) -> None:
-    options = {"spec": PanelSpec(target=args.target)}
+    options = _options(args)
     if "latent" in args:
-        options["settings"] = AutoencoderSettings(latent=args.latent, max_epochs=args.epochs)
-    if "arrivals" in args:
-        options["arrivals"] = args.arrivals
+        options["settings"] = AutoencoderSettings(args.latent, args.epochs, shard_rows=args.shard_rows)
     result = BATCH_JOBS[args.job](spark, args.source, output=args.output, **options)
     if args.job in _WITH_SMALL_RESULT:
         result.show(1000, truncate=False)
 
 
 def _start_stream(spark: SparkSession, args: argparse.Namespace) -> StreamingQuery:
-    options = {"spec": PanelSpec(target=args.target), "interval": args.interval}
+    options = _options(args)
     if "terms" in args:
         options["models"] = linear_models(read_parquet(spark, args.terms, LINEAR_TERMS))
     if "panel" in args:

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.expressions import doubles
+from tickloom.functions.frames import cached
 
 MERGE_FAN_IN = 16
 
@@ -62,9 +63,8 @@ def reduce_partials(
 
     `summarize` turns a partition's batches into (key, partial) pairs of plain Python and NumPy
     values, and `merge` combines two partials of one key. Partials are merged within each task and
-    then up a tree of shuffles, so no process receives one from every task. Pass `tasks`, the number
-    of partitions, when it is known, to skip the levels that are not needed, and `max_keys` when
-    the keys come from the data.
+    then up a tree of shuffles, so no process hears from more than `MERGE_FAN_IN` tasks. Pass `tasks`,
+    the number of partitions, when it is known, and `max_keys` when the keys come from the data.
     """
 
     def combine(partials: Partials) -> dict:
@@ -82,15 +82,16 @@ def reduce_partials(
     def decode(batches: Iterable[pa.RecordBatch]) -> Partials:
         return (pickle.loads(item.as_buffer()) for batch in batches for item in batch.column(0))
 
-    def merge_into(partials: DataFrame, partitions: int) -> DataFrame:
-        routed = partials.selectExpr("partial", "spark_partition_id() AS task").repartition(partitions, "task")
-        return routed.mapInArrow(lambda batches: encode(decode(batches)), "partial binary")
-
-    partials = df.mapInArrow(lambda batches: encode(summarize(batches)), "partial binary")
-    if tasks is None:
-        tasks = math.ceil(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")) / MERGE_FAN_IN)
-        partials = merge_into(partials, tasks)
-    while tasks > MERGE_FAN_IN:
-        tasks = math.ceil(tasks / MERGE_FAN_IN)
-        partials = merge_into(partials, tasks)
-    return combine(decode(partials.toArrow().to_batches()))
+    def merge_up(partials: DataFrame, senders: int) -> dict:
+        while senders > MERGE_FAN_IN:
+            senders = math.ceil(senders / MERGE_FAN_IN)
+            routed = partials.selectExpr("partial", "spark_partition_id() AS task").repartitionById(senders, "task")
+            partials = routed.mapInArrow(lambda batches: encode(decode(batches)), "partial binary")
+        return combine(decode(partials.toArrow().to_batches()))
+
+    summaries = df.mapInArrow(lambda batches: encode(summarize(batches)), "partial binary")
+    if tasks is not None:
+        return merge_up(summaries, tasks)
+    # Counting partitions runs the shuffles below them. The cache keeps those from running again.
+    with cached(summaries):
+        return merge_up(summaries, summaries.rdd.getNumPartitions())

@@ -3,13 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import product
 
 import numpy as np
 from pyspark.sql import DataFrame
 
-from tickloom.functions.expressions import constant_array, doubles, finite, present, varies
+from tickloom.functions.expressions import constant_array, doubles, finite, has_value, present, varies
 from tickloom.functions.frames import aggregate, keep_columns, local_table, slot_name, stack, with_columns
+from tickloom.operators.indicators import Lags
 from tickloom.operators.moments import table_moments
+from tickloom.operators.series import add_series_features, output_names
+from tickloom.spec import PANEL, PanelSpec
 
 # A centred sum of squares below this share of the raw sum has lost too many digits to be trusted.
 MIN_RELIABLE_SHARE = 1e-5
@@ -94,3 +98,33 @@ def correlation_drift(df: DataFrame, features: Sequence[str], target: str, perio
         correlation=own,
         drift=f"{own} - {whole}",
     )
+
+
+def lag_correlations(
+    df: DataFrame, columns: Sequence[str], lags: Sequence[int] = Lags.lags, spec: PanelSpec = PANEL
+) -> DataFrame:
+    """Per column and lag: how its value that many rows earlier in the series correlates with itself and the target.
+
+    All series are pooled. The columns are lagged as one array, so the rows are shuffled once.
+    """
+    lagged = Lags(["cells"], lags)
+    rows = keep_columns(df, spec.identifiers, cells=doubles(columns), _target=present(spec.target))
+    horizons = ", ".join(f"{lag}, {name}" for lag, name in zip(lags, output_names([lagged])))
+    pairs = (
+        add_series_features(rows, [lagged], spec.series, spec.order)
+        .selectExpr("cells", "_target", f"stack({len(lags)}, {horizons}) AS (lag_rows, past)")
+        .selectExpr("cells", "_target", "lag_rows", "posexplode(past) AS (slot, earlier)")
+        .where(has_value("earlier"))
+        .selectExpr("slot", "lag_rows", "earlier", f"{finite('cells[slot]')} AS value", "_target")
+    )
+    found = aggregate(
+        pairs,
+        ["slot", "lag_rows"],
+        n_pairs="count(value)",
+        autocorrelation=pearson("earlier", "value"),
+        n_target_pairs="count(_target)",
+        target_correlation=pearson("earlier", "_target"),
+    )
+    wanted = local_table(df.sparkSession, product(range(len(columns)), lags), "slot int, lag_rows int")
+    complete = wanted.join(found, ["slot", "lag_rows"], "left").fillna(0, ["n_pairs", "n_target_pairs"])
+    return complete.selectExpr(f"{slot_name(columns)} AS column_name", "* EXCEPT (slot)")

@@ -20,9 +20,13 @@ from tickloom.spec import PANEL
 
 SPLIT, FOLD = "split", "fold"
 IS_TRAIN, IS_TEST = f"{SPLIT} = 'train'", f"{SPLIT} = 'test'"
-SPLIT_SEED, HOLDOUT_SEED, FOLD_SEED, VALIDATION_SEED = 42, 43, 44, 45
 HASH_SLICES = 1024
 
+# Splits within the train side add these offsets to the seed of the outer split, which keeps them independent of it.
+HOLDOUT_OFFSET, FOLD_OFFSET, VALIDATION_OFFSET = 1, 2, 3
+SPLIT_SEED = 42
+FOLD_SEED = SPLIT_SEED + FOLD_OFFSET
+
 
 def label_test_rows(df: DataFrame, is_test: str) -> DataFrame:
     """Add `split`: 'test' where the SQL condition holds, otherwise 'train'."""
@@ -45,9 +49,16 @@ def split_by_ids(df: DataFrame, test_ids: DataFrame, row_id: str = PANEL.row_id)
     return label_test_rows(df.join(listed, row_id, "left"), "_listed").drop("_listed")
 
 
+def held_out(test_share: float, seed: int = SPLIT_SEED, row_id: str = PANEL.row_id) -> str:
+    """Condition: the hash of the row's id puts it among about `test_share` of the rows."""
+    if not 0 <= test_share <= 1:
+        raise ValueError("test_share must be between 0 and 1")
+    return f"({hash_fraction(row_id, seed)} < {number(test_share)})"
+
+
 def random_split(df: DataFrame, test_share: float, seed: int = SPLIT_SEED, row_id: str = PANEL.row_id) -> DataFrame:
     """Label about `test_share` of the rows as test, each by the hash of its own id."""
-    return label_test_rows(df, f"{hash_fraction(row_id, seed)} < {number(test_share)}")
+    return label_test_rows(df, held_out(test_share, seed, row_id))
 
 
 def with_folds(df: DataFrame, folds: int = 5, seed: int = FOLD_SEED, row_id: str = PANEL.row_id) -> DataFrame:

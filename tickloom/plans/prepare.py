@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tickloom.functions.frames import keep_columns
 from tickloom.operators.scaling import fit_standard_scaler
 from tickloom.operators.selection import candidate_features
-from tickloom.operators.splits import IS_TRAIN, SPLIT, random_split, rejoin, sides
+from tickloom.operators.splits import IS_TRAIN, SPLIT, SPLIT_SEED, random_split, rejoin, sides
 from tickloom.session import concurrently
 from tickloom.sources.tables import read_parquet, write_parquet
 from tickloom.spec import PANEL, PanelSpec
@@ -18,11 +18,13 @@ from tickloom.spec import PANEL, PanelSpec
 TEST_SHARE = 0.1
 
 
-def read_split_table(spark: SparkSession, source: str, spec: PanelSpec = PANEL) -> tuple[DataFrame, list[str]]:
+def read_split_table(
+    spark: SparkSession, source: str, spec: PanelSpec, test_share: float, seed: int
+) -> tuple[DataFrame, list[str]]:
     """A table with its `split`, drawn here unless an earlier stage stored one, and its candidate inputs."""
     table = read_parquet(spark, source, required=[spec.row_id, spec.target, spec.weight], spread_by=spec.row_id)
     candidates = candidate_features(table.columns, spec)
-    return table if SPLIT in table.columns else random_split(table, TEST_SHARE, row_id=spec.row_id), candidates
+    return table if SPLIT in table.columns else random_split(table, test_share, seed, spec.row_id), candidates
 
 
 def dataset_path(folder: str, side: str, dataset: str) -> str:
@@ -41,9 +43,16 @@ def store_dataset(table: DataFrame, inputs: Sequence[str], folder: str, dataset:
     return rejoin(*stored)
 
 
-def prepare_training_set(spark: SparkSession, source: str, output: str, spec: PanelSpec = PANEL) -> DataFrame:
+def prepare_training_set(
+    spark: SparkSession,
+    source: str,
+    output: str,
+    spec: PanelSpec = PANEL,
+    test_share: float = TEST_SHARE,
+    seed: int = SPLIT_SEED,
+) -> DataFrame:
     """Store the candidates filled and standardised, with target and weight filled, and the fitted scaler."""
-    table, candidates = read_split_table(spark, source, spec)
+    table, candidates = read_split_table(spark, source, spec, test_share, seed)
     scaler = fit_standard_scaler(table.where(IS_TRAIN), candidates, fill_only=[spec.target, spec.weight])
     prepared = scaler.transform(keep_columns(table, [spec.row_id, SPLIT, *scaler.columns]))
     scaler.save(spark, f"{output}/scaler")

@@ -40,6 +40,11 @@ CURRENT_ARRIVALS = f"""(
     SELECT * FROM {ACCEPTED_ARRIVALS}
     QUALIFY row_number() OVER (PARTITION BY row_id ORDER BY received_at DESC, arrival_id DESC) = 1)"""
 
+MERGED_PANEL = f"""(
+    SELECT *, if(row_id IN (SELECT row_id FROM market_panel), 'updated', 'inserted') AS origin FROM {CURRENT_ARRIVALS}
+    UNION ALL BY NAME
+    SELECT *, 'kept' AS origin FROM {PANEL} ANTI JOIN {ACCEPTED_ARRIVALS} USING (row_id))"""
+
 LATEST_FORECASTS = """(
     SELECT model_name, row_id, if(isfinite(prediction), prediction, NULL) AS p FROM model_forecasts
     QUALIFY row_number() OVER (PARTITION BY model_name, row_id ORDER BY issued_at DESC, forecast_id DESC) = 1)"""

@@ -119,6 +119,22 @@ CORRELATION_DRIFT_SQL = f"""
     FROM cell JOIN whole USING (name) GROUP BY partition_id, name"""
 
 
+def lag_correlations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How each feature's and responder's earlier values correlate with its current value and with the target."""
+    return correlation.lag_correlations(panel(spark, sf_dir), [*FEATURES, *RESPONDERS])
+
+
+_LAGS = [1, 2, 3, 7, 14, 21]
+LAG_CORRELATIONS_SQL = f"""
+    WITH lagged AS (SELECT name, x, y, [{sql.each("lag(x, {0}) OVER w", _LAGS)}] AS past
+                    FROM {sql.cells(sql.PANEL, [*FEATURES, *RESPONDERS], f"{sql.IDS}, responder_6 AS y")}
+                    WINDOW w AS (PARTITION BY symbol_id, name ORDER BY date_id, time_id, row_id))
+    SELECT name AS column_name, lag_rows, count(earlier + x) AS n_pairs,
+           {sql.correlation("earlier", "x")} AS autocorrelation, count(earlier + y) AS n_target_pairs,
+           {sql.correlation("earlier", "y")} AS target_correlation
+    FROM (SELECT name, x, y, unnest({_LAGS}) AS lag_rows, unnest(past) AS earlier FROM lagged) GROUP BY name, lag_rows"""
+
+
 def value_histograms(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Counts of the target and of the weight in 50 equal-width bins."""
     return distributions.histograms(panel(spark, sf_dir, *_PLOTTED), _PLOTTED)

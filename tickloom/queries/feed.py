@@ -40,13 +40,7 @@ def merge_arrivals(spark: SparkSession, sf_dir: str) -> DataFrame:
     return keep_columns(merged, IDENTIFIERS, **PACKED_VALUES, origin="origin")
 
 
-_MERGED = f"""(
-    SELECT *, if(row_id IN (SELECT row_id FROM market_panel), 'updated', 'inserted') AS origin
-    FROM {sql.CURRENT_ARRIVALS}
-    UNION ALL BY NAME
-    SELECT *, 'kept' AS origin FROM {sql.PANEL} ANTI JOIN {sql.ACCEPTED_ARRIVALS} USING (row_id))"""
-
-MERGE_ARRIVALS_SQL = f"SELECT {sql.IDS}, {sql.PACKED}, origin FROM {_MERGED}"
+MERGE_ARRIVALS_SQL = f"SELECT {sql.IDS}, {sql.PACKED}, origin FROM {sql.MERGED_PANEL}"
 
 
 def refresh_series_features(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -55,7 +49,7 @@ def refresh_series_features(spark: SparkSession, sf_dir: str) -> DataFrame:
     return refresh_features(spark, panel_path(sf_dir), arrivals, scratch_path(spark, "refreshed"))
 
 
-REFRESH_SERIES_FEATURES_SQL = sql.series_columns(STANDARD_SUFFIXES, [TARGET], _MERGED)
+REFRESH_SERIES_FEATURES_SQL = sql.series_columns(STANDARD_SUFFIXES, [TARGET], sql.MERGED_PANEL)
 
 
 def stream_ingest_arrivals(spark: SparkSession, sf_dir: str) -> DataFrame:

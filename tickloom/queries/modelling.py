@@ -16,10 +16,10 @@ from tickloom.models.training import Model, TrainingSet, load_model, predict_wit
 from tickloom.operators.indicators import Lags
 from tickloom.operators.series import add_series_features, output_names
 from tickloom.operators.splits import label_test_rows, later_dates, random_split, sides
-from tickloom.plans import reduce, train
+from tickloom.plans import forecast, reduce, stability, train
 from tickloom.plans.compare import compare_feature_sets
 from tickloom.plans.end_to_end import run_all
-from tickloom.queries.market import CANDIDATES, TARGET, panel, panel_path, spread_panel
+from tickloom.queries.market import CANDIDATES, TARGET, panel, panel_path, spread_panel, table_path
 from tickloom.session import concurrently
 from tickloom.sources.schemas import FEATURES, RESPONDERS
 from tickloom.sources.scratch import scratch_path
@@ -158,6 +158,18 @@ def responder_ablation(spark: SparkSession, sf_dir: str) -> DataFrame:
     return validation.compare_input_sets(labelled, input_sets)
 
 
+def holdout_stability(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The chosen features and ridge scores under five seeds, with a tenth and a fifth of the rows held out."""
+    runs = stability.holdout_stability(spark, panel_path(sf_dir), scratch_path(spark, "stability"))
+    return runs.selectExpr("seed", "int(round(100 * test_share)) AS test_percent", "* EXCEPT (seed, test_share)")
+
+
+def forecast_new_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """A ridge model of the panel applied to the feed's new rows, with features that continue their series."""
+    arrivals = table_path(sf_dir, "panel_arrivals")
+    return forecast.forecast_new_rows(spark, panel_path(sf_dir), arrivals, scratch_path(spark, "forecast"))
+
+
 def feature_set_comparison(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Scores on later dates of boosted models with the baseline, intermediate and final feature sets."""
     return compare_feature_sets(spark, panel_path(sf_dir), scratch_path(spark, "feature-sets"))

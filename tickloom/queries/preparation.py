@@ -156,6 +156,15 @@ FORWARD_FILL_SQL = f"""
     FROM {sql.PANEL} WINDOW w AS (PARTITION BY symbol_id ORDER BY date_id, time_id, row_id)"""
 
 
+def whole_table_forward_fill(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The last known weight and feature values carried across gaps, with the whole panel as one series."""
+    filled = series.forward_fill(panel(spark, sf_dir, *IDENTIFIERS, *_CARRIED), _CARRIED, series=())
+    return keep_columns(filled, [*IDENTIFIERS, "weight"], features=array_of(FEATURES))
+
+
+WHOLE_TABLE_FORWARD_FILL_SQL = FORWARD_FILL_SQL.replace("PARTITION BY symbol_id ", "")
+
+
 def impute_knn(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Missing responders filled from the five most similar rows of the whole panel."""
     return imputation.impute_knn(panel(spark, sf_dir, "row_id", *RESPONDERS), RESPONDERS)
