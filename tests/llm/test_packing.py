@@ -56,10 +56,14 @@ def test_a_hot_source_and_a_large_cluster_are_spread_and_packed_tightly(spark):
     lengths = {doc: rng.randint(1, 250) for doc in sources} | {7: 50_000}
     rows = [(doc, lengths[doc], sources[doc], clusters[doc]) for doc in sources]
     docs = spark.createDataFrame(rows, "doc_id long, size int, site string, copies long")
-    first, second = (pack(t, t["size"], 100, t["site"], t["copies"], 1000) for t in (docs, docs.repartition(5)))
-    sequences = checked_sequences(first, lengths.items(), 100, sources, clusters)
+    arguments = (F.col("size"), 100, F.col("site"), F.col("copies"))
+    sequences = checked_sequences(pack(docs, *arguments), lengths.items(), 100, sources, clusters)
     assert sum(lengths.values()) > 0.98 * 100 * len(sequences)
-    assert bag(first) == bag(second)
+
+    first, second = (pack(table, *arguments, pool_pieces=300) for table in (docs, docs.repartition(5)))
+    checked_sequences(first, lengths.items(), 100, sources, clusters)
+    pools = bag(first.selectExpr("shiftright(sequence_id, 32)"))
+    assert bag(first) == bag(second) and max(pools.values()) < 1.2 * 300
 
 
 def test_odd_rows_are_all_packed(spark):

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import struct
 from pathlib import Path
 
 import pyarrow as pa
@@ -11,7 +12,7 @@ from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 from tokenizers.models import Unigram
 
-from tests.llm.corpora import bag, documents, odd_rows, prose, stored_texts, words
+from tests.llm.corpora import bag, documents, odd_rows, prose, stored_texts
 from tickloom.llm.queries import PIECE_MODEL, unigram_token_counts
 from tickloom.llm.token_counts import UnigramCounter, count_tokens
 from tickloom.llm.vocabularies import Pieces, tokenizer_file
@@ -49,11 +50,13 @@ def test_the_longer_last_piece_wins_a_tie_even_with_more_pieces():
     assert UnigramCounter(scores, byte_fallback=False).count("abcde") == 3
 
 
-def test_sentencepiece_counts_alike_as_a_unigram_model(spark):
-    path = tokenizer_file(PIECE_MODEL)
-    processor = SentencePieceProcessor(model_proto=Path(path).read_bytes() + AS_UNIGRAM)
-    rows = list(enumerate(word for word in words(prose(1, 500)) if word.isascii()))
-    assert bag(count_tokens(documents(spark, rows), path)) == bag((doc, len(processor.encode(text))) for doc, text in rows)
+def test_sentencepiece_counts_alike_as_a_unigram_model(spark, tmp_path):
+    # SentencePiece sums in single precision, where the file's score of -1e9 for spaces would swallow all others.
+    model = Path(tokenizer_file(PIECE_MODEL)).read_bytes().replace(struct.pack("<f", -1e9), struct.pack("<f", -3e4))
+    (path := tmp_path / "unigram.model").write_bytes(model + AS_UNIGRAM)
+    processor, rows = SentencePieceProcessor(str(path)), [(seed, prose(seed, 40)) for seed in range(200)]
+    expected = [(doc_id, len(processor.encode(text))) for doc_id, text in rows]
+    assert bag(count_tokens(documents(spark, rows), str(path))) == bag(expected)
 
 
 def test_counts_of_the_stored_corpus(spark, tiny_market, library_count):
