@@ -35,7 +35,8 @@ def prose(seed: int, words: int) -> str:
     rng = random.Random(seed)
     syllables = ["th", "er", "on", "an", "re", "in", "tion", "ble", "ou", "ea", "sch", "é", "ñ", "st", "ly"]
     parts = ["".join(rng.choices(syllables, k=rng.randint(1, 4))) for _ in range(words)]
-    return "".join(part + rng.choices([" ", ", ", ". ", ".\n"], [20, 2, 1, 1])[0] for part in parts).strip(" ,.\n") + "."
+    text = "".join(part + rng.choices([" ", ", ", ". ", ".\n"], [20, 2, 1, 1])[0] for part in parts)
+    return text.strip(" ,.\n") + "."
 
 
 def words(text: str | None) -> list[str]:

@@ -49,7 +49,7 @@ def test_every_stage_acts_on_what_the_last_one_kept(spark):
     assert {row.doc_id for row in corpus_pipeline.STAGES[-1][1](spark, docs, "").collect()} == {1, 3, 5, 6}
 
 
-@pytest.mark.parametrize("rows, packed", [(odd_rows(), {None, 50, -(2**63), 2**62 + 1}), ([], set())], ids=["odd", "empty"])
+@pytest.mark.parametrize("rows, packed", [(odd_rows(), {None, 50, -(2**63), 2**62 + 1}), ([], set())])
 def test_odd_tables_pass_through_all_stages(spark, tmp_path, rows, packed):
     table(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
     assert {row.doc_id for row in corpus_pipeline.run(spark, str(tmp_path)).collect()} == packed

@@ -28,7 +28,8 @@ def test_estimates_are_exact_while_the_sketch_holds_every_shingle(spark):
     for (a, b), found in zip(pairs, estimates(spark, BottomK(), pairs), strict=True):
         left, right = shingles(a), shingles(b)
         both = len(left & right)
-        assert tuple(found) == (both / len(left | right) if left | right else 1, both / len(left) if left else 1, len(left))
+        resemblance = both / len(left | right) if left | right else 1
+        assert tuple(found) == (resemblance, both / len(left) if left else 1, len(left))
 
 
 def test_estimates_of_long_texts_are_close(spark):

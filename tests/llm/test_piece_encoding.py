@@ -15,6 +15,7 @@ from tickloom.llm.piece_encoding import PieceCodec, decode, encode
 from tickloom.llm.queries import PIECE_MODEL, dropout_encodings
 from tickloom.llm.vocabularies import Pieces, tokenizer_file
 
+ANY_TEXT = st.text(st.characters(codec="utf-8") | st.sampled_from("the ▁\n"))
 TEXTS = [text or "" for text in ODD_TEXTS] + [prose(1, 40), " " * 100 + "x", "the" * 50, "=" * 63, "=" * 64, "in" * 32]
 
 
@@ -32,7 +33,7 @@ def plain_agenda(pieces: Pieces, text: str, key: int, dropout: float) -> list[in
     """Over the whole text, make the best merge that is not skipped until there is none."""
     symbols = list(enumerate(text and f" {text}".replace(" ", "▁")))
     while True:
-        pairs = [(slot, start, left + right) for slot, ((start, left), (_, right)) in enumerate(zip(symbols, symbols[1:]))]
+        pairs = [(slot, start, left + symbols[slot + 1][1]) for slot, (start, left) in enumerate(symbols[:-1])]
         pairs = [pair for pair in pairs if pair[2] in pieces.ids]
         draws = scramble(np.array([key + (start << 32) + pieces.ids[piece] for _, start, piece in pairs], np.uint64))
         allowed = [pair for pair, draw in zip(pairs, draws.tolist()) if draw >= dropout * 2**64]
@@ -40,8 +41,10 @@ def plain_agenda(pieces: Pieces, text: str, key: int, dropout: float) -> list[in
             break
         slot, start, piece = max(allowed, key=lambda pair: (pieces.scores[pair[2]], -pair[0]))
         symbols[slot : slot + 2] = [(start, piece)]
-    spelled = ([pieces.ids[s]] if s in pieces.ids else [pieces.byte_ids[byte] for byte in s.encode()] for _, s in symbols)
-    return [number for ids in spelled for number in ids]
+    ids = []
+    for _, symbol in symbols:
+        ids += [pieces.ids[symbol]] if symbol in pieces.ids else [pieces.byte_ids[byte] for byte in symbol.encode()]
+    return ids
 
 
 def test_without_dropout_the_ids_are_the_librarys(codec, pieces, tiny_market):
@@ -57,7 +60,7 @@ def test_dropout_equals_a_plain_agenda(codec, pieces, dropout):
 
 
 @settings(deadline=None)
-@given(st.lists(st.text(st.characters(codec="utf-8") | st.sampled_from("the ▁\n")), min_size=1), st.integers(0, 2**64 - 1))
+@given(st.lists(ANY_TEXT, min_size=1), st.integers(0, 2**64 - 1))
 def test_any_text_decodes_to_itself(codec, texts, key):
     ids = codec.encode(texts, np.full(len(texts), key, np.uint64), 0.3)
     assert codec.decode(ids).to_pylist() == [text.encode() for text in texts]

@@ -70,5 +70,6 @@ def test_odd_rows_and_labels(spark):
 
 def test_examples_are_bounded_and_may_be_absent(spark):
     docs = documents(spark, [(doc_id, prose(doc_id, 30)) for doc_id in range(30)])
-    assert len(QualityClassifier.fit(docs, labels(spark, [(n, n % 2) for n in range(90)]), max_examples=10).labels) == 10
+    marks = labels(spark, [(doc_id, doc_id % 2) for doc_id in range(90)])
+    assert len(QualityClassifier.fit(docs, marks, max_examples=10).labels) == 10
     assert {row.score for row in QualityClassifier.fit(docs, labels(spark, [])).score(docs).collect()} == {0.5}

@@ -18,6 +18,8 @@ from tickloom.llm.bwt import merge_transforms, suffix_array
 from tickloom.llm.queries import repeated_passages
 from tickloom.llm.repeats import RepeatedPassages
 
+SHARD = st.lists(st.sampled_from([0, 97, 255]), min_size=1, max_size=40)
+
 
 def expected_cuts(rows, width: int = 50) -> list[tuple]:
     texts = [(doc_id, math.inf if doc_id is None else doc_id, (text or "").encode()) for doc_id, text in rows]
@@ -33,11 +35,12 @@ def expected_cuts(rows, width: int = 50) -> list[tuple]:
 
 
 def found_cuts(finder: RepeatedPassages, docs) -> list[tuple]:
-    return [(row.doc_id, row.n_bytes, tuple(map(tuple, row.spans)), bytes(row.kept)) for row in finder.find(docs).collect()]
+    rows = finder.find(docs).collect()
+    return [(row.doc_id, row.n_bytes, tuple(map(tuple, row.spans)), bytes(row.kept)) for row in rows]
 
 
 @settings(deadline=None)
-@given(st.lists(st.lists(st.sampled_from([0, 97, 255]), min_size=1, max_size=40), min_size=1, max_size=4), st.integers(1, 60))
+@given(st.lists(SHARD, min_size=1, max_size=4), st.integers(1, 60))
 def test_merging_gives_the_order_and_common_prefixes_of_all_suffixes(shards, depth):
     prefixes, transforms = [], []
     for shard in map(bytes, shards):
@@ -52,8 +55,10 @@ def test_merging_gives_the_order_and_common_prefixes_of_all_suffixes(shards, dep
 
 
 def test_digests_of_the_stored_corpus(spark, market):
-    cuts = expected_cuts(stored_texts(market).items())
-    expected = [(doc, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest()) for doc, size, spans, kept in cuts]
+    expected = [
+        (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
+        for doc_id, size, spans, kept in expected_cuts(stored_texts(market).items())
+    ]
     assert bag(repeated_passages(spark, market)) == bag(expected)
 
 

@@ -15,8 +15,8 @@ from pyspark.errors import PythonException
 from tokenizers import Tokenizer
 
 from tests.llm.corpora import ODD_TEXTS, bag, documents, odd_rows, prose, stored_texts
-from tickloom.llm.frames import DamagedFile, FrameReader, FrameWriter
 from tickloom.llm.queries import BYTE_TOKENIZER, token_file_digests
+from tickloom.llm.seekable import DamagedFile, FrameReader, FrameWriter
 from tickloom.llm.token_files import write_token_files
 from tickloom.llm.token_ids import TokenEncoder
 from tickloom.llm.vocabularies import tokenizer_file
@@ -56,11 +56,13 @@ def test_encoding_word_by_word_changes_no_id(library, encoder, texts):
 
 def test_other_tokenizers_get_whole_texts():
     other, texts = Tokenizer.from_file(tokenizer_file("word_bpe_49k.json")), [text or "" for text in ODD_TEXTS]
-    assert [ids.tolist() for ids in TokenEncoder(other.to_str()).encode(pa.array(texts))] == [ids_of(other, t) for t in texts]
+    encoded = TokenEncoder(other.to_str()).encode(pa.array(texts))
+    assert [ids.tolist() for ids in encoded] == [ids_of(other, text) for text in texts]
 
 
 def test_digests_of_the_stored_corpus(spark, library, tiny_market):
-    encoded = {doc_id: np.array([*ids_of(library, text), 2], "<u4") for doc_id, text in stored_texts(tiny_market).items()}
+    texts = stored_texts(tiny_market)
+    encoded = {doc_id: np.array([*ids_of(library, text), 2], "<u4") for doc_id, text in texts.items()}
     starts = accumulate(map(len, encoded.values()), initial=0)
     expected = [(doc_id, start, len(ids), zlib.crc32(ids)) for (doc_id, ids), start in zip(encoded.items(), starts)]
     assert bag(token_file_digests(spark, tiny_market)) == bag(expected)

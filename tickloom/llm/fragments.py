@@ -104,7 +104,8 @@ class _Census:
         sightings["place"] = np.minimum.reduceat(runs.starts[order], heads) // PLACE_BYTES
         bounds = run_bounds(slots >> 32)
         buckets = slots[bounds[:-1]] >> 32
-        return pa.table({"lot": pa.repeat(lot["lot"][0], len(buckets)), "bucket": buckets, "records": cut(sightings, bounds)})
+        lots = pa.repeat(lot["lot"][0], len(buckets))
+        return pa.table({"lot": lots, "bucket": buckets, "records": cut(sightings, bounds)})
 
     def reply(self, reports: pa.Table) -> pa.Table:
         """Tell each lot the group of every anchor that it reported to this bucket and that is shared."""
@@ -122,7 +123,8 @@ class _Census:
         replies["tag"], replies["group"] = sightings["tag"][shared] & 0xFFFFFFFE, groups[anchors[shared]]
         bounds = run_bounds(lots[shared])
         lots = lots[shared[bounds[:-1]]]
-        return pa.table({"lot": lots, "bucket": pa.repeat(reports["bucket"][0], len(lots)), "records": cut(replies, bounds)})
+        buckets = pa.repeat(reports["bucket"][0], len(lots))
+        return pa.table({"lot": lots, "bucket": buckets, "records": cut(replies, bounds)})
 
     def extract(self, lot: pa.Table, answers: pa.Table) -> pa.Table:
         """Cut out the stretches of successive windows that belong to one group."""
@@ -156,8 +158,8 @@ def candidate_fragments(texts: DataFrame, width: int, lot_bytes: int = LOT_BYTES
     """Fragments that hold every window of `width` bytes found in two rows, such that equal windows share a `group`.
 
     `texts` has a `key`, a long `holder` and a binary `text`. A fragment has its row's key and holder, its `start`
-    and its `content`. Rows are hashed into lots of about `lot_bytes`. Texts are shuffled once, and a bucket hears of
-    an anchor once per lot, so a passage that most documents share makes no task large.
+    and its `content`. Rows are hashed into lots of about `lot_bytes`, a repeated key counting once. Texts are shuffled
+    once, and a bucket hears of an anchor once per lot, so a passage that most documents share makes no task large.
     """
     size = texts.agg(F.sum(F.octet_length("text") + 64)).first()[0] or 0
     count = max(math.ceil(size / lot_bytes), 1)
@@ -165,7 +167,9 @@ def candidate_fragments(texts: DataFrame, width: int, lot_bytes: int = LOT_BYTES
 
     def lots() -> DataFrame:
         lot = F.pmod(F.xxhash64("key"), F.lit(count)).alias("lot")
-        return texts.select(lot, *(F.col(name).alias(name) for name in ("holder", "key", "text"))).repartition("lot")
+        # Aliases give each use its own column identities, while both still share one exchange.
+        dealt = texts.select(lot, *(F.col(name).alias(name) for name in ("holder", "key", "text"))).repartition("lot")
+        return dealt.dropDuplicates(["lot", "key"])
 
     reports = lots().groupBy("lot").applyInArrow(lambda lot: census.report(lot), _MESSAGES)
     answers = reports.groupBy("bucket").applyInArrow(lambda bucket: census.reply(bucket), _MESSAGES)

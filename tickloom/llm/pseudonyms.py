@@ -119,8 +119,9 @@ def _date(*orders: str) -> Callable[[Feistel, str], str | None]:
         for order in orders:
             old = dict(zip(order, field.findall(value)))
             named = old["m"] in MONTHS
+            month = MONTHS.index(old["m"]) + 1 if named else int(old["m"])
             try:
-                day = datetime.date(int(old["y"]), MONTHS.index(old["m"]) + 1 if named else int(old["m"]), int(old["d"]))
+                day = datetime.date(int(old["y"]), month, int(old["d"]))
             except ValueError:
                 continue
             if FIRST_DATE <= day <= LAST_DATE:

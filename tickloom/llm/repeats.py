@@ -93,8 +93,8 @@ class RepeatedPassages:
                 spans.append(list(maximal_spans(text, parts.as_py() or (), whole_characters)))
                 edges = [0, *(edge for span in spans[-1] for edge in span), len(text)]
                 kept.append(b"".join(text[start:end] for start, end in zip(edges[::2], edges[1::2])))
-            span_lists = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
-            return pa.StructArray.from_arrays([pa.array(spans, span_lists), pa.array(kept, pa.binary())], ["spans", "kept"])
+            span_lists = pa.array(spans, pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()})))
+            return pa.StructArray.from_arrays([span_lists, pa.array(kept, pa.binary())], ["spans", "kept"])
 
         rest = F.struct(*map(quote, docs.drop("text").columns)).alias("rest")
         rows = docs.select(row_key().alias("key"), text_bytes().alias("text"), F.isnull("text").alias("absent"), rest)

@@ -23,7 +23,7 @@ from tickloom.functions.expressions import constant_array, count_at_most
 from tickloom.functions.frames import collect_bounded
 from tickloom.llm.batches import cut, offsets_of, portions, ranges, run_bounds, slabs
 from tickloom.llm.columns import text_or_empty
-from tickloom.llm.frames import FrameReader, FrameWriter
+from tickloom.llm.seekable import FrameReader, FrameWriter
 from tickloom.llm.tables import stored
 from tickloom.llm.token_ids import SLAB_BYTES, shared_encoder
 from tickloom.sources import files
