@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from dataclasses import replace
 
 import numpy as np
 import pandas as pd
@@ -27,6 +28,7 @@ from tickloom.sources.schemas import FEATURES, RESPONDERS
 from tickloom.sources.tables import read_parquet
 
 QUICK_NETWORK = AutoencoderSettings(max_epochs=2)
+QUICK_FINAL = replace(train.FINAL_MODEL, rounds=40)
 QUICK_GRIDS = {
     **train.LINEAR_GRIDS,
     "forest": [RandomForest(10, 3), RandomForest(10, 6)],
@@ -81,7 +83,7 @@ def test_reloaded_models_reproduce_the_leaderboard(spark, datasets, tmp_path):
 
 def test_exported_predictions_cover_the_test_table_and_beat_the_mean(spark, datasets, tmp_path):
     folder, _ = datasets
-    predicted = train.export_predictions(spark, str(folder), str(tmp_path)).toPandas()
+    predicted = train.export_predictions(spark, str(folder), str(tmp_path), learner=QUICK_FINAL).toPandas()
     test = pd.read_parquet(folder / "test_selected_features").merge(predicted, how="outer", validate="1:1")
     assert np.isfinite(test.prediction).all()
     assert mse(test.prediction, test.responder_6) < 0.7 * test.responder_6.var()

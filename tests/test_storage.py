@@ -67,7 +67,7 @@ def test_an_upsert_that_stops_changes_nothing_and_can_be_repeated(spark, tmp_pat
     open_table(spark, tmp_path).upsert(before)
     files_before = rows_by_file(tmp_path)
     with pytest.raises(Exception, match="stopped"):
-        failing = spark.range(1, numPartitions=1).selectExpr("id", "0 AS version", "string(raise_error('stopped')) AS note")
+        failing = spark.range(1).selectExpr("id", "0 AS version", "string(raise_error('stopped')) AS note")
         open_table(spark, tmp_path).upsert(failing)
     assert rows_by_file(tmp_path) == files_before and not open_table(spark, tmp_path).unused_folders()
 

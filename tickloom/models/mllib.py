@@ -38,7 +38,8 @@ def vector_stages(fills: Mapping[str, float], output: str) -> PipelineModel:
 
 
 def _with_vector(df: DataFrame, fills: Mapping[str, float]) -> DataFrame:
-    return df.withColumn(VECTOR, array_to_vector(F.expr(f"array({', '.join(filled(*item) for item in fills.items())})")))
+    values = ", ".join(filled(*item) for item in fills.items())
+    return df.withColumn(VECTOR, array_to_vector(F.expr(f"array({values})")))
 
 
 def training_vectors(rows: DataFrame, n_rows: int, fills: Mapping[str, float], spec: PanelSpec) -> DataFrame:

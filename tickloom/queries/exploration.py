@@ -132,7 +132,8 @@ LAG_CORRELATIONS_SQL = f"""
     SELECT name AS column_name, lag_rows, count(earlier + x) AS n_pairs,
            {sql.correlation("earlier", "x")} AS autocorrelation, count(earlier + y) AS n_target_pairs,
            {sql.correlation("earlier", "y")} AS target_correlation
-    FROM (SELECT name, x, y, unnest({_LAGS}) AS lag_rows, unnest(past) AS earlier FROM lagged) GROUP BY name, lag_rows"""
+    FROM (SELECT name, x, y, unnest({_LAGS}) AS lag_rows, unnest(past) AS earlier FROM lagged)
+    GROUP BY name, lag_rows"""
 
 
 def value_histograms(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.functions.expressions import quote, quote_all
-from tickloom.functions.frames import keep_columns, with_columns
+from tickloom.functions.frames import keep_columns, local_table, with_columns
 from tickloom.sources import files
 from tickloom.sources.ranges import id_ranges
 
@@ -160,14 +160,15 @@ class KeyedTable:
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         schema = f"{self._manifest.schema}, {_COMMIT} bigint, {_REPLACES} boolean"
-        return self.spark.read.schema(schema).parquet(*folders) if folders else self.spark.createDataFrame([], schema).limit(0)
+        return self.spark.read.schema(schema).parquet(*folders) if folders else local_table(self.spark, [], schema)
 
     def _write(self, rows: DataFrame) -> list[_Segment]:
         """A new segment, or none if there are no rows. A write that fails leaves nothing behind."""
         folder, parts = files.OwnedFolder(self.spark, f"{self.path}/segments", "rows"), []
         labelled = rows.selectExpr("*", f"IF({_REPLACES}, 'replacing', 'added') AS _part")
+        ordered = labelled.sortWithinPartitions("_part", *self._layout)
         try:
-            labelled.sortWithinPartitions("_part", *self._layout).write.partitionBy("_part").parquet(folder.path, "append")
+            ordered.write.mode("append").partitionBy("_part").parquet(folder.path)
             parts = files.subfolders(self.spark, folder.path)
         finally:
             if not parts:
