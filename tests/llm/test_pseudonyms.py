@@ -93,7 +93,7 @@ def test_spellings_of_one_value_stay_linked():
         "000-12-3456, 666-12-3456 and 123-00-4567",
         "256.1.1.1, 1.2.3.4.5 and v1.2.3.4",
         "2023-02-29, 13/13/2020 and 1850-01-01",
-        "Version 2.0. costs 1,234.56 in 2024, @handle, ab4111111111111111cd, +1 2",
+        "Version 2.0. costs 1,234.56 in 2024, @handle, 9b4111111111111111c7, +1 2",
         "a" * 200_000 + "@" + "1" * 200_000,
     ],
     ids=lambda text: text[:12],
@@ -102,6 +102,11 @@ def test_invalid_and_harmless_values_stay(text):
     assert REWRITER.rewrite(text) == (text, [])
 
 
+@pytest.mark.parametrize("value", ["4111111111111111", "192.0.2.17", "+1 (202) 555-0143"])
+def test_numbers_are_found_where_a_cut_has_glued_words_to_them(value):
+    assert pseudonym(f"call{value}Then") == f"call{pseudonym(value)}Then"
+
+
 def test_an_invalid_candidate_hides_no_valid_one_and_kinds_can_be_chosen():
     assert pseudonym("1234 4111 1111 1111 1111") == "1234 " + pseudonym("4111 1111 1111 1111")
     assert Pseudonymizer(KEY, ["ip"]).rewrite("2024-01-05 192.0.2.1")[0] == "2024-01-05 " + pseudonym("192.0.2.1")

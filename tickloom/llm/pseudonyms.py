@@ -28,6 +28,11 @@ MONTHS = (
     "July", "August", "September", "October", "November", "December",
 )
 
+# Where a value may stand: apart from letters and digits, though the time of a timestamp may follow; or, for formats
+# that are telling enough, also against a word, but not inside a longer number, a hexadecimal string or a version.
+_APART = r"(?<![0-9A-Za-z])(?<!\d\.)(?:{})(?=T\d\d:|(?![0-9A-Za-z]|\.\d))"
+_AGAINST_WORDS = r"(?=[\d+(])(?<!\d)(?<!\d[.A-Fa-f])(?<!\b[Vv])(?:{})(?![.A-Fa-f]?\d)"
+
 _ALPHANUMERIC = re.compile("[0-9A-Za-z]")
 _FINDINGS = "array<struct<kind: string, start: long, end: long>>"
 
@@ -141,6 +146,7 @@ class Format(NamedTuple):
     kind: str
     pattern: str
     replace: Callable[[Feistel, str], str | None]
+    surroundings: str = _APART
 
 
 _MONTH = f"(?:{'|'.join(MONTHS)})"
@@ -148,14 +154,14 @@ _MONTH = f"(?:{'|'.join(MONTHS)})"
 FORMATS = (
     Format("email", r"(?u:[\w.%+-]){1,64}+@(?:[0-9A-Za-z][0-9A-Za-z-]{0,62}\.){1,8}[A-Za-z]{2,24}", _email),
     Format("iban", r"[A-Z]{2}\d\d(?:[0-9A-Z]{11,30}| [0-9A-Z]{4}(?: (?=[A-Z]{0,3}\d)[0-9A-Z]{1,4}){2,7})", _iban),
-    Format("card", r"\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5}", _card),
+    Format("card", r"\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5}", _card, _AGAINST_WORDS),
     Format("ssn", r"\d{3}-\d\d-\d{4}", _social_security),
-    Format("ip", r"\d{1,3}(?:\.\d{1,3}){3}", _ip_address),
+    Format("ip", r"\d{1,3}(?:\.\d{1,3}){3}", _ip_address, _AGAINST_WORDS),
     Format("date", r"\d{4}-\d\d-\d\d|\d{4}/\d\d/\d\d", _date("ymd")),
     Format("date", r"\d\d?/\d\d?/\d{4}", _date("mdy", "dmy")),
     Format("date", rf"\d\d?\.\d\d?\.\d{{4}}|\d\d? {_MONTH} \d{{4}}", _date("dmy")),
     Format("date", rf"{_MONTH} \d\d?, \d{{4}}", _date("mdy")),
-    Format("phone", r"(?:\+1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[.-]\d{4}", _phone),
+    Format("phone", r"(?:\+1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[.-]\d{4}", _phone, _AGAINST_WORDS),
     Format("phone", r"\+[1-9](?:(?:[ .-]| ?\(|\) ?)?\d){7,14}", _phone),
 )
 
@@ -169,13 +175,15 @@ class Pseudonymizer:
         if not wanted or not wanted <= known:
             raise ValueError(f"choose among the kinds {sorted(known)}")
         self._cipher, chosen = Feistel(key), [entry for entry in FORMATS if entry.kind in wanted]
-        self._formats = [(entry, self._standing_alone(entry.pattern)) for entry in chosen]
-        self._any = self._standing_alone("|".join(entry.pattern for entry in chosen))
+        self._formats = [(entry, self._compile([entry])) for entry in chosen]
+        self._any = self._compile(chosen)
 
     @staticmethod
-    def _standing_alone(pattern: str) -> re.Pattern:
-        """Not as part of a longer word or dotted number. The time of a timestamp may follow."""
-        return re.compile(rf"(?<![0-9A-Za-z])(?<!\d\.)(?:{pattern})(?=T\d\d:|(?![0-9A-Za-z]|\.\d))", re.ASCII)
+    def _compile(formats: Iterable[Format]) -> re.Pattern:
+        patterns: dict[str, list[str]] = {}
+        for entry in formats:
+            patterns.setdefault(entry.surroundings, []).append(entry.pattern)
+        return re.compile("|".join(around.format("|".join(own)) for around, own in patterns.items()), re.ASCII)
 
     def _replacements(self, text: str) -> Iterator[tuple[str, re.Match, str]]:
         position = 0
