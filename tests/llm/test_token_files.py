@@ -115,7 +115,7 @@ def test_no_flipped_or_missing_byte_gives_wrong_content():
     for content in flipped + [whole[:end] for end in range(len(whole))]:
         try:
             reader = FrameReader(pa.BufferReader(content))
-            found = reader.note, reader.read(0), reader.read(1)
+            found = reader.note, *reader.read([0, 1])
         except DamagedFile:
             continue
         assert found == (b"note", b"first", b"second " * 9)

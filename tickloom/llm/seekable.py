@@ -7,6 +7,8 @@ notes, like the table itself, are skippable, so `zstd -d` yields just the conten
 from __future__ import annotations
 
 import struct
+from collections.abc import Iterator, Sequence
+from itertools import pairwise
 from typing import BinaryIO
 
 import numpy as np
@@ -14,7 +16,7 @@ import pyarrow as pa
 import xxhash
 import zstandard
 
-from tickloom.llm.batches import offsets_of
+from tickloom.llm.batches import offsets_of, run_bounds
 
 # The format's magic numbers, its flag for checksums, and the layouts of a skippable frame's header,
 # a table entry and the table's footer.
@@ -74,20 +76,24 @@ class FrameReader:
         if self._offsets[-1] != table_start - header:
             raise DamagedFile("the seek table does not match the file's length")
 
-        noted = self._frame(frames - 1)
+        [noted] = self._frames(frames - 1, frames)
         self.note = noted[header:-4]
         if struct.pack("<I", _checksum(self.note)) != noted[-4:]:
             raise DamagedFile("the file's note fails its checksum")
 
-    def read(self, number: int) -> bytes:
-        try:
-            content = self._decompressor.decompress(self._frame(number))
-        except zstandard.ZstdError as error:
-            raise DamagedFile(f"frame {number} cannot be decompressed") from error
-        if len(content) != self.sizes[number] or _checksum(content) != self._checksums[number]:
-            raise DamagedFile(f"frame {number} fails its checksum")
-        return content
-
-    def _frame(self, number: int) -> bytes:
-        start, end = self._offsets[number : number + 2].tolist()
-        return self._file.read_at(end - start, start)
+    def read(self, numbers: Sequence[int]) -> Iterator[bytes]:
+        """The checked content of these frames. Successive ones are fetched in one request."""
+        for first, end in pairwise(run_bounds(np.subtract(numbers, np.arange(len(numbers))))):
+            for number, frame in enumerate(self._frames(numbers[first], numbers[end - 1] + 1), numbers[first]):
+                try:
+                    content = self._decompressor.decompress(frame)
+                except zstandard.ZstdError as error:
+                    raise DamagedFile(f"frame {number} cannot be decompressed") from error
+                if len(content) != self.sizes[number] or _checksum(content) != self._checksums[number]:
+                    raise DamagedFile(f"frame {number} fails its checksum")
+                yield content
+
+    def _frames(self, first: int, end: int) -> list[bytes]:
+        offsets = self._offsets[first : end + 1].tolist()
+        fetched = self._file.read_at(offsets[-1] - offsets[0], offsets[0])
+        return [fetched[start - offsets[0] : stop - offsets[0]] for start, stop in pairwise(offsets)]

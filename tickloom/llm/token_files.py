@@ -148,7 +148,7 @@ def _documents(reader: FrameReader, entry: dict, wanted: np.ndarray | None, pack
         frames = ranges(firsts, np.searchsorted(named, wanted, "right") - firsts)
     for first, end in portions(4 * lengths[frames], SLAB_BYTES):
         chosen = frames[first:end]
-        ids = np.frombuffer(b"".join(map(reader.read, chosen.tolist())), f"<u{entry['id_bytes']}")
+        ids = np.frombuffer(b"".join(reader.read(chosen.tolist())), f"<u{entry['id_bytes']}")
         bounds = offsets_of(lengths[chosen])
         column = cut(ids.astype("<u4"), bounds) if packed else pa.ListArray.from_arrays(bounds, ids.astype(np.int64))
         columns = [doc_ids.take(chosen), starts[chosen], lengths[chosen], column]
