@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tickloom.llm.batches import cut, flatten, offsets_of, ranges, run_bounds, scramble
 
-LOT_BYTES = 4 << 20
+LOT_BYTES, MAX_LOT_BYTES = 4 << 20, 64 << 20
 PLACE_BYTES = 512
 MAX_FRAGMENT_WINDOWS = 4096
 WINDOWS_AT_ONCE = 1 << 15
@@ -158,11 +158,12 @@ def candidate_fragments(texts: DataFrame, width: int, lot_bytes: int = LOT_BYTES
     """Fragments that hold every window of `width` bytes found in two rows, such that equal windows share a `group`.
 
     `texts` has a `key`, a long `holder` and a binary `text`. A fragment has its row's key and holder, its `start`
-    and its `content`. Rows are hashed into lots of about `lot_bytes`, a repeated key counting once. Texts are shuffled
-    once, and a bucket hears of an anchor once per lot, so a passage that most documents share makes no task large.
+    and its `content`. Rows are hashed into lots of `lot_bytes` or more, a repeated key counting once. Texts are
+    shuffled once, and a bucket hears of an anchor once per lot, so a passage in most documents makes no task large.
     """
     size = texts.agg(F.sum(F.octet_length("text") + 64)).first()[0] or 0
-    count = max(math.ceil(size / lot_bytes), 1)
+    # Every lot writes to every bucket. On a huge corpus lots grow, so that a message still holds over a dozen anchors.
+    count = max(math.ceil(size / max(lot_bytes, min(math.isqrt(160 * size), MAX_LOT_BYTES))), 1)
     census = _Census(width, count)
 
     def lots() -> DataFrame:
