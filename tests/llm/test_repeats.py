@@ -83,13 +83,13 @@ def test_tables_without_any_repeat(spark, rows):
     assert bag(found_cuts(RepeatedPassages(), documents(spark, rows))) == bag(expected_cuts(rows))
 
 
-@pytest.mark.parametrize("width", [2, 13, 50])
-def test_small_lots_and_crowded_groups_change_nothing(spark, width):
+@pytest.mark.parametrize("width, max_group_bytes", [(2, 4000), (13, 4000), (50, 4000), (50, 300)])
+def test_small_lots_and_crowded_groups_change_nothing(spark, width, max_group_bytes):
     rng, original = random.Random(width), prose(1, 150)
     edited = [original[:at] + prose(at, 2) + original[at + 5 :] for at in rng.sample(range(len(original)), 60)]
     texts = edited + [original] * 20 + ["".join(rng.choices("ab", k=150)) for _ in range(20)]
     rows = list(zip(rng.sample(range(1000), len(texts)), texts))
-    finder = RepeatedPassages(width, lot_bytes=8000, max_group_bytes=4000)
+    finder = RepeatedPassages(width, lot_bytes=8000, max_group_bytes=max_group_bytes)
     assert bag(found_cuts(finder, documents(spark, rows))) == bag(expected_cuts(rows, width))
 
 

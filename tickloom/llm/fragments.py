@@ -10,6 +10,7 @@ A collision of hashes only adds fragments in which the search finds nothing.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -19,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.llm.batches import cut, flatten, offsets_of, ranges, run_bounds, scramble
+from tickloom.llm.batches import cut, flatten, offsets_of, ranges, run_bounds, scramble, slabs
 
 LOT_BYTES, MAX_LOT_BYTES = 4 << 20, 64 << 20
 PLACE_BYTES = 512
@@ -43,14 +44,57 @@ def _slide(values: np.ndarray, width: int, combine) -> np.ndarray:
     return values
 
 
-def window_anchors(data: np.ndarray, width: int) -> np.ndarray:
-    """The anchor of each window, never 0. Strings of two thirds of a window are seldom equal by chance."""
-    gram = max(2 * width // 3, 1)
+def anchor_bytes(width: int) -> int:
+    """Strings of two thirds of a window are seldom equal by chance, and yet each anchors many windows in a row."""
+    return max(2 * width // 3, 1)
+
+
+def window_anchors(data: np.ndarray, width: int, gram: int) -> np.ndarray:
+    """The anchor of each window among its strings of `gram` bytes, never 0."""
     factors = scramble(np.arange(1, gram + 1, dtype=np.uint64)) | 1
     hashes = _slide(data * factors[0], gram, lambda left, right, reach: left * factors[reach] + right)
     return _slide(hashes, width - gram + 1, lambda left, right, _: np.minimum(left, right)) | 1
 
 
+def anchor_runs(data: np.ndarray, offsets: np.ndarray, width: int, gram: int) -> tuple[np.ndarray, ...]:
+    """The first window, the end and the well-mixed anchor of every run of windows that have the same one.
+
+    `offsets` bound the texts in `data`, and no window reaches from one text into the next.
+    """
+    windows = np.maximum(np.diff(offsets) - width + 1, 0)
+    stretches = np.column_stack([windows, np.diff(offsets) - windows]).ravel()
+    inside = np.repeat(np.tile([True, False], len(windows)), stretches)
+
+    starts, anchors = [], []
+    last = max(len(data) - width + 1, 0)
+    for first in range(0, last, WINDOWS_AT_ONCE):
+        end = min(first + WINDOWS_AT_ONCE, last)
+        values = window_anchors(data[first : end + width - 1], width, gram) * inside[first:end]
+        changes = run_bounds(values)[:-1]
+        starts.append(first + changes)
+        anchors.append(values[changes])
+    bounds, anchors = np.concatenate([*starts, [last]]), np.concatenate([*anchors, np.empty(0, np.uint64)])
+    real = np.flatnonzero(anchors)
+    return bounds[real], bounds[real + 1], scramble(anchors[real])
+
+
+def split_by_anchor(fragments: DataFrame, width: int, gram: int) -> DataFrame:
+    """Cut fragments into the runs of one anchor, which is their new `group`. Each knows its `parent` and `start`."""
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for slab in slabs(batches, WINDOWS_AT_ONCE):
+            data, offsets = flatten(slab["text"])
+            starts, ends, anchors = anchor_runs(data, offsets, width, gram)
+            rows, lengths = np.searchsorted(offsets, starts, "right") - 1, ends - starts + width - 1
+            content = cut(data[ranges(starts, lengths)], offsets_of(lengths))
+            origins = [slab["holder"].take(rows), slab["fragment"].take(rows), starts - offsets[rows]]
+            names = ["group", "content", "holder", "parent", "start"]
+            yield pa.record_batch([anchors.view(np.int64), content, *origins], names)
+
+    rows = fragments.select("fragment", "holder", F.col("content").alias("text"))
+    return rows.mapInArrow(split, "group long, content binary, holder long, parent binary, start long")
+
+
 class _Runs(NamedTuple):
     """The runs of windows with one anchor in a lot. A slot is an anchor's bucket above its 32-bit tag."""
 
@@ -76,23 +120,9 @@ class _Census:
         # A fixed order makes a retried task name the same places.
         docs = lot.sort_by("key")
         data, offsets = flatten(docs["text"])
-        windows = np.maximum(np.diff(offsets) - self.width + 1, 0)
-        stretches = np.column_stack([windows, np.diff(offsets) - windows]).ravel()
-        inside = np.repeat(np.tile([True, False], len(windows)), stretches)
-
-        starts, anchors = [], []
-        last = max(len(data) - self.width + 1, 0)
-        for first in range(0, last, WINDOWS_AT_ONCE):
-            end = min(first + WINDOWS_AT_ONCE, last)
-            values = window_anchors(data[first : end + self.width - 1], self.width) * inside[first:end]
-            changes = run_bounds(values)[:-1]
-            starts.append(first + changes)
-            anchors.append(values[changes])
-        bounds, anchors = np.concatenate([*starts, [last]]), np.concatenate([*anchors, np.empty(0, np.uint64)])
-        real = np.flatnonzero(anchors)
-        codes = scramble(anchors[real])
-        slots = (codes >> 32) * self.buckets >> 32 << 32 | codes & 0xFFFFFFFE
-        return _Runs(docs, data, offsets, bounds[real], bounds[real + 1], slots.view(np.int64))
+        starts, ends, anchors = anchor_runs(data, offsets, self.width, anchor_bytes(self.width))
+        buckets = ((anchors >> 32) * self.buckets) >> 32
+        return _Runs(docs, data, offsets, starts, ends, (buckets << 32 | anchors & 0xFFFFFFFE).view(np.int64))
 
     def report(self, lot: pa.Table) -> pa.Table:
         """Tell each bucket of the lot's anchors in it, once each however often they occur."""

@@ -7,7 +7,7 @@ the input. `fragments` brings possible repeats together in small groups, and `bw
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,16 +19,21 @@ from tickloom.functions.expressions import quote
 from tickloom.llm.batches import flatten, portions, run_bounds, whole_groups
 from tickloom.llm.bwt import NOBODY, earliest_holders
 from tickloom.llm.columns import row_key, text_bytes
-from tickloom.llm.fragments import LOT_BYTES, candidate_fragments
+from tickloom.llm.fragments import LOT_BYTES, anchor_bytes, candidate_fragments, split_by_anchor
 from tickloom.llm.tables import Store, interim_tables, stored
 
 MERGE_BYTES = 96 << 10
-MAX_GROUP_BYTES = 2 << 20
+MAX_GROUP_BYTES = 512 << 10
 
 _RUNS = "fragment binary, first long, end long, earliest long"
 _CUT = "spans array<struct<start: long, end: long>>, kept binary"
 
 
+def _identified(fragments: DataFrame) -> DataFrame:
+    """Add `fragment`, which is the same for all copies of one content."""
+    return fragments.withColumn("fragment", F.unhex(F.sha2("content", 256)))
+
+
 def _continues_character(text: bytes, position: int) -> bool:
     return position < len(text) and text[position] & 0xC0 == 0x80
 
@@ -106,23 +111,33 @@ class RepeatedPassages:
         texts = docs.select(holder, row_key().alias("key"), text_bytes().alias("text"))
         candidates = candidate_fragments(texts, self.min_bytes, self.lot_bytes)
         with interim_tables() as store:
-            copies = store(candidates.withColumn("fragment", F.unhex(F.sha2("content", 256))), "fragments")
-            repeats = copies.join(self._runs(copies, store), "fragment").where("earliest < holder")
+            copies = store(_identified(candidates), "fragments")
+            runs = self._runs(copies, store, finer=[anchor_bytes(self.min_bytes), self.min_bytes])
+            repeats = copies.join(runs, "fragment").where("earliest < holder")
             span = F.array(F.col("start") + F.col("first"), F.col("start") + F.col("end"))
             return stored(repeats.groupBy("key").agg(F.collect_set(span).alias("found")), "repeats")
 
-    def _runs(self, copies: DataFrame, store: Store) -> DataFrame:
-        """The stretches of each distinct fragment, with the `earliest` holder of their windows."""
-        lengths = copies.select("group", "fragment", F.length("content").alias("bytes")).distinct()
-        sizes = lengths.groupBy("group").agg(F.sum("bytes").alias("bytes"))
-        crowded = store(sizes.where(F.col("bytes") > self.max_group_bytes).select("group"), "crowded-groups")
+    def _runs(self, copies: DataFrame, store: Store, finer: Sequence[int]) -> DataFrame:
+        """The stretches of each distinct fragment, with the `earliest` holder of their windows.
 
+        A group that is too large for one merge, as many near copies make it, is split by anchors of the `finer`
+        lengths in turn. The last length is the window's own, which gives every distinct window a group.
+        """
         distinct = copies.groupBy("fragment", "group", "content").agg(F.min("holder").alias("holder"))
-        groups = distinct.join(crowded, "group", "left_anti").repartition("group").sortWithinPartitions("group")
-        runs = groups.mapInArrow(self._merge, _RUNS)
-        if crowded.isEmpty():
-            return runs
-        return runs.unionByName(self._by_window(distinct.join(crowded, "group", "left_semi"), store))
+        lengths = copies.select("group", "fragment", F.length("content").alias("bytes")).distinct()
+        too_large = lengths.groupBy("group").agg(F.sum("bytes").alias("bytes")).where(f"bytes > {self.max_group_bytes}")
+        if not finer or (crowded := store(too_large.select("group"), "crowded-groups")).isEmpty():
+            return self._merged(distinct)
+
+        split = split_by_anchor(distinct.join(crowded, "group", "left_semi"), self.min_bytes, finer[0])
+        parts = store(_identified(split), "parts")
+        pieced = parts.join(self._runs(parts, store, finer[1:]), "fragment").selectExpr(
+            "parent AS fragment", "start + first AS first", "start + end AS end", "earliest"
+        )
+        return self._merged(distinct.join(crowded, "group", "left_anti")).unionByName(pieced)
+
+    def _merged(self, fragments: DataFrame) -> DataFrame:
+        return fragments.repartition("group").sortWithinPartitions("group").mapInArrow(self._merge, _RUNS)
 
     def _merge(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in whole_groups(batches, ["group"]):
@@ -131,13 +146,3 @@ class RepeatedPassages:
                 part = rows[bounds[first_group] : bounds[end_group]].sort_by("holder")
                 strings, *runs = earliest_holders(*flatten(part["content"]), part["holder"].to_numpy(), self.min_bytes)
                 yield pa.record_batch([part["fragment"].take(strings), *runs], ["fragment", "first", "end", "earliest"])
-
-    def _by_window(self, fragments: DataFrame, store: Store) -> DataFrame:
-        """Split groups that are too large for one merge all the way, so that every distinct window is a group."""
-        starts = F.explode(F.sequence(F.lit(0).cast("long"), F.length("content") - self.min_bytes)).alias("first")
-        windows = fragments.select("*", starts).selectExpr(
-            "fragment", "holder", "first", f"substr(content, first + 1, {self.min_bytes}) AS content"
-        )
-        holders = store(windows.groupBy("content").agg(F.min("holder").alias("earliest")), "window-holders")
-        labelled = windows.join(holders, "content")
-        return labelled.select("fragment", "first", (F.col("first") + self.min_bytes).alias("end"), "earliest")
