@@ -77,9 +77,9 @@ def test_ablations_equal_applying_the_changed_policies(spark):
 def test_a_new_rule_needs_only_the_stored_measurements(spark):
     ledger = rules.build_ledger(documents(spark, [(1, prose(1, 60)), (2, prose(2, 200))]))
     longer = rules.Policy(4, (rules.Rule(20, "under_100_words", "n_words < 100"),))
-    with pytest.raises(PySparkException, match="judge it again"):
+    with pytest.raises(PySparkException, match="evaluate the rules again"):
         rules.apply_policy(ledger, longer).collect()
-    verdicts = rules.apply_policy(rules.judge(ledger, rules.RULES + longer.rules), longer)
+    verdicts = rules.apply_policy(rules.evaluate(ledger, rules.RULES + longer.rules), longer)
     assert bag(verdicts.select("doc_id", "kept", "policy_version")) == bag([(1, False, 4), (2, True, 4)])
 
 

@@ -61,7 +61,7 @@ class Policy:
     def violations(self) -> Column:
         """This policy's bits among a ledger row's failures. A row made without one of its rules is an error."""
         wanted = mask(self.rules)
-        refusal = F.raise_error(f"the ledger lacks a rule of policy {self.version}: judge it again")
+        refusal = F.raise_error(f"the ledger lacks a rule of policy {self.version}: evaluate the rules again")
         complete = F.col("evaluated").bitwiseAND(wanted) == wanted
         return F.when(complete, F.col("failures").bitwiseAND(wanted)).otherwise(refusal)
 
@@ -154,7 +154,7 @@ def _measured(docs: DataFrame, carried: Column) -> DataFrame:
     return docs.select(carried, F.inline(F.array(measurements(text_or_empty()))))
 
 
-def judge(ledger: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
+def evaluate(ledger: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     """Set `failures`, and `evaluated` with the bits of all `rules`, from the measurements alone."""
     bits = [F.when(F.expr(rule.fails_when), 1 << rule.bit).otherwise(0) for rule in rules]
     failures = reduce(lambda found, bit: found.bitwiseOR(bit), bits, F.lit(0).cast("long"))
@@ -167,7 +167,7 @@ def build_ledger(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     All counts of a null or empty text are 0, so it has too few words. A share exactly at its limit passes. Null
     and repeated ids are passed on as they are, and other columns are ignored.
     """
-    return judge(_measured(docs, F.col("doc_id")), rules)
+    return evaluate(_measured(docs, F.col("doc_id")), rules)
 
 
 def apply_policy(ledger: DataFrame, policy: Policy = STANDARD) -> DataFrame:
@@ -177,7 +177,7 @@ def apply_policy(ledger: DataFrame, policy: Policy = STANDARD) -> DataFrame:
 
 def keep_passing(docs: DataFrame, policy: Policy = STANDARD) -> DataFrame:
     """The rows that a policy keeps, unchanged. They travel beside their ledger rows, so nothing is joined."""
-    ledger = judge(_measured(docs, F.struct(*map(quote, docs.columns)).alias("row")), policy.rules)
+    ledger = evaluate(_measured(docs, F.struct(*map(quote, docs.columns)).alias("row")), policy.rules)
     return ledger.where(policy.keeps()).select("row.*")
 
 

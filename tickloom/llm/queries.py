@@ -105,5 +105,5 @@ def rule_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     ledger = stored(quality_rules.build_ledger(read_documents(spark, sf_dir)), "ledger")
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     base_failed = (~quality_rules.BASE.keeps()).alias("base_failed")
-    judged = quality_rules.apply_policy(ledger, quality_rules.STANDARD)
-    return judged.select("doc_id", *counts, base_failed, "kept", "failures", "policy_version")
+    verdicts = quality_rules.apply_policy(ledger, quality_rules.STANDARD)
+    return verdicts.select("doc_id", *counts, base_failed, "kept", "failures", "policy_version")

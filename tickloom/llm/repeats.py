@@ -1,7 +1,7 @@
 """Suffix-array deduplication: removing passages that an earlier document already has.
 
 A byte goes if it lies in a window of `min_bytes` that also occurs in a document with a smaller id, as in Lee et al.,
-"Deduplicating Training Data Makes Language Models Better" (2022). Matches never cross documents, and are judged on
+"Deduplicating Training Data Makes Language Models Better" (2022). Matches never cross documents, and are sought in
 the input. `fragments` brings possible repeats together in small groups, and `bwt` finds the true ones there.
 """
 
