@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.expressions import quote
@@ -34,6 +34,15 @@ def _identified(fragments: DataFrame) -> DataFrame:
     return fragments.withColumn("fragment", F.unhex(F.sha2("content", 256)))
 
 
+def _coalesced(runs: DataFrame) -> DataFrame:
+    """Join a fragment's overlapping runs of one holder, so that each of its copies meets as few as possible."""
+    in_order = Window.partitionBy("fragment", "earliest").orderBy("first")
+    apart = F.col("first") > F.lag("end", 1, -1).over(in_order)
+    numbered = runs.withColumn("apart", apart).withColumn("stretch", F.count_if("apart").over(in_order))
+    joined = numbered.groupBy("fragment", "earliest", "stretch")
+    return joined.agg(F.min("first").alias("first"), F.max("end").alias("end")).drop("stretch")
+
+
 def _continues_character(text: bytes, position: int) -> bool:
     return position < len(text) and text[position] & 0xC0 == 0x80
 
@@ -134,7 +143,7 @@ class RepeatedPassages:
         pieced = parts.join(self._runs(parts, store, finer[1:]), "fragment").selectExpr(
             "parent AS fragment", "start + first AS first", "start + end AS end", "earliest"
         )
-        return self._merged(distinct.join(crowded, "group", "left_anti")).unionByName(pieced)
+        return self._merged(distinct.join(crowded, "group", "left_anti")).unionByName(_coalesced(pieced))
 
     def _merged(self, fragments: DataFrame) -> DataFrame:
         return fragments.repartition("group").sortWithinPartitions("group").mapInArrow(self._merge, _RUNS)
