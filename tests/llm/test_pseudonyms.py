@@ -23,7 +23,9 @@ def pseudonym(value: str) -> str:
 
 
 def layout(value: str) -> str:
-    return re.sub("[a-z]", "a", re.sub("[A-Z]", "A", re.sub("[0-9]", "9", value)))
+    for members, mark in {"0-9": "9", "A-Z": "A", "a-z": "a", "à-öø-ÿ": "à", "а-ѿ": "а"}.items():
+        value = re.sub(f"[{members}]", mark, value)
+    return value
 
 
 def digits(value: str) -> str:
@@ -46,6 +48,7 @@ def test_substitution_is_a_permutation_without_fixed_points(size):
     [
         ("email", "Ann.Lee+news42@mail7.example.com"),
         ("email", "müller@example.org"),
+        ("email", "иван.петров@example.org"),
         ("card", "4111111111111111"),
         ("card", "5500-0000-0000-0004"),
         ("card", "3782 822463 10005"),
@@ -86,12 +89,33 @@ def test_spellings_of_one_value_stay_linked():
     assert len({datetime.datetime.strptime(pseudonym(day.strftime(form)), form) for form in formats} - {day}) == 1
 
 
+@pytest.mark.parametrize("name", ["Иван", "Ελένη", "Åsa"])
+def test_mailboxes_of_other_alphabets_change_and_stay_linked_in_either_case(name):
+    mailbox = pseudonym(f"{name}@example.org").partition("@")[0]
+    assert mailbox != name and len(mailbox) == len(name) and mailbox.istitle()
+    assert pseudonym(f"{name}@example.org".upper()).startswith(f"{mailbox.upper()}@")
+
+
+def test_prose_without_spaces_stays_before_an_address():
+    assert pseudonym("連絡先はtaro@example.jp") == "連絡先は" + pseudonym("taro@example.jp")
+
+
+@pytest.mark.parametrize("value", ["2001:db8::8a2e:370:7334", "2001:db8:1:20:300:4000:a:b", "fe80::1"])
+def test_all_spellings_of_an_ipv6_address_get_one_valid_pseudonym(value):
+    address = ipaddress.IPv6Address(value)
+    spellings = [value, value.upper(), address.exploded]
+    assert [len(pseudonym(spelling)) for spelling in spellings] == list(map(len, spellings))
+    [new] = {ipaddress.IPv6Address(pseudonym(spelling)) for spelling in spellings}
+    assert new != address and pseudonym(f"host:{value}, [{value}]:443") == f"host:{new}, [{new}]:443"
+
+
 @pytest.mark.parametrize(
     "text",
     [
         "4111111111111112 and DE88370400440532013000",
         "000-12-3456, 666-12-3456 and 123-00-4567",
         "256.1.1.1, 1.2.3.4.5 and v1.2.3.4",
+        "12:30:45, 2024:01:05, face::add, 0000::0 and 1a2b:3c4d:5e6f:1a2b:3c4d:5e6f:1a2b:3c4d:5e6f",
         "2023-02-29, 13/13/2020 and 1850-01-01",
         "Version 2.0. costs 1,234.56 in 2024, @handle, 9b4111111111111111c7, +1 2",
         "a" * 200_000 + "@" + "1" * 200_000,

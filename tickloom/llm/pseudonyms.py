@@ -8,9 +8,11 @@ none stays itself. No table of values is kept, so nothing is shuffled. Names and
 from __future__ import annotations
 
 import datetime
+import ipaddress
 import re
 import string
 from collections.abc import Callable, Iterable, Iterator
+from functools import cache
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -33,28 +35,45 @@ MONTHS = (
 _APART = r"(?<![0-9A-Za-z])(?<!\d\.)(?:{})(?=T\d\d:|(?![0-9A-Za-z]|\.\d))"
 _AGAINST_WORDS = r"(?=[\d+(])(?<!\d)(?<!\d[.A-Fa-f])(?<!\b[Vv])(?:{})(?![.A-Fa-f]?\d)"
 
-_ALPHANUMERIC = re.compile("[0-9A-Za-z]")
 _FINDINGS = "array<struct<kind: string, start: long, end: long>>"
 
 
+@cache
+def _small_letters(page: int) -> str:
+    """The small letters among 128 code points that have a capital of their own. Page 0 has a to z."""
+    letters = filter(str.isalpha, map(chr, range(128 * page, 128 * (page + 1))))
+    return "".join(letter for letter in letters if letter.upper().lower() == letter != letter.upper())
+
+
+def _alphabet(symbol: str) -> str:
+    """What may stand for a symbol: the digits, the letters near it in Unicode, or nothing if it is to stay."""
+    if symbol in string.digits:
+        return string.digits
+    letters = _small_letters(ord(symbol.lower()[0]) // 128)
+    return letters if symbol.lower() in letters else ""
+
+
 def _symbols(value: str) -> str:
-    return "".join(_ALPHANUMERIC.findall(value)).lower()
+    return "".join(symbol.lower() for symbol in value if _alphabet(symbol))
 
 
 def _refill(layout: str, symbols: Iterable[str]) -> str:
     """Put new symbols in the places of a value's letters and digits, keeping its separators and case."""
     supply = iter(symbols)
-    return _ALPHANUMERIC.sub(lambda old: next(supply).upper() if old[0].isupper() else next(supply), layout)
+    filled = (next(supply) if _alphabet(old) else old for old in layout)
+    return "".join(new.upper() if old.isupper() else new for old, new in zip(layout, filled))
 
 
 def _permuted(cipher: Feistel, symbols: str, purpose: str) -> str:
     """Digits for digits and letters for letters."""
-    alphabets = [string.digits if symbol.isdigit() else string.ascii_lowercase for symbol in symbols]
-    return "".join(cipher.substitute_symbols(symbols, alphabets, purpose))
+    return "".join(cipher.substitute_symbols(symbols, list(map(_alphabet, symbols)), purpose))
 
 
 def _email(cipher: Feistel, value: str) -> str:
-    """The top-level domain stays, and addresses at one host still share a host."""
+    """The top-level domain stays, and addresses at one host still share a host.
+
+    Letters without case stay too: in scripts without spaces they are the prose that runs up to the address.
+    """
     mailbox, domain = value.split("@")
     host, ending = domain.rsplit(".", 1)
     new_mailbox = _refill(mailbox, _permuted(cipher, _symbols(mailbox), f"mailbox at {domain.lower()}"))
@@ -107,6 +126,20 @@ def _ip_address(cipher: Feistel, value: str) -> str | None:
     return ".".join(str(part).zfill(len(old)) for part, old in zip(parts, written))
 
 
+def _ipv6_address(cipher: Feistel, value: str) -> str | None:
+    """Every group keeps its number of significant digits, so an address stays linked however it is shortened."""
+    try:
+        groups = [int(group, 16) for group in ipaddress.IPv6Address(value).exploded.split(":")]
+    except ValueError:
+        return None
+    if not any(map(str.isdigit, value)) or not groups[0]:
+        return None
+    alphabets = [range(16 ** (len(f"{group:x}") - 1), 16 ** len(f"{group:x}")) if group else [0] for group in groups]
+    supply = filter(None, cipher.substitute_symbols(groups, alphabets, "long address"))
+    new = re.sub("[1-9a-f][0-9a-f]*", lambda _: f"{next(supply):x}", value.lower())
+    return new.upper() if value.isupper() else new
+
+
 def _phone(cipher: Feistel, value: str) -> str | None:
     """The last ten digits change, so that a number stays linked with and without its country code."""
     digits = _symbols(value)
@@ -150,6 +183,7 @@ class Format(NamedTuple):
 
 
 _MONTH = f"(?:{'|'.join(MONTHS)})"
+_HEX = "[0-9A-Fa-f]"
 
 FORMATS = (
     Format("email", r"(?u:[\w.%+-]){1,64}+@(?:[0-9A-Za-z][0-9A-Za-z-]{0,62}\.){1,8}[A-Za-z]{2,24}", _email),
@@ -157,6 +191,7 @@ FORMATS = (
     Format("card", r"\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5}", _card, _AGAINST_WORDS),
     Format("ssn", r"\d{3}-\d\d-\d{4}", _social_security),
     Format("ip", r"\d{1,3}(?:\.\d{1,3}){3}", _ip_address, _AGAINST_WORDS),
+    Format("ip", rf"(?<!\b{_HEX}{{4}}:){_HEX}{{4}}(?:::?{_HEX}{{1,4}}){{1,8}}+", _ipv6_address),
     Format("date", r"\d{4}-\d\d-\d\d|\d{4}/\d\d/\d\d", _date("ymd")),
     Format("date", r"\d\d?/\d\d?/\d{4}", _date("mdy", "dmy")),
     Format("date", rf"\d\d?\.\d\d?\.\d{{4}}|\d\d? {_MONTH} \d{{4}}", _date("dmy")),
