@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tests.llm.corpora import bag, documents, odd_rows, stored_texts
-from tickloom.llm.packing import best_fit, pack
+from tickloom.llm.packing import best_fit, pack, pack_ids
 from tickloom.llm.queries import BYTE_TOKENIZER, packed_sequences
 from tickloom.llm.vocabularies import tokenizer_file
 
@@ -79,3 +79,21 @@ def test_the_stored_corpus_is_packed_by_its_token_ids(spark, market):
     sources = dict(spark.read.parquet(f"{market}/documents.parquet").select("doc_id", "source").collect())
     sequences = checked_sequences(packed_sequences(spark, market), lengths.items(), 2048, sources, texts)
     assert sum(lengths.values()) > 0.98 * 2048 * len(sequences)
+
+
+def test_sequences_hold_every_token_once_and_keep_sources_apart(spark):
+    rows = [(doc_id, list(range(1000 * doc_id, 1000 * doc_id + doc_id % 37))) for doc_id in range(200)]
+    rows += [(7, [1, 2, 3]), (7, [1, 2, 3]), (None, [4, 5]), (None, [5, 4]), (300, None), (301, [9] * 1000)]
+    encoded = spark.createDataFrame(rows, "doc_id long, ids array<int>").selectExpr("*", "0 AS key", "0 AS piece")
+    sequences = pack_ids(encoded, 16, source=F.col("doc_id") % 5, pool_pieces=100).collect()
+
+    found = []
+    for row in sequences:
+        sources = [doc_id % 5 for doc_id in row.doc_ids if doc_id is not None]
+        assert len(row.ids) <= 16 and len(set(sources)) == len(sources)
+        for doc_id, first, end in zip(row.doc_ids, row.offsets, [*row.offsets[1:], None], strict=True):
+            found.append((doc_id, *row.ids[first:end]))
+    expected = [(doc_id, *ids[first : first + 16]) for doc_id, ids in rows for first in range(0, len(ids or ()), 16)]
+    assert bag(found) == bag(expected)
+    assert sum(len(row.ids) for row in sequences) > 0.9 * 16 * len(sequences)
+    assert pack_ids(encoded.limit(0), 16).collect() == []

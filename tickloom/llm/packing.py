@@ -20,7 +20,7 @@ from tickloom.llm.tables import stored
 
 POOL_PIECES = 4096
 
-_PLACED = "doc_id long, piece long, token_start long, n_tokens long, sequence_id long, sequence_offset long"
+_PLACED = "key string, doc_id long, piece long, token_start long, n_tokens long, sequence_id long, sequence_offset long"
 
 
 @dataclass
@@ -64,11 +64,11 @@ def _bitmaps(values: pa.ChunkedArray) -> list[int]:
 
 
 def _pack_pool(pool: pa.Table, capacity: int) -> pa.Table:
-    ties = [(name, "ascending") for name in ("doc_id", "piece", "source", "cluster")]
+    ties = [(name, "ascending") for name in ("doc_id", "piece", "source", "cluster", "key")]
     pool = pool.sort_by([("n_tokens", "descending"), *ties])
     placed = best_fit(pool["n_tokens"].to_pylist(), _bitmaps(pool["source"]), _bitmaps(pool["cluster"]), capacity)
     first_id = pool["pool"][0].as_py() << 32
-    pieces = pool.select(["doc_id", "piece", "token_start", "n_tokens"])
+    pieces = pool.select(["key", "doc_id", "piece", "token_start", "n_tokens"])
     pieces = pieces.append_column("sequence_id", pa.array([first_id + number for number, _ in placed]))
     return pieces.append_column("sequence_offset", pa.array([offset for _, offset in placed]))
 
@@ -94,9 +94,51 @@ def pack(
     A null source or cluster conflicts with nothing. A row whose `tokens` is null or not positive has no piece.
     Repeated rows are all packed, null ids stay null, and equal lengths go by id. Other columns are ignored.
     """
+    return _place(docs, None, tokens, capacity, source, cluster, pool_pieces).drop("key")
+
+
+def pack_ids(
+    encoded: DataFrame,
+    capacity: int,
+    source: Column | None = None,
+    cluster: Column | None = None,
+    pool_pieces: int = POOL_PIECES,
+) -> DataFrame:
+    """The training sequences themselves, from rows with a `doc_id` and an array of `ids`, by the rules of `pack`.
+
+    Returns one row per sequence: `sequence_id`, its `ids` without padding, and for its pieces in order their
+    `doc_ids` and the `offsets` at which they start, which is where attention masks and positions start afresh.
+    `encoded` is read twice, so store a costly one first.
+
+    Null or empty `ids` give no piece. Rows with a null or repeated id each keep their own tokens.
+    """
+    key = F.concat_ws(":", F.col("doc_id").cast("string"), F.size("ids"), F.hex(F.xxhash64("ids")))
+    placed = _place(encoded, key, F.size("ids"), capacity, source, cluster, pool_pieces)
+
+    cuts = f"transform(sequence(1, size(ids), {capacity}), first -> slice(ids, first, {capacity}))"
+    rows = encoded.select(key.alias("key"), "ids").where("size(ids) > 0")
+    contents = rows.selectExpr("key", f"posexplode({cuts}) AS (piece, ids)").distinct()
+    pieces = F.sort_array(F.collect_list(F.struct("sequence_offset", "doc_id", "ids"))).alias("pieces")
+    sequences = placed.join(contents, ["key", "piece"]).groupBy("sequence_id").agg(pieces)
+    return sequences.selectExpr(
+        "sequence_id", "flatten(pieces.ids) AS ids", "pieces.doc_id AS doc_ids", "pieces.sequence_offset AS offsets"
+    )
+
+
+def _place(
+    docs: DataFrame,
+    key: Column | None,
+    tokens: Column,
+    capacity: int,
+    source: Column | None,
+    cluster: Column | None,
+    pool_pieces: int,
+) -> DataFrame:
+    """The placed pieces, each with the `key` of its row."""
     if capacity < 1 or pool_pieces < 1:
         raise ValueError("the capacity and the pool size must be positive")
     described = docs.select(
+        F.lit(key).cast("string").alias("key"),
         F.col("doc_id").cast("long"),
         tokens.cast("long").alias("tokens"),
         F.lit(source).cast("string").alias("source"),
@@ -107,7 +149,8 @@ def pack(
 
     numbered = lengths.groupBy(*lengths.columns).count().selectExpr("*", "explode(sequence(1L, count)) AS copy")
     pieces = numbered.selectExpr("*", "explode(sequence(0L, last)) AS piece").selectExpr(
-        f"pmod(xxhash64(doc_id, tokens, source, cluster, copy, piece), {pools}) AS pool",
+        f"pmod(xxhash64(key, doc_id, tokens, source, cluster, copy, piece), {pools}) AS pool",
+        "key",
         "doc_id",
         "piece",
         f"piece * {capacity} AS token_start",
