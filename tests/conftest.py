@@ -13,8 +13,9 @@ from tickloom.session import build_session
 
 
 @pytest.fixture(scope="session")
-def spark() -> SparkSession:
-    session = build_session("local[*]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g"})
+def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
+    settings = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g"}
+    session = build_session("local[*]", settings | {"spark.local.dir": str(tmp_path_factory.mktemp("spark"))})
     session.sparkContext.setLogLevel("OFF")
     return session
 

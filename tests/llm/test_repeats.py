@@ -14,6 +14,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpora import bag, documents, odd_rows, prose, stored_texts
+from tests.measuring import shuffle_bytes_written
 from tickloom.llm.bwt import merge_transforms, suffix_array
 from tickloom.llm.queries import repeated_passages
 from tickloom.llm.repeats import RepeatedPassages
@@ -93,6 +94,17 @@ def test_small_lots_and_crowded_groups_change_nothing(spark, width, max_group_by
     assert bag(found_cuts(finder, documents(spark, rows))) == bag(expected_cuts(rows, width))
 
 
+def test_phrases_that_are_shared_by_chance_cost_little_disk(spark):
+    # Made-up texts of random letters, whose common phrases are longer than an anchor and shorter than a repeat.
+    rng, letters = random.Random(0), "abcdefghijklmnopqrstuvwxyz"
+    phrases = ["".join(rng.choices(letters, k=44)) for _ in range(2000)]
+    texts = ["".join(word + "".join(rng.choices(letters, k=8)) for word in rng.sample(phrases, 40)) for _ in range(300)]
+    rows, cuts = list(enumerate(texts)), []
+    shuffled = shuffle_bytes_written(spark, lambda: cuts.extend(found_cuts(RepeatedPassages(), documents(spark, rows))))
+    assert bag(cuts) == bag(expected_cuts(rows))
+    assert shuffled / sum(map(len, texts)) < 6.5
+
+
 def test_removal_keeps_whole_characters_and_drops_mere_copies(spark):
     # The made-up texts share the second byte of their first character and the first byte of their last.
     shared = "x" * 30 + "y" * 30

@@ -27,12 +27,11 @@ PLACE_BYTES = 512
 MAX_FRAGMENT_WINDOWS = 4096
 WINDOWS_AT_ONCE = 1 << 15
 
-# What a lot reports of an anchor, and what it is told in return. A reported tag's lowest bit says that
-# several of the lot's documents have the anchor.
+# What a lot reports of an anchor. The tag's lowest bit says that several of the lot's documents have the anchor.
 _SIGHTING = np.dtype([("tag", "<u4"), ("place", "<u2")])
-_REPLY = np.dtype([("tag", "<u4"), ("group", "<i8")])
 _MESSAGES = "lot long, bucket long, records binary"
-_FRAGMENTS = "group long, content binary, holder long, key string, start long"
+_REPLIES = "lot long, bucket long, flags binary, groups binary"
+_FRAGMENTS = "group long, content binary, holder long, digest long, start long"
 
 
 def _slide(values: np.ndarray, width: int, combine) -> np.ndarray:
@@ -95,6 +94,12 @@ def split_by_anchor(fragments: DataFrame, width: int, gram: int) -> DataFrame:
     return rows.mapInArrow(split, "group long, content binary, holder long, parent binary, start long")
 
 
+def _flag_places(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For messages with so many flags, each padded to whole bytes: every flag's bit, and the messages' bounds."""
+    bounds = offsets_of((counts + 7) // 8)
+    return ranges(8 * bounds[:-1], counts), bounds
+
+
 class _Runs(NamedTuple):
     """The runs of windows with one anchor in a lot. A slot is an anchor's bucket above its 32-bit tag."""
 
@@ -116,9 +121,14 @@ class _Census:
     width: int
     buckets: int
 
+    @property
+    def _group_type(self) -> str:
+        """A group is a lot above a 16-bit place, and there are as many lots as buckets."""
+        return "<u4" if self.buckets <= 1 << 16 else "<i8"
+
     def _runs(self, lot: pa.Table) -> _Runs:
         # A fixed order makes a retried task name the same places.
-        docs = lot.sort_by("key")
+        docs = lot.sort_by([("digest", "ascending"), ("holder", "ascending")])
         data, offsets = flatten(docs["text"])
         starts, ends, anchors = anchor_runs(data, offsets, self.width, anchor_bytes(self.width))
         buckets = ((anchors >> 32) * self.buckets) >> 32
@@ -138,7 +148,7 @@ class _Census:
         return pa.table({"lot": lots, "bucket": buckets, "records": cut(sightings, bounds)})
 
     def reply(self, reports: pa.Table) -> pa.Table:
-        """Tell each lot the group of every anchor that it reported to this bucket and that is shared."""
+        """Answer each report in its own order: one bit for whether an anchor is shared, and the group if so."""
         reports = reports.sort_by("lot")
         data, offsets = flatten(reports["records"])
         sightings = data.view(_SIGHTING)
@@ -148,22 +158,23 @@ class _Census:
         groups = np.full(len(distinct), np.iinfo(np.int64).max)
         np.minimum.at(groups, anchors, lots << 16 | sightings["place"])
 
-        shared = np.flatnonzero(documents[anchors] > 1)
-        replies = np.empty(len(shared), _REPLY)
-        replies["tag"], replies["group"] = sightings["tag"][shared] & 0xFFFFFFFE, groups[anchors[shared]]
-        bounds = run_bounds(lots[shared])
-        lots = lots[shared[bounds[:-1]]]
-        buckets = pa.repeat(reports["bucket"][0], len(lots))
-        return pa.table({"lot": lots, "bucket": buckets, "records": cut(replies, bounds)})
+        shared, bounds = documents[anchors] > 1, offsets // _SIGHTING.itemsize
+        bits, byte_bounds = _flag_places(np.diff(bounds))
+        flags = np.zeros(8 * byte_bounds[-1], bool)
+        flags[bits] = shared
+        told = cut(groups[anchors[shared]].astype(self._group_type), offsets_of(shared)[bounds])
+        columns = [reports["lot"], reports["bucket"], cut(np.packbits(flags), byte_bounds), told]
+        return pa.table(columns, ["lot", "bucket", "flags", "groups"])
 
     def extract(self, lot: pa.Table, answers: pa.Table) -> pa.Table:
         """Cut out the stretches of successive windows that belong to one group."""
-        runs = self._runs(lot)
-        data, offsets = flatten(answers["records"])
-        replies = data.view(_REPLY)
-        slots = np.repeat(answers["bucket"].to_numpy(), np.diff(offsets) // _REPLY.itemsize) << 32 | replies["tag"]
-        found = pd.Index(slots).get_indexer(runs.slots)
-        groups, starts, ends = replies["group"][found[found >= 0]], runs.starts[found >= 0], runs.ends[found >= 0]
+        runs, answers = self._runs(lot), answers.sort_by("bucket")
+        reported, anchors = np.unique(runs.slots, return_inverse=True)
+        bits, _ = _flag_places(np.diff(run_bounds(reported >> 32)))
+        shared = np.unpackbits(flatten(answers["flags"])[0])[bits].view(bool)
+        found = shared[anchors]
+        groups = flatten(answers["groups"])[0].view(self._group_type)[offsets_of(shared)[anchors[found]]]
+        starts, ends = runs.starts[found], runs.ends[found]
 
         skipped = starts - offsets_of(ends - starts)[:-1]
         bounds = run_bounds(groups, skipped)
@@ -175,10 +186,10 @@ class _Census:
         rows = runs.rows_at(starts)
         return pa.table(
             {
-                "group": np.repeat(groups, parts),
+                "group": np.repeat(groups.astype(np.int64), parts),
                 "content": cut(runs.data[ranges(starts, lengths)], offsets_of(lengths)),
                 "holder": runs.docs["holder"].take(rows),
-                "key": runs.docs["key"].take(rows),
+                "digest": runs.docs["digest"].take(rows),
                 "start": starts - runs.offsets[rows],
             }
         )
@@ -187,7 +198,7 @@ class _Census:
 def candidate_fragments(texts: DataFrame, width: int, lot_bytes: int = LOT_BYTES) -> DataFrame:
     """Fragments that hold every window of `width` bytes found in two rows, such that equal windows share a `group`.
 
-    `texts` has a `key`, a long `holder` and a binary `text`. A fragment has its row's key and holder, its `start`
+    `texts` has a binary `text`, keyed by the longs `holder` and `digest`. A fragment has its row's key, its `start`
     and its `content`. Rows are hashed into lots of `lot_bytes` or more, a repeated key counting once. Texts are
     shuffled once, and a bucket hears of an anchor once per lot, so a passage in most documents makes no task large.
     """
@@ -197,12 +208,12 @@ def candidate_fragments(texts: DataFrame, width: int, lot_bytes: int = LOT_BYTES
     census = _Census(width, count)
 
     def lots() -> DataFrame:
-        lot = F.pmod(F.xxhash64("key"), F.lit(count)).alias("lot")
+        lot = F.pmod(F.xxhash64("holder", "digest"), F.lit(count)).alias("lot")
         # Aliases give each use its own column identities, while both still share one exchange.
-        dealt = texts.select(lot, *(F.col(name).alias(name) for name in ("holder", "key", "text"))).repartition("lot")
-        return dealt.dropDuplicates(["lot", "key"])
+        dealt = texts.select(lot, *(F.col(name).alias(name) for name in ("holder", "digest", "text")))
+        return dealt.repartition("lot").dropDuplicates(["lot", "holder", "digest"])
 
     reports = lots().groupBy("lot").applyInArrow(lambda lot: census.report(lot), _MESSAGES)
-    answers = reports.groupBy("bucket").applyInArrow(lambda bucket: census.reply(bucket), _MESSAGES)
+    answers = reports.groupBy("bucket").applyInArrow(lambda bucket: census.reply(bucket), _REPLIES)
     informed = lots().groupBy("lot").cogroup(answers.groupBy("lot"))
     return informed.applyInArrow(lambda lot, told: census.extract(lot, told), _FRAGMENTS)

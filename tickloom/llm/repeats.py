@@ -12,23 +12,47 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.expressions import quote
-from tickloom.llm.batches import flatten, portions, run_bounds, whole_groups
+from tickloom.llm.batches import flatten, offsets_of, portions, ranges, run_bounds, whole_groups
 from tickloom.llm.bwt import NOBODY, earliest_holders
-from tickloom.llm.columns import row_key, text_bytes
+from tickloom.llm.columns import text_bytes
 from tickloom.llm.fragments import LOT_BYTES, anchor_bytes, candidate_fragments, split_by_anchor
 from tickloom.llm.tables import Store, interim_tables, stored
 
 MERGE_BYTES = 96 << 10
 MAX_GROUP_BYTES = 512 << 10
 
+_KEY = ["holder", "digest"]
+_REPEATS = "holder long, digest long, first long, end long"
 _RUNS = "fragment binary, first long, end long, earliest long"
 _CUT = "spans array<struct<start: long, end: long>>, kept binary"
 
 
+def _keyed(docs: DataFrame, *others: Column) -> DataFrame:
+    """The bytes of each `text` under a key that is never null. Rows that share a key lose the same bytes."""
+    holder = F.coalesce(F.col("doc_id").cast("long"), F.lit(NOBODY)).alias("holder")
+    return docs.select(holder, F.xxhash64(text_bytes()).alias("digest"), text_bytes().alias("text"), *others)
+
+
+def _bytes() -> Column:
+    return F.length("content").alias("bytes")
+
+
+def _by_group(fragments: DataFrame) -> DataFrame:
+    return fragments.repartition("group").sortWithinPartitions("group")
+
+
+def _merge_loads(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Whole groups with about `MERGE_BYTES` of content in all, ordered by holder."""
+    for rows in whole_groups(batches, ["group"]):
+        bounds = run_bounds(rows["group"].to_numpy())
+        for first_group, end_group in portions(np.diff(flatten(rows["content"])[1][bounds]), MERGE_BYTES):
+            yield rows[bounds[first_group] : bounds[end_group]].sort_by("holder")
+
+
 def _identified(fragments: DataFrame) -> DataFrame:
     """Add `fragment`, which is the same for all copies of one content."""
     return fragments.withColumn("fragment", F.unhex(F.sha2("content", 256)))
@@ -111,20 +135,32 @@ class RepeatedPassages:
             return pa.StructArray.from_arrays([span_lists, pa.array(kept, pa.binary())], ["spans", "kept"])
 
         rest = F.struct(*map(quote, docs.drop("text").columns)).alias("rest")
-        rows = docs.select(row_key().alias("key"), text_bytes().alias("text"), F.isnull("text").alias("absent"), rest)
-        return rows.join(self._spans(docs), "key", "left").withColumn("cut", F.arrow_udf(apply, _CUT)("text", "found"))
+        rows = _keyed(docs, F.isnull("text").alias("absent"), rest)
+        return rows.join(self._spans(docs), _KEY, "left").withColumn("cut", F.arrow_udf(apply, _CUT)("text", "found"))
 
     def _spans(self, docs: DataFrame) -> DataFrame:
-        """For the `key` of each row with repeats, the start and end of all that were `found`."""
-        holder = F.coalesce(F.col("doc_id").cast("long"), F.lit(NOBODY)).alias("holder")
-        texts = docs.select(holder, row_key().alias("key"), text_bytes().alias("text"))
-        candidates = candidate_fragments(texts, self.min_bytes, self.lot_bytes)
+        """For the key of each row with repeats, the start and end of all that were `found`.
+
+        Most groups fit one merge with all their copies, and are settled by a single shuffle. Only in the others
+        are equal fragments first brought together, and their results joined back to the copies.
+        """
+        candidates = candidate_fragments(_keyed(docs), self.min_bytes, self.lot_bytes)
+        shortest = anchor_bytes(self.min_bytes)
         with interim_tables() as store:
-            copies = store(_identified(candidates), "fragments")
-            runs = self._runs(copies, store, finer=[anchor_bytes(self.min_bytes), self.min_bytes])
-            repeats = copies.join(runs, "fragment").where("earliest < holder")
-            span = F.array(F.col("start") + F.col("first"), F.col("start") + F.col("end"))
-            return stored(repeats.groupBy("key").agg(F.collect_set(span).alias("found")), "repeats")
+            fragments = store(candidates, "fragments")
+            large = store(self._too_large(fragments.select("group", _bytes())), "large-groups")
+            repeats = _by_group(fragments.join(large, "group", "left_anti")).mapInArrow(self._settle, _REPEATS)
+            if not large.isEmpty():
+                copies = _identified(fragments.join(large, "group", "left_semi"))
+                runs = self._runs(copies, store, finer=[shortest, (shortest + self.min_bytes + 1) // 2, self.min_bytes])
+                later = copies.join(runs, "fragment").where("earliest < holder")
+                repeats = repeats.unionByName(later.selectExpr(*_KEY, "start + first AS first", "start + end AS end"))
+            return stored(repeats.groupBy(*_KEY).agg(F.collect_set(F.array("first", "end")).alias("found")), "repeats")
+
+    def _too_large(self, lengths: DataFrame) -> DataFrame:
+        """The groups whose `bytes` add up to more than one merge takes."""
+        totals = lengths.groupBy("group").agg(F.sum("bytes").alias("bytes"))
+        return totals.where(f"bytes > {self.max_group_bytes}").select("group")
 
     def _runs(self, copies: DataFrame, store: Store, finer: Sequence[int]) -> DataFrame:
         """The stretches of each distinct fragment, with the `earliest` holder of their windows.
@@ -133,25 +169,38 @@ class RepeatedPassages:
         lengths in turn. The last length is the window's own, which gives every distinct window a group.
         """
         distinct = copies.groupBy("fragment", "group", "content").agg(F.min("holder").alias("holder"))
-        lengths = copies.select("group", "fragment", F.length("content").alias("bytes")).distinct()
-        too_large = lengths.groupBy("group").agg(F.sum("bytes").alias("bytes")).where(f"bytes > {self.max_group_bytes}")
-        if not finer or (crowded := store(too_large.select("group"), "crowded-groups")).isEmpty():
+        lengths = copies.select("group", "fragment", _bytes()).distinct()
+        if not finer or (crowded := store(self._too_large(lengths), "crowded-groups")).isEmpty():
             return self._merged(distinct)
 
         split = split_by_anchor(distinct.join(crowded, "group", "left_semi"), self.min_bytes, finer[0])
-        parts = store(_identified(split), "parts")
+        parts = _identified(store(split, "parts"))
         pieced = parts.join(self._runs(parts, store, finer[1:]), "fragment").selectExpr(
             "parent AS fragment", "start + first AS first", "start + end AS end", "earliest"
         )
         return self._merged(distinct.join(crowded, "group", "left_anti")).unionByName(_coalesced(pieced))
 
     def _merged(self, fragments: DataFrame) -> DataFrame:
-        return fragments.repartition("group").sortWithinPartitions("group").mapInArrow(self._merge, _RUNS)
+        return _by_group(fragments).mapInArrow(self._merge, _RUNS)
 
     def _merge(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in whole_groups(batches, ["group"]):
-            bounds = run_bounds(rows["group"].to_numpy())
-            for first_group, end_group in portions(np.diff(flatten(rows["content"])[1][bounds]), MERGE_BYTES):
-                part = rows[bounds[first_group] : bounds[end_group]].sort_by("holder")
-                strings, *runs = earliest_holders(*flatten(part["content"]), part["holder"].to_numpy(), self.min_bytes)
-                yield pa.record_batch([part["fragment"].take(strings), *runs], ["fragment", "first", "end", "earliest"])
+        for part in _merge_loads(batches):
+            strings, *runs = earliest_holders(*flatten(part["content"]), part["holder"].to_numpy(), self.min_bytes)
+            yield pa.record_batch([part["fragment"].take(strings), *runs], ["fragment", "first", "end", "earliest"])
+
+    def _settle(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The repeats in groups that come with all their copies. Equal contents enter the merge once."""
+        for part in _merge_loads(batches):
+            contents, holders = part["content"].dictionary_encode(), part["holder"].to_numpy()
+            kinds = contents.indices.to_numpy()
+            owners = holders[np.unique(kinds, return_index=True)[1]]
+            strings, first, end, earliest = earliest_holders(*flatten(contents.dictionary), owners, self.min_bytes)
+
+            counts = np.bincount(strings, minlength=len(owners))
+            runs = np.argsort(strings)[ranges(offsets_of(counts)[kinds], counts[kinds])]
+            rows = np.repeat(np.arange(len(kinds)), counts[kinds])
+            repeated = earliest[runs] < holders[rows]
+            rows, runs = rows[repeated], runs[repeated]
+            starts = part["start"].to_numpy()[rows]
+            columns = [holders[rows], part["digest"].take(rows), starts + first[runs], starts + end[runs]]
+            yield pa.record_batch(columns, [*_KEY, "first", "end"])

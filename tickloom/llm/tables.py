@@ -7,12 +7,10 @@ from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickloom.session import setting
+from tickloom.session import RELEASE_SHUFFLES, setting, sparing_disk
 from tickloom.sources.scratch import materialize, temporary_table
 from tickloom.sources.tables import read_parquet
 
-_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-
 Store = Callable[[DataFrame, str], DataFrame]
 
 
@@ -26,17 +24,17 @@ def read_labels(spark: SparkSession, folder: str) -> DataFrame:
 
 def stored(df: DataFrame, label: str) -> DataFrame:
     """Compute `df` into shared Parquet, which outlives any executor, and free the shuffle files that led to it."""
-    with setting(df.sparkSession, _RELEASE_SHUFFLES, "true"):
+    with setting(df.sparkSession, RELEASE_SHUFFLES, "true"):
         return materialize(df, label)
 
 
 @contextmanager
 def interim_tables() -> Iterator[Store]:
-    """Give a function like `stored` whose tables are removed at the end of the `with` block."""
+    """Give a function like `stored` whose tables are tightly compressed, and removed when the `with` block ends."""
     with ExitStack() as tables:
 
         def store(df: DataFrame, label: str) -> DataFrame:
-            with setting(df.sparkSession, _RELEASE_SHUFFLES, "true"):
+            with sparing_disk(df.sparkSession):
                 return tables.enter_context(temporary_table(df, label))
 
         yield store
