@@ -11,6 +11,7 @@ from pyspark import SparkContext
 
 from tests.building import to_spark
 from tests.comparing import assert_same_rows, fit_ridge, hash_fractions, mse, read_panel
+from tests.measuring import shuffle_bytes_written
 from tickloom.models import mllib
 from tickloom.models.ensembles import BoostedTrees, RandomForest
 from tickloom.models.mllib import MllibModel
@@ -115,6 +116,17 @@ def test_importances_follow_the_planted_signal(spark, planted):
     assert shares["constant"] == shares["empty"] == 0
 
 
+def test_a_forest_sends_few_statistics_from_each_of_many_partitions(spark, planted, many_partitions, monkeypatch):
+    def shuffled() -> int:
+        with TrainingSet(to_spark(spark, planted), INPUTS) as training:
+            training.fit([RandomForest(1, 1)])
+            return shuffle_bytes_written(spark, lambda: training.fit([RandomForest(20, 6)]))
+
+    clustered = shuffled()
+    monkeypatch.setattr(RandomForest, "wants_clustered_rows", False, raising=False)
+    assert clustered < 0.75 * shuffled()
+
+
 def test_grid_points_that_share_a_fit_score_as_if_fitted_alone(spark, planted):
     forest, boosting = RandomForest(25, 3), BoostedTrees(10, depth=2)
     grid = [forest, RandomForest(9, 6), boosting, replace(boosting, rounds=60), replace(forest, trees=50)]
