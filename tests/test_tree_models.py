@@ -17,8 +17,10 @@ from tickloom.models.ensembles import BoostedTrees, RandomForest
 from tickloom.models.mllib import MllibModel
 from tickloom.models.search import Range, bayesian_search, propose
 from tickloom.models.training import TrainingSet, load_model, save_model
+from tickloom.operators.splits import with_folds
 from tickloom.queries import learned_features, modelling
 from tickloom.sources.schemas import FEATURES
+from tickloom.spec import PANEL
 
 INPUTS = ["step", "curve", "noise", "constant", "empty"]
 
@@ -127,6 +129,17 @@ def test_a_forest_sends_few_statistics_from_each_of_many_partitions(spark, plant
     assert clustered < 0.75 * shuffled()
 
 
+@pytest.mark.parametrize("target", ["responder_6", "constant"])
+def test_clustering_keeps_every_row_in_balanced_partitions(spark, planted, many_partitions, monkeypatch, target):
+    monkeypatch.setattr(mllib, "GUIDE_CELLS", 4000)
+    rows, fills = planted.assign(responder_6=planted[target]).dropna(subset="responder_6"), {"step": 0.0, "curve": 0.0}
+    vectors = mllib.training_vectors(with_folds(to_spark(spark, rows), 5), len(rows), fills, PANEL, clustered=True)
+    placed = vectors.selectExpr(f"{mllib.VECTOR} AS vector", "spark_partition_id() AS task").collect()
+    assert sorted(row.vector[0] for row in placed) == sorted(rows.step)
+    sizes = np.bincount([row.task for row in placed])
+    assert len(sizes) == 8 and sizes.max() < 1.5 * sizes.mean()
+
+
 def test_grid_points_that_share_a_fit_score_as_if_fitted_alone(spark, planted):
     forest, boosting = RandomForest(25, 3), BoostedTrees(10, depth=2)
     grid = [forest, RandomForest(9, 6), boosting, replace(boosting, rounds=60), replace(forest, trees=50)]
