@@ -38,6 +38,12 @@ def test_window_features_take_one_shuffle_and_no_python(plan_of, query):
     assert shuffles(plan) == 1 and "Arrow" not in plan and "Python" not in plan
 
 
+def test_tasks_that_yield_hundreds_of_lags_per_row_get_few_rows(spark, tmp_path):
+    ids = ["id AS row_id", "int(id / 1000) AS date_id", "int(id % 1000) AS time_id", "id % 500 AS symbol_id"]
+    spark.range(2_000_000).selectExpr(*ids).write.parquet(f"{tmp_path}/market_panel.parquet")
+    assert features.lag_features(spark, str(tmp_path)).select("row_id").rdd.getNumPartitions() >= 200
+
+
 def test_exponential_features_take_one_shuffle_and_one_sort(plan_of):
     plan = plan_of(features.macd_features)
     assert shuffles(plan) == len(re.findall(r"^\(\d+\) Sort", plan, re.MULTILINE)) == 1

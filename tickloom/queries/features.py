@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tickloom.functions.expressions import array_of
 from tickloom.functions.frames import keep_columns, local_table, null_non_finite
 from tickloom.operators import ranks
+from tickloom.operators.blocks import plan_blocks
 from tickloom.operators.exponential import Ema, Macd, RecursiveEma
 from tickloom.operators.indicators import AverageTrueRange, BollingerBands, Drawdown, Lags, RollingStats, Rsi, breakout
 from tickloom.operators.interactions import add_interactions, product_names, ratio_names
@@ -23,6 +24,7 @@ from tickloom.queries.market import IDENTIFIERS, OTHER_RESPONDERS, TARGET, panel
 from tickloom.sources.schemas import FEATURES, PRICE_BARS, RESPONDERS
 from tickloom.sources.scratch import materialize, scratch_path
 from tickloom.sources.tables import read_parquet
+from tickloom.spec import PANEL
 
 STANDARD_SUFFIXES = [name.removeprefix(f"{TARGET}_") for name in output_names(standard_features([TARGET]))]
 
@@ -45,7 +47,9 @@ def lag_features(spark: SparkSession, sf_dir: str) -> DataFrame:
         for name, columns in groups.items()
         for lag in lags.lags
     }
-    return keep_columns(add_series_features(packed, [lags]), IDENTIFIERS, **padded)
+    row_values = len(lags.lags) * sum(map(len, groups.values()))
+    blocks = plan_blocks(packed, PANEL.series, PANEL.order, lags.lookback, row_values=row_values)
+    return keep_columns(add_series_features(packed, [lags], blocks=blocks), IDENTIFIERS, **padded)
 
 
 _LAG_ARRAYS = ", ".join(
