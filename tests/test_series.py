@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -13,6 +15,7 @@ from tickloom.operators.exponential import Ema, Macd, RecursiveEma
 from tickloom.operators.indicators import AverageTrueRange, BollingerBands, Drawdown, Lags, RollingStats, Rsi
 from tickloom.operators.series import STATE, add_series_features, forward_fill, output_names, standard_features
 from tickloom.operators.spectra import spectra
+from tickloom.session import setting
 
 KEYS = {"series": ["key"], "order": ["t"]}
 FEATURES = [*standard_features(["x"]), RecursiveEma(["x"])]
@@ -153,3 +156,15 @@ def test_standard_features_are_seventeen_and_look_back_only():
     assert len(output_names(standard_features(["x"]))) == 17
     with pytest.raises(ValueError, match="at least 1"):
         Lags(["x"], [0])
+
+
+def test_beside_exponential_averages_sliding_features_are_identical_without_sql_frames(spark, any_blocks, capsys):
+    rows, sliding = to_spark(spark, make_series(400)), [RollingStats(["x"]), Rsi(["x"]), BollingerBands(["x"])]
+    wide = rows.selectExpr("*", *(f"float(x + {number}) AS extra_{number}" for number in range(20)))
+    expected = add_series_features(wide, sliding, **KEYS)
+    with setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", "9"):
+        together = add_series_features(wide, [*sliding, Macd(["x"])], **KEYS).select(expected.columns)
+        assert together.dtypes == expected.dtypes and sorted(together.collect()) == sorted(expected.collect())
+    together.explain("formatted")
+    plan = capsys.readouterr().out
+    assert "stddev_samp" not in plan and "extra_" not in re.findall(r"\) MapInArrow\nInput (.*)", plan)[0]
