@@ -1,7 +1,8 @@
-"""What the jobs of a local session have put on its disk."""
+"""How many jobs a local session has run, and what they have put on its disk."""
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor, wait
 from contextlib import suppress
@@ -10,6 +11,17 @@ from pathlib import Path
 from pyspark.sql import SparkSession
 
 
+def jobs_run(spark: SparkSession, action: Callable[[], object]) -> int:
+    """The number of Spark jobs that an action starts, from any of its threads."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    return len(context.statusTracker().getJobIdsForGroup(group))
+
+
 def _shuffle_files(spark: SparkSession) -> dict[Path, int]:
     sizes = {}
     for path in Path(spark.conf.get("spark.local.dir")).glob("blockmgr-*/*/shuffle_*.data"):
